@@ -40,6 +40,7 @@ def local_session(app_name: str = "tensio", cores: int | str = "*",
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in DEFAULTS.items():
         builder = builder.config(key, value)
