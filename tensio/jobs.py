@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tensio.plans import etl, maps, measures, reports, tiers
+from tensio.plans.rollups import FactCube
 from tensio.session import checkpoint_dir, configure
 from tensio.sources.geojson import boundary_features as _boundary_features
 from tensio.sources.tables import Tables
@@ -28,6 +29,15 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root).allocation_facts
 
 
+STUDENT_CAPACITY = ("students", "capacity")
+RESIDENCE_CAPACITY = ("residence_students", "capacity")
+
+
+def _cube(spark: SparkSession, root: str, rollups=STUDENT_CAPACITY) -> FactCube:
+    """A checkpointed cube of the fact table, for jobs that combine several measures."""
+    return FactCube(_facts(spark, root), materialize=True, rollups=rollups)
+
+
 def _year(facts: DataFrame) -> int:
     y = measures.default_year(facts)
     if y is None:
@@ -250,12 +260,12 @@ def renewal_rate_by_sector(spark, root):
 
 def gross_tension_by_sector(spark, root):
     """Gross pressure per year and sector."""
-    return measures.gross_tension_by_sector(_facts(spark, root))
+    return measures.gross_tension_by_sector(_cube(spark, root))
 
 
 def adjusted_tension_by_sector(spark, root):
     """Adjusted pressure per year and sector."""
-    return measures.adjusted_tension_by_sector(_facts(spark, root))
+    return measures.adjusted_tension_by_sector(_cube(spark, root))
 
 
 def demand_concentration(spark, root):
@@ -270,12 +280,12 @@ def unreserved_share_by_sector(spark, root):
 
 def tension_bands_by_sector(spark, root):
     """Both pressures per year and sector with band and marker size."""
-    return maps.tension_bands_by_sector(_facts(spark, root))
+    return maps.tension_bands_by_sector(_cube(spark, root))
 
 
 def dual_metric_points(spark, root):
     """Two offset map points per year and sector."""
-    return maps.dual_metric_points(_facts(spark, root))
+    return maps.dual_metric_points(_cube(spark, root))
 
 
 def demand_by_year(spark, root):
@@ -320,17 +330,17 @@ def round4_demand_by_residence(spark, root):
 
 def residence_tension(spark, root):
     """Pressure per residence and year."""
-    return measures.residence_tension(_facts(spark, root))
+    return measures.residence_tension(_cube(spark, root, RESIDENCE_CAPACITY))
 
 
 def top_residences_by_tension(spark, root):
     """The ten residences with the highest pressure per year."""
-    return measures.top_residences_by_tension(_facts(spark, root))
+    return measures.top_residences_by_tension(_cube(spark, root, RESIDENCE_CAPACITY))
 
 
 def yearly_change(spark, root):
     """Year-over-year change of demand and places."""
-    return measures.yearly_change(_facts(spark, root))
+    return measures.yearly_change(_cube(spark, root))
 
 
 def approx_demand_by_sector(spark, root):
@@ -366,19 +376,19 @@ def student_best_tier(spark, root):
 def tier_matrix(spark, root):
     """Students per sector and tier for the default year (long form)."""
     facts = _facts(spark, root)
-    return tiers.tier_matrix(facts, _year(facts))
+    return tiers.tier_matrix(FactCube(facts, rollups=("students",)), _year(facts))
 
 
 def tier_share(spark, root):
     """Tier shares for the default year."""
     facts = _facts(spark, root)
-    return tiers.tier_share(facts, _year(facts))
+    return tiers.tier_share(FactCube(facts, rollups=("students",)), _year(facts))
 
 
 def tier_table(spark, root):
     """Wide tier matrix for the default year."""
     facts = _facts(spark, root)
-    return tiers.tier_table(facts, _year(facts))
+    return tiers.tier_table(FactCube(facts, rollups=("students",)), _year(facts))
 
 
 # ------------------------------------------------------------------ reports

@@ -16,6 +16,7 @@ from tensio.functions.nulls import ratio, round_half_up
 from tensio.functions.text import ci_in, slugify
 from tensio.operators.joins import join_ns, join_small
 from tensio.plans import measures as M
+from tensio.plans.rollups import Source, materialized
 
 YS = ["year", "sector"]
 # Offset, in degrees, between the two points of one sector (per marker-size unit).
@@ -24,8 +25,12 @@ TYPE_GROSS = "Brute"
 TYPE_ADJ = "Réajustée"
 
 
-def sector_pressure(facts: DataFrame) -> DataFrame:
-    """Both pressures per (year, sector) of the demand table, with centroid and share."""
+def sector_pressure(facts: Source) -> DataFrame:
+    """Both pressures per (year, sector) of the demand table, with centroid and share.
+
+    All six measures come from one checkpointed cube of the wish table.
+    """
+    facts = materialized(facts)
     d = M.demand_by_sector(facts)
     out = join_ns(d, M.places_offered_by_sector(facts), YS)
     out = join_ns(out, M.last_round_eligible_demand_by_sector(facts), YS)
@@ -40,7 +45,7 @@ def sector_pressure(facts: DataFrame) -> DataFrame:
     })
 
 
-def tension_bands_by_sector(facts: DataFrame) -> DataFrame:
+def tension_bands_by_sector(facts: Source) -> DataFrame:
     """Gross and adjusted pressure per (year, sector) with their band and marker size."""
     p = sector_pressure(facts)
     return p.select(*YS,
@@ -67,7 +72,7 @@ def _points(banded: DataFrame) -> DataFrame:
         F.concat(F.col("sector"), F.lit("\n"), F.col("p.tension").cast("string")).alias("label"))
 
 
-def dual_metric_points(facts: DataFrame) -> DataFrame:
+def dual_metric_points(facts: Source) -> DataFrame:
     """Two map points per (year, sector): gross and adjusted pressure, offset apart.
 
     Sectors without a centroid or without both bands are left out.
@@ -87,7 +92,7 @@ def _for_year(df: DataFrame, year: int | None) -> DataFrame:
     return df if year is None else df.where(F.col("year") == F.lit(int(year)))
 
 
-def basin_map_points(facts: DataFrame, sector_ref: DataFrame, year: int | None = None
+def basin_map_points(facts: Source, sector_ref: DataFrame, year: int | None = None
                      ) -> DataFrame:
     """Map points of ``year`` (every year when None) for every basin.
 
@@ -101,7 +106,7 @@ def basin_map_points(facts: DataFrame, sector_ref: DataFrame, year: int | None =
         "basin", *pts.columns)
 
 
-def sector_map_points(facts: DataFrame, year: int | None = None,
+def sector_map_points(facts: Source, year: int | None = None,
                       sectors: Iterable[str] | None = None, metric: str = "gross") -> DataFrame:
     """One banded, sized point per sector of ``year`` (every year when None).
 
@@ -126,7 +131,7 @@ def basin_slugs(sector_ref: DataFrame) -> DataFrame:
     return b.select("basin", slugify("basin").alias("slug"))
 
 
-def export_basin_points(facts: DataFrame, sector_ref: DataFrame, year: int | None, path: str,
+def export_basin_points(facts: Source, sector_ref: DataFrame, year: int | None, path: str,
                         mode: str = "overwrite") -> DataFrame:
     """Write the basin points of ``year`` as one folder per basin slug.
 

@@ -11,6 +11,9 @@ skew-safe. Rules shared by all measures:
 
 Functions taking ``sectors`` restrict the rows to a user sector set matched
 without regard to case; ``None`` means every sector.
+
+Each measure takes either the wish table or a ``FactCube`` of it; reports
+pass one materialised cube to all their measures.
 """
 
 from __future__ import annotations
@@ -23,14 +26,14 @@ from pyspark.sql import functions as F
 from tensio.functions.nulls import ratio, round_half_up, strict_sum, sum0
 from tensio.functions.text import ci_in
 from tensio.operators.joins import join_ns
-from tensio.plans.rollups import (capacity_rollup, eligible, residence_student_rollup,
-                                  student_rollup)
+from tensio.plans.rollups import (Source, capacity_of, eligible, residence_students_of,
+                                  students_of)
 
 YS = ["year", "sector"]
 YSR = ["year", "sector", "residence"]
 
 
-def _in_sectors(sectors: Iterable[str] | None):
+def in_sectors(sectors: Iterable[str] | None):
     if sectors is None:
         return F.col("sector").isNotNull()
     return ci_in("sector", list(sectors))
@@ -53,45 +56,45 @@ def _last_round_count(rollup: DataFrame, round_col: str, keys: Sequence[str],
 
 # --------------------------------------------------------------------------- demand
 
-def demand_by_sector(facts: DataFrame) -> DataFrame:
+def demand_by_sector(facts: Source) -> DataFrame:
     """Distinct students per (year, sector) and the sector's share of its year's demand."""
-    demand = (student_rollup(facts).where(F.col("sector").isNotNull())
+    demand = (students_of(facts).where(F.col("sector").isNotNull())
               .groupBy(*YS).agg(F.count(F.lit(1)).alias("demand")))
     # one row per (year, sector): the window holds a year's sectors only
     share = ratio("demand", F.sum("demand").over(Window.partitionBy("year")))
     return demand.withColumn("demand_share", round_half_up(share, 4))
 
 
-def eligible_demand_by_sector(facts: DataFrame) -> DataFrame:
+def eligible_demand_by_sector(facts: Source) -> DataFrame:
     """Distinct students with an eligible tier per (year, sector)."""
-    return (student_rollup(facts).where(F.col("sector").isNotNull() & F.col("elig"))
+    return (students_of(facts).where(F.col("sector").isNotNull() & F.col("elig"))
             .groupBy(*YS).agg(F.count(F.lit(1)).alias("demand_elig")))
 
 
-def last_round_demand_by_sector(facts: DataFrame) -> DataFrame:
+def last_round_demand_by_sector(facts: Source) -> DataFrame:
     """Distinct students in the last round held in their (year, sector)."""
-    return _last_round_count(student_rollup(facts), "r_last", YS, "demand_last")
+    return _last_round_count(students_of(facts), "r_last", YS, "demand_last")
 
 
-def last_round_eligible_demand_by_sector(facts: DataFrame) -> DataFrame:
+def last_round_eligible_demand_by_sector(facts: Source) -> DataFrame:
     """Distinct eligible students in the last round held among eligible rows, per (year, sector)."""
-    return _last_round_count(student_rollup(facts), "r_last_elig", YS, "demand_last_elig")
+    return _last_round_count(students_of(facts), "r_last_elig", YS, "demand_last_elig")
 
 
-def demand_by_year(facts: DataFrame) -> DataFrame:
+def demand_by_year(facts: Source, sectors: Iterable[str] | None = None) -> DataFrame:
     """Distinct (sector, student) pairs per year; a student in two sectors counts twice."""
-    return (student_rollup(facts).where(F.col("sector").isNotNull())
+    return (students_of(facts).where(in_sectors(sectors))
             .groupBy("year").agg(F.count(F.lit(1)).alias("demand")))
 
 
-def last_round_eligible_demand_by_year(facts: DataFrame) -> DataFrame:
+def last_round_eligible_demand_by_year(facts: Source) -> DataFrame:
     """Per year, eligible students in their own last round, once per sector.
 
     For each (year, student) the sectors whose eligible last round equals the
     student's highest eligible round in the year are counted (a null sector
     counting as a value).
     """
-    per_student = _last_round_count(student_rollup(facts), "r_last_elig",
+    per_student = _last_round_count(students_of(facts), "r_last_elig",
                                     ["year", "student"], "__pairs")
     return per_student.groupBy("year").agg(F.sum("__pairs").cast("bigint")
                                            .alias("demand_last_elig"))
@@ -108,22 +111,22 @@ def approx_demand_by_sector(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
                               .alias("demand_approx")))
 
 
-def active_sectors(facts: DataFrame, year: int, sectors: Iterable[str] | None = None
+def active_sectors(facts: Source, year: int, sectors: Iterable[str] | None = None
                    ) -> DataFrame:
     """Sectors of ``year`` with a student row that has a places total, and their students."""
-    sr = student_rollup(facts)
-    return (sr.where((F.col("year") == F.lit(int(year))) & _in_sectors(sectors)
+    sr = students_of(facts)
+    return (sr.where((F.col("year") == F.lit(int(year))) & in_sectors(sectors)
                      & F.col("with_places"))
             .groupBy("sector").agg(F.count(F.lit(1)).alias("n_students")))
 
 
-def active_sectors_by_year(facts: DataFrame, year: int | None = None,
+def active_sectors_by_year(facts: Source, year: int | None = None,
                            sectors: Iterable[str] | None = None) -> DataFrame:
     """``active_sectors`` keyed by (year, sector), for one year or every non-null year."""
-    sr = student_rollup(facts).where(F.col("year").isNotNull())
+    sr = students_of(facts).where(F.col("year").isNotNull())
     if year is not None:
         sr = sr.where(F.col("year") == F.lit(int(year)))
-    return (sr.where(_in_sectors(sectors) & F.col("with_places"))
+    return (sr.where(in_sectors(sectors) & F.col("with_places"))
             .groupBy("year", "sector").agg(F.count(F.lit(1)).alias("n_students")))
 
 
@@ -137,34 +140,34 @@ def _distinct_sum(cap: DataFrame, keys: Sequence[str], value: str, name: str,
     return d.groupBy(*[k for k in keys if k != "residence"]).agg(agg.alias(name))
 
 
-def housing_total_by_sector(facts: DataFrame) -> DataFrame:
+def housing_total_by_sector(facts: Source) -> DataFrame:
     """Housing stock per (year, sector), each residence's stock value counted once."""
-    cap = capacity_rollup(facts).where(F.col("sector").isNotNull())
+    cap = capacity_of(facts).where(F.col("sector").isNotNull())
     return _distinct_sum(cap, YSR, "housing_units", "housing_total")
 
 
-def places_offered_by_sector(facts: DataFrame) -> DataFrame:
+def places_offered_by_sector(facts: Source) -> DataFrame:
     """Places offered per (year, sector), each residence's total counted once."""
-    cap = capacity_rollup(facts).where(F.col("sector").isNotNull())
+    cap = capacity_of(facts).where(F.col("sector").isNotNull())
     return _distinct_sum(cap, YSR, "places_total", "places_offered")
 
 
-def compl_places_by_sector_value(facts: DataFrame, skip_nulls: bool = False) -> DataFrame:
+def compl_places_by_sector_value(facts: Source, skip_nulls: bool = False) -> DataFrame:
     """Complementary places per (year, sector): sum of the distinct values, residence ignored.
 
     Two residences with equal values count once. The sum is null when a
     value is null, unless ``skip_nulls`` drops null values first.
     """
-    cap = capacity_rollup(facts).where(F.col("sector").isNotNull())
+    cap = capacity_of(facts).where(F.col("sector").isNotNull())
     if skip_nulls:
         cap = cap.where(F.col("places_compl").isNotNull())
     d = cap.select("year", "sector", "places_compl").distinct()
     return d.groupBy(*YS).agg(strict_sum("places_compl").alias("places_compl"))
 
 
-def sector_centroids(facts: DataFrame) -> DataFrame:
+def sector_centroids(facts: Source) -> DataFrame:
     """Mean latitude and longitude of the rows of each (year, sector)."""
-    cap = capacity_rollup(facts).where(F.col("sector").isNotNull())
+    cap = capacity_of(facts).where(F.col("sector").isNotNull())
     return cap.groupBy(*YS).agg(
         ratio(F.sum("lat_sum"), F.sum("lat_n")).alias("lat"),
         ratio(F.sum("lon_sum"), F.sum("lon_n")).alias("lon"))
@@ -175,9 +178,9 @@ def _renewals(cap: DataFrame, keys: Sequence[str]) -> DataFrame:
     return d.groupBy(*keys).agg(sum0("renewals_confirmed").alias("renewals_confirmed"))
 
 
-def renewal_rate_by_sector(facts: DataFrame) -> DataFrame:
+def renewal_rate_by_sector(facts: Source) -> DataFrame:
     """Confirmed renewals per (year, sector) and their percent of the housing stock."""
-    cap = capacity_rollup(facts).where(F.col("sector").isNotNull())
+    cap = capacity_of(facts).where(F.col("sector").isNotNull())
     ren = _renewals(cap, YS)
     stock = _distinct_sum(cap, YSR, "housing_units", "housing_total")
     out = join_ns(ren, stock, YS)
@@ -185,9 +188,13 @@ def renewal_rate_by_sector(facts: DataFrame) -> DataFrame:
                           round_half_up(ratio("renewals_confirmed", "housing_total") * 100, 2))
 
 
-def housing_and_renewals_by_year(facts: DataFrame) -> DataFrame:
+def housing_and_renewals_by_year(facts: Source) -> DataFrame:
     """Housing stock, confirmed renewals and renewals as percent of stock, per year."""
-    cap = capacity_rollup(facts)
+    return housing_and_renewals_of(capacity_of(facts))
+
+
+def housing_and_renewals_of(cap: DataFrame) -> DataFrame:
+    """``housing_and_renewals_by_year`` over the rows of a capacity rollup."""
     stock = _distinct_sum(cap, ["year", "sector", "residence"], "housing_units", "housing_total")
     stock = stock.groupBy("year").agg(F.sum("housing_total").alias("housing_total"))
     ren = _renewals(cap, ["year", "sector"]).groupBy("year").agg(
@@ -197,26 +204,26 @@ def housing_and_renewals_by_year(facts: DataFrame) -> DataFrame:
                           round_half_up(ratio("renewals_confirmed", "housing_total") * 100, 2))
 
 
-def places_offered_first_by_year(facts: DataFrame, sectors: Iterable[str] | None = None
+def places_offered_first_by_year(facts: Source, sectors: Iterable[str] | None = None
                                  ) -> DataFrame:
     """Places offered per year, one fact row (the smallest fact id) per residence and sector."""
-    cap = capacity_rollup(facts).where(_in_sectors(sectors))
+    cap = capacity_of(facts).where(in_sectors(sectors))
     first = cap.groupBy(*YSR).agg(F.min_by("places_total", "first_id").alias("places_total"))
     return first.groupBy("year").agg(sum0("places_total").alias("places_offered"))
 
 
-def compl_places_by_residence_value(facts: DataFrame, sectors: Iterable[str] | None = None
+def compl_places_by_residence_value(facts: Source, sectors: Iterable[str] | None = None
                                     ) -> DataFrame:
     """Complementary places per year: sum of distinct values per residence and sector."""
-    cap = capacity_rollup(facts).where(_in_sectors(sectors))
+    cap = capacity_of(facts).where(in_sectors(sectors))
     d = cap.select(*YSR, "places_compl").distinct()
     return d.groupBy("year").agg(sum0("places_compl").alias("places_compl"))
 
 
-def compl_places_first_per_residence(facts: DataFrame, sectors: Iterable[str] | None = None
+def compl_places_first_per_residence(facts: Source, sectors: Iterable[str] | None = None
                                      ) -> DataFrame:
     """Complementary places per year, one value per residence from its first fact row."""
-    cap = capacity_rollup(facts).where(_in_sectors(sectors))
+    cap = capacity_of(facts).where(in_sectors(sectors))
     first = cap.groupBy("year", "residence").agg(
         F.min_by("places_compl", "first_id").alias("places_compl"))
     return first.groupBy("year").agg(sum0("places_compl").alias("places_compl"))
@@ -224,7 +231,7 @@ def compl_places_first_per_residence(facts: DataFrame, sectors: Iterable[str] |
 
 # --------------------------------------------------------------------------- pressure
 
-def gross_tension_by_sector(facts: DataFrame) -> DataFrame:
+def gross_tension_by_sector(facts: Source) -> DataFrame:
     """Distinct requesting students over places offered, per (year, sector)."""
     d = demand_by_sector(facts).select(*YS, "demand")
     out = join_ns(d, places_offered_by_sector(facts), YS)
@@ -236,7 +243,7 @@ def adjusted_tension(last_elig, offered, compl):
     return round_half_up(ratio(last_elig + offered - compl, offered), 2)
 
 
-def adjusted_tension_by_sector(facts: DataFrame) -> DataFrame:
+def adjusted_tension_by_sector(facts: Source) -> DataFrame:
     """Adjusted pressure per (year, sector) of the demand table."""
     base = demand_by_sector(facts).select(*YS)
     out = join_ns(base, last_round_eligible_demand_by_sector(facts), YS)
@@ -246,7 +253,7 @@ def adjusted_tension_by_sector(facts: DataFrame) -> DataFrame:
         F.col("demand_last_elig"), F.col("places_offered"), F.col("places_compl")))
 
 
-def demand_concentration(facts: DataFrame) -> DataFrame:
+def demand_concentration(facts: Source) -> DataFrame:
     """Sector share of demand relative to the mean share over all years and sectors."""
     d = demand_by_sector(facts).select(*YS, "demand_share")
     # the demand table has one row per (year, sector); its mean is a small global window
@@ -256,7 +263,7 @@ def demand_concentration(facts: DataFrame) -> DataFrame:
                     round_half_up(F.col("demand_share") * 100, 2).alias("concentration_pct"))
 
 
-def unreserved_share_by_sector(facts: DataFrame) -> DataFrame:
+def unreserved_share_by_sector(facts: Source) -> DataFrame:
     """Percent of offered places left for the complementary phase, per (year, sector)."""
     out = join_ns(places_offered_by_sector(facts), compl_places_by_sector_value(facts), YS)
     return out.select(*YS, "places_compl", "places_offered",
@@ -266,27 +273,27 @@ def unreserved_share_by_sector(facts: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- residences
 
-def demand_by_residence(facts: DataFrame) -> DataFrame:
+def demand_by_residence(facts: Source) -> DataFrame:
     """Distinct students per (year, sector, residence)."""
-    return (residence_student_rollup(facts).groupBy(*YSR)
+    return (residence_students_of(facts).groupBy(*YSR)
             .agg(F.count(F.lit(1)).alias("demand")))
 
 
-def round4_demand_by_residence(facts: DataFrame) -> DataFrame:
+def round4_demand_by_residence(facts: Source) -> DataFrame:
     """Distinct students with a 'Tour 4' row per (year, sector, residence)."""
-    return (residence_student_rollup(facts).where(F.col("round4")).groupBy(*YSR)
+    return (residence_students_of(facts).where(F.col("round4")).groupBy(*YSR)
             .agg(F.count(F.lit(1)).alias("demand_round4")))
 
 
-def residence_places(facts: DataFrame) -> DataFrame:
+def residence_places(facts: Source) -> DataFrame:
     """Places per (year, sector, residence): sum of the distinct non-null totals."""
-    cap = capacity_rollup(facts).where(F.col("year").isNotNull() & F.col("sector").isNotNull()
+    cap = capacity_of(facts).where(F.col("year").isNotNull() & F.col("sector").isNotNull()
                                        & F.col("residence").isNotNull())
     d = cap.select(*YSR, "places_total").distinct()
     return d.groupBy(*YSR).agg(sum0("places_total").alias("places"))
 
 
-def residence_tension(facts: DataFrame) -> DataFrame:
+def residence_tension(facts: Source) -> DataFrame:
     """Students over places, and round-4 students over places, per residence and year."""
     out = join_ns(demand_by_residence(facts), residence_places(facts), YSR, null_safe=False)
     out = join_ns(out, round4_demand_by_residence(facts), YSR, null_safe=False)
@@ -295,7 +302,7 @@ def residence_tension(facts: DataFrame) -> DataFrame:
                       round_half_up(ratio("demand_round4", "places"), 2).alias("tension_min"))
 
 
-def top_residences_by_tension(facts: DataFrame, k: int = 10) -> DataFrame:
+def top_residences_by_tension(facts: Source, k: int = 10) -> DataFrame:
     """The ``k`` residences with the highest pressure in each year.
 
     Null pressure ranks last; ties go to the smaller sector, then residence.
@@ -311,10 +318,10 @@ def top_residences_by_tension(facts: DataFrame, k: int = 10) -> DataFrame:
 
 # --------------------------------------------------------------------------- years
 
-def yearly_change(facts: DataFrame) -> DataFrame:
+def yearly_change(facts: Source) -> DataFrame:
     """Year-over-year percent change of demand and places offered."""
     demand = demand_by_year(facts).where(F.col("year").isNotNull())
-    cap = capacity_rollup(facts).where(F.col("sector").isNotNull() & F.col("year").isNotNull())
+    cap = capacity_of(facts).where(F.col("sector").isNotNull() & F.col("year").isNotNull())
     places = _distinct_sum(cap, YSR, "places_total", "places_offered").groupBy("year").agg(
         F.sum("places_offered").alias("places_offered"))
     out = demand.join(places, ["year"], "full")

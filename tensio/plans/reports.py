@@ -1,5 +1,9 @@
 """Report datasets: the sector, residence and yearly tables and the trend series.
 
+Each report builds one checkpointed ``FactCube`` of the wish table (one scan,
+one shuffle) and derives all of its measures from it; a cube can also be
+passed in to share it between reports.
+
 Scope rule of the yearly reports: demand, places and complementary places
 use the rows of the chosen sectors; last-round demand, stock and renewals use
 all rows. Shares and the concentration mean are always computed over all
@@ -14,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tensio.functions.nulls import ratio, round_half_up, sum0
-from tensio.functions.text import ci_in
 from tensio.operators.joins import join_ns
 from tensio.plans import measures as M
-from tensio.plans.rollups import capacity_rollup
+from tensio.plans.measures import in_sectors
+from tensio.plans.rollups import Source, materialized
 
 YS = ["year", "sector"]
 YSR = ["year", "sector", "residence"]
@@ -36,17 +40,11 @@ YEAR_TABLE_COLUMNS = [
 SERIES_TYPES = ["demand", "demand_last", "places_offered", "places_compl"]
 
 
-def _sector_filter(df: DataFrame, sectors: Iterable[str] | None) -> DataFrame:
-    if sectors is None:
-        return df.where(F.col("sector").isNotNull())
-    return df.where(ci_in("sector", list(sectors)))
-
-
 def _for_year(df: DataFrame, year: int | None) -> DataFrame:
     return df if year is None else df.where(F.col("year") == F.lit(int(year)))
 
 
-def sector_table_report(facts: DataFrame, year: int | None = None,
+def sector_table_report(facts: Source, year: int | None = None,
                         sectors: Iterable[str] | None = None) -> DataFrame:
     """Thirteen-column sector table for ``year`` (every year when None) and the sectors.
 
@@ -55,16 +53,17 @@ def sector_table_report(facts: DataFrame, year: int | None = None,
     demand, last-round demand, concentration, both pressures and renewals
     attach on (year, sector).
     """
-    base = M.active_sectors_by_year(facts, year, sectors).select("year", "sector")
+    cube = materialized(facts)
+    base = M.active_sectors_by_year(cube, year, sectors).select("year", "sector")
     parts = [
-        M.demand_by_sector(facts),
-        M.housing_total_by_sector(facts),
-        M.places_offered_by_sector(facts),
-        M.last_round_demand_by_sector(facts),
-        M.demand_concentration(facts).select(*YS, "concentration_pct"),
-        M.renewal_rate_by_sector(facts).select(*YS, "renewals_confirmed", "pct_of_stock"),
-        M.compl_places_by_sector_value(facts, skip_nulls=True),
-        M.last_round_eligible_demand_by_sector(facts),
+        M.demand_by_sector(cube),
+        M.housing_total_by_sector(cube),
+        M.places_offered_by_sector(cube),
+        M.last_round_demand_by_sector(cube),
+        M.demand_concentration(cube).select(*YS, "concentration_pct"),
+        M.renewal_rate_by_sector(cube).select(*YS, "renewals_confirmed", "pct_of_stock"),
+        M.compl_places_by_sector_value(cube, skip_nulls=True),
+        M.last_round_eligible_demand_by_sector(cube),
     ]
     out = base
     for p in parts:
@@ -78,7 +77,7 @@ def sector_table_report(facts: DataFrame, year: int | None = None,
     return out.select(*SECTOR_TABLE_COLUMNS)
 
 
-def residence_table_report(facts: DataFrame, year: int | None = None,
+def residence_table_report(facts: Source, year: int | None = None,
                            sectors: Iterable[str] | None = None) -> DataFrame:
     """Twelve-column residence table for ``year`` (every year when None) and the sectors.
 
@@ -86,10 +85,9 @@ def residence_table_report(facts: DataFrame, year: int | None = None,
     places are the residence's first non-null value, last-round demand the
     'Tour 4' students.
     """
-    cap = _sector_filter(
-        _for_year(capacity_rollup(facts), year).where(
-            F.col("year").isNotNull() & F.col("residence").isNotNull()),
-        sectors)
+    cube = materialized(facts, ("residence_students", "capacity"))
+    cap = _for_year(cube.capacity(), year).where(
+        F.col("year").isNotNull() & F.col("residence").isNotNull() & in_sectors(sectors))
     places = (cap.where(F.col("places_total").isNotNull())
               .select(*YSR, "places_total").distinct()
               .groupBy(*YSR).agg(sum0("places_total").alias("places_offered")))
@@ -100,8 +98,8 @@ def residence_table_report(facts: DataFrame, year: int | None = None,
              .agg(sum0("housing_units").alias("housing_total")))
     ren = (stocked.select(*YSR, "renewals_confirmed", "housing_units").distinct()
            .groupBy(*YSR).agg(sum0("renewals_confirmed").alias("renewals_confirmed")))
-    demand = _for_year(M.demand_by_residence(facts), year)
-    last = _for_year(M.round4_demand_by_residence(facts), year) \
+    demand = _for_year(M.demand_by_residence(cube), year)
+    last = _for_year(M.round4_demand_by_residence(cube), year) \
         .withColumnRenamed("demand_round4", "demand_last")
     out = places
     for p in (demand, last, ren, stock, compl):
@@ -115,38 +113,30 @@ def residence_table_report(facts: DataFrame, year: int | None = None,
     return out.select(*RESIDENCE_TABLE_COLUMNS)
 
 
-def _yearly_parts(facts: DataFrame, sectors: Iterable[str] | None) -> dict[str, DataFrame]:
-    """Per-year measures with the yearly scope rule (sector-filtered where stated)."""
-    sel = _sector_filter(facts, sectors)
-    cap_sel = capacity_rollup(sel).where(F.col("year").isNotNull()
-                                         & F.col("residence").isNotNull())
-    places_first = (cap_sel.where(F.col("places_total").isNotNull()).groupBy(*YSR)
-                    .agg(F.min_by("places_total", "first_id").alias("places_total"))
-                    .groupBy("year").agg(sum0("places_total").alias("places_offered")))
-    compl_first = (cap_sel.where(F.col("places_compl").isNotNull()).groupBy("year", "residence")
-                   .agg(F.min_by("places_compl", "first_id").alias("places_compl"))
-                   .groupBy("year").agg(sum0("places_compl").alias("places_compl")))
-    compl_value = (cap_sel.where(F.col("places_compl").isNotNull())
-                   .select(*YSR, "places_compl").distinct()
-                   .groupBy("year").agg(sum0("places_compl").alias("places_compl")))
-    demand = M.demand_by_year(sel)
-    last = (M.last_round_demand_by_sector(facts).groupBy("year")
+def year_table_report(facts: Source, sectors: Iterable[str] | None = None) -> DataFrame:
+    """Thirteen-column yearly table over the chosen sectors, one row per year with places.
+
+    Places are summed over the first fact row with a places total of each
+    residence and sector, complementary places over the first non-null value
+    of each residence; the adjusted pressure uses each student's own last
+    eligible round.
+    """
+    cube = materialized(facts)
+    cap = cube.capacity().where(F.col("year").isNotNull() & F.col("residence").isNotNull())
+    sel = cap.where(in_sectors(sectors))
+    places = (sel.where(F.col("places_total").isNotNull()).groupBy(*YSR)
+              .agg(F.min_by("places_total", "first_id").alias("places_total"))
+              .groupBy("year").agg(sum0("places_total").alias("places_offered")))
+    compl = (sel.where(F.col("places_compl").isNotNull()).groupBy("year", "residence")
+             .agg(F.min_by("places_compl", "first_id").alias("places_compl"))
+             .groupBy("year").agg(sum0("places_compl").alias("places_compl")))
+    housing = M.housing_and_renewals_of(
+        cap.where(F.col("sector").isNotNull() & F.col("housing_units").isNotNull()))
+    last = (M.last_round_demand_by_sector(cube).groupBy("year")
             .agg(F.sum("demand_last").cast("bigint").alias("demand_last")))
-    last_elig = M.last_round_eligible_demand_by_year(facts)
-    housing = M.housing_and_renewals_by_year(facts.where(F.col("sector").isNotNull()
-                                                         & F.col("residence").isNotNull()
-                                                         & F.col("housing_units").isNotNull()))
-    return {"places_first": places_first, "compl_first": compl_first,
-            "compl_value": compl_value, "demand": demand, "demand_last": last,
-            "demand_last_elig": last_elig, "housing": housing}
-
-
-def year_table_report(facts: DataFrame, sectors: Iterable[str] | None = None) -> DataFrame:
-    """Thirteen-column yearly table over the chosen sectors, one row per year with places."""
-    p = _yearly_parts(facts, sectors)
-    out = p["places_first"]
-    for part in (p["housing"], p["demand"], p["demand_last"], p["compl_first"],
-                 p["demand_last_elig"]):
+    out = places
+    for part in (housing, M.demand_by_year(cube, sectors), last, compl,
+                 M.last_round_eligible_demand_by_year(cube)):
         out = join_ns(out, part, ["year"], null_safe=False)
     # one row per year: the ordered window for the change columns is tiny
     w = Window.orderBy("year")
@@ -162,27 +152,19 @@ def year_table_report(facts: DataFrame, sectors: Iterable[str] | None = None) ->
     return out.select(*YEAR_TABLE_COLUMNS)
 
 
-def year_series_long(facts: DataFrame) -> DataFrame:
-    """Yearly chart series, long form: one row per (year, type) with the value as a double."""
-    wide = _series_wide(facts, None)
-    return wide.unpivot(["year"], SERIES_TYPES, "type", "value").select(
-        "year", "type", F.col("value").cast("double").alias("value"))
-
-
-def _series_wide(facts: DataFrame, sectors: Iterable[str] | None) -> DataFrame:
-    """Series measures per non-null year (union of the years of all measures)."""
-    sel = _sector_filter(facts, sectors)
+def _series_wide(src: Source, sectors: Iterable[str] | None) -> DataFrame:
+    """Series measures per non-null year (the years of any of the four series)."""
     parts = [
-        M.demand_by_year(sel),
-        M.last_round_demand_by_sector(facts).groupBy("year")
+        M.demand_by_year(src, sectors),
+        M.last_round_demand_by_sector(src).groupBy("year")
         .agg(F.sum("demand_last").cast("bigint").alias("demand_last")),
-        M.places_offered_first_by_year(sel),
-        M.compl_places_by_residence_value(sel),
-        M.last_round_eligible_demand_by_year(facts),
+        M.places_offered_first_by_year(src, sectors),
+        M.compl_places_by_residence_value(src, sectors),
     ]
     out = parts[0].where(F.col("year").isNotNull())
     for p in parts[1:]:
         out = out.join(p.where(F.col("year").isNotNull()), ["year"], "full")
+    out = out.join(M.last_round_eligible_demand_by_year(src), ["year"], "left")
     return out.select("year", *[F.col(c).cast("double").alias(c) for c in SERIES_TYPES],
                       "demand_last_elig")
 
@@ -204,14 +186,21 @@ def _rescaled(wide: DataFrame) -> DataFrame:
     })
 
 
-def year_series_rescaled(facts: DataFrame) -> DataFrame:
+def year_series_long(facts: Source) -> DataFrame:
+    """Yearly chart series, long form: one row per (year, type) with the value as a double."""
+    wide = _series_wide(materialized(facts), None)
+    return wide.unpivot(["year"], SERIES_TYPES, "type", "value").select(
+        "year", "type", F.col("value").cast("double").alias("value"))
+
+
+def year_series_rescaled(facts: Source) -> DataFrame:
     """Yearly gross and adjusted pressure, rescaled onto the count-series axis."""
-    return _rescaled(_series_wide(facts, None)).select(
+    return _rescaled(_series_wide(materialized(facts), None)).select(
         "year", "tension_gross", "tension_adj", "scaled_gross", "scaled_adj")
 
 
-def year_series_report(facts: DataFrame, sectors: Iterable[str] | None = None) -> DataFrame:
+def year_series_report(facts: Source, sectors: Iterable[str] | None = None) -> DataFrame:
     """Trend-chart dataset over the chosen sectors: wide measures plus rescaled pressures."""
-    r = _rescaled(_series_wide(facts, sectors))
+    r = _rescaled(_series_wide(materialized(facts), sectors))
     return r.select("year", "places_offered", "demand", "places_compl", "demand_last_elig",
                     "demand_last", "tension_adj", "tension_gross", "scaled_gross", "scaled_adj")

@@ -22,14 +22,26 @@ map-side partial step, so:
 Distinct-then-sum measures stay exact on ``capacity_rollup`` because the
 distinct values of any projection of a distinct set are the distinct values
 of that projection of the original rows.
+
+A report derives a dozen measures from the same rollups. ``FactCube``
+computes all three rollups in one pass (an aggregation over grouping sets:
+one scan of the wish table, one shuffle) and, for reports, checkpoints the
+result to the session's checkpoint folder, so every measure of the report
+reads that small table instead of scanning the wish table again. Without
+materialisation Catalyst pushes each measure's filters below the shared
+aggregation, and the branches could not share its shuffle.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tensio.functions.text import extract_digits
+from tensio.session import checkpoint_dir
 
 # Social tiers that do not qualify for last-round counts (compared exactly).
 INELIGIBLE_TIERS = ["", "Hors Barème"]
@@ -92,3 +104,118 @@ def capacity_rollup(facts: DataFrame) -> DataFrame:
             .agg(F.min("fact_id").alias("first_id"),
                  F.sum("lat").alias("lat_sum"), F.count("lat").alias("lat_n"),
                  F.sum("lon").alias("lon_sum"), F.count("lon").alias("lon_n")))
+
+
+def tier_key(tier: str = "tier") -> Column:
+    """Ordering key of a tier: numeric tiers first, highest first, then by text."""
+    num = F.col(tier).try_cast("double")
+    return F.struct(num.isNull().alias("k0"), F.coalesce(-num, F.lit(0.0)).alias("k1"),
+                    F.col(tier).alias("tier"))
+
+
+CUBE_KEYS = ["year", "sector", "residence", "student", *CAPACITY_VALUES]
+STUDENT_SET = ["year", "sector", "student"]
+RESIDENCE_STUDENT_SET = ["year", "sector", "residence", "student"]
+CAPACITY_SET = ["year", "sector", "residence", *CAPACITY_VALUES]
+
+
+class FactCube:
+    """The rollups of a wish table computed in one aggregation pass.
+
+    ``materialize`` writes the cube as a Parquet table into a new folder under
+    the session's shared checkpoint folder and reads it back: the measures
+    built from it share one computation, read only the columns they need, and
+    a lost executor recomputes from those files, not from the wish table.
+    ``release()`` removes that folder once the results are consumed.
+    """
+
+    ALL = ("students", "residence_students", "capacity")
+
+    def __init__(self, facts: DataFrame, materialize: bool = True,
+                 rollups: tuple[str, ...] = ALL):
+        # every aggregate keeps a fixed-width buffer, so Spark plans a hash
+        # aggregation (a struct-valued min would force a sort-based one)
+        rn = round_number("round_label")
+        el = eligible("tier")
+        sets = {"students": STUDENT_SET, "residence_students": RESIDENCE_STUDENT_SET,
+                "capacity": CAPACITY_SET}
+        self.rollups = tuple(rollups)
+        cube = facts.groupingSets([sets[r] for r in self.rollups], *CUBE_KEYS).agg(
+            F.grouping("student").alias("g_student"),
+            F.grouping("residence").alias("g_residence"),
+            F.max(rn).alias("r_last"),
+            F.max(F.when(el, rn)).alias("r_last_elig"),
+            F.bool_or(el).alias("elig"),
+            F.bool_or(F.col("places_total").isNotNull()).alias("with_places"),
+            F.bool_or(F.coalesce(F.col("round_label") == ROUND4_LABEL, F.lit(False)))
+            .alias("round4"),
+            F.min("fact_id").alias("first_id"),
+            F.sum("lat").alias("lat_sum"), F.count("lat").alias("lat_n"),
+            F.sum("lon").alias("lon_sum"), F.count("lon").alias("lon_n"))
+        self.path = None
+        if materialize:
+            spark = facts.sparkSession
+            self.path = os.path.join(checkpoint_dir(spark), f"tensio-cube-{uuid.uuid4().hex}")
+            cube.write.parquet(self.path)
+            cube = spark.read.parquet(self.path)
+        self.table = cube
+        self.facts = facts
+
+    def release(self) -> None:
+        """Delete the folder this cube wrote (no-op for a lazy cube)."""
+        if self.path is None:
+            return
+        spark = self.facts.sparkSession
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        self.path = None
+
+    def _need(self, name: str) -> None:
+        if name not in self.rollups:
+            raise ValueError(f"this cube was built without the {name} rollup")
+
+    def students(self) -> DataFrame:
+        """Same rows as ``student_rollup``."""
+        self._need("students")
+        t = self.table
+        return (t.where((F.col("g_student") == 0) & (F.col("g_residence") == 1)
+                        & F.col("student").isNotNull())
+                .select(*STUDENT_SET, "r_last", "r_last_elig", "elig", "with_places"))
+
+    def residence_students(self) -> DataFrame:
+        """Same rows as ``residence_student_rollup``."""
+        self._need("residence_students")
+        t = self.table
+        return (t.where((F.col("g_student") == 0) & (F.col("g_residence") == 0)
+                        & F.col("student").isNotNull() & F.col("year").isNotNull()
+                        & F.col("sector").isNotNull() & F.col("residence").isNotNull())
+                .select(*RESIDENCE_STUDENT_SET, "round4"))
+
+    def capacity(self) -> DataFrame:
+        """Same rows as ``capacity_rollup``."""
+        self._need("capacity")
+        return (self.table.where(F.col("g_student") == 1)
+                .select(*CAPACITY_SET, "first_id", "lat_sum", "lat_n", "lon_sum", "lon_n"))
+
+
+Source = DataFrame | FactCube
+
+
+def students_of(src: Source) -> DataFrame:
+    return src.students() if isinstance(src, FactCube) else student_rollup(src)
+
+
+def residence_students_of(src: Source) -> DataFrame:
+    return (src.residence_students() if isinstance(src, FactCube)
+            else residence_student_rollup(src))
+
+
+def capacity_of(src: Source) -> DataFrame:
+    return src.capacity() if isinstance(src, FactCube) else capacity_rollup(src)
+
+
+def materialized(src: Source, rollups: tuple[str, ...] = ("students", "capacity")) -> FactCube:
+    """A checkpointed cube of ``src`` with the given rollups (``src`` when already a cube)."""
+    return src if isinstance(src, FactCube) else FactCube(src, materialize=True,
+                                                          rollups=rollups)

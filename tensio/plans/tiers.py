@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tensio.functions.nulls import ratio, round_half_up
 from tensio.functions.text import ci_in
 from tensio.operators.joins import join_ns
-from tensio.plans.rollups import student_rollup
+from tensio.plans.measures import in_sectors
+from tensio.plans.rollups import FactCube, Source, students_of, tier_key
 
 # Tier display order of the distribution chart; other tiers follow by text.
 TIER_ORDER = ["0 Bis", "1", "2", "3", "4", "5", "6", "7", "Non-boursiers", "Hors Barème"]
@@ -20,33 +21,41 @@ TOTAL_TIER = "total"
 TOTAL_SECTOR = "Total"
 
 
-def _selected(facts: DataFrame, year: int, sectors: Iterable[str] | None) -> DataFrame:
-    rows = facts.where(F.col("year") == F.lit(int(year)))
-    if sectors is None:
-        return rows.where(F.col("sector").isNotNull())
-    return rows.where(ci_in("sector", list(sectors)))
+def _student_tiers(src: Source, year: int) -> DataFrame:
+    """Per (year, sector, student) of ``year``: the best tier key of the student's rows.
+
+    Read from the wish table itself (the year filter reaches the scan).
+    """
+    facts = src.facts if isinstance(src, FactCube) else src
+    return (facts.where((F.col("year") == F.lit(int(year))) & F.col("student").isNotNull())
+            .groupBy("year", "sector", "student")
+            .agg(F.min(F.when(F.col("tier").isNotNull(), tier_key("tier"))).alias("best_tier")))
+
+
+def _year_sectors(df: DataFrame, year: int, sectors: Iterable[str] | None) -> DataFrame:
+    return df.where((F.col("year") == F.lit(int(year))) & in_sectors(sectors))
 
 
-def student_best_tier(facts: DataFrame, year: int, sectors: Iterable[str] | None = None
+def student_best_tier(src: Source, year: int, sectors: Iterable[str] | None = None
                       ) -> DataFrame:
     """Each student of the year once, with the highest numeric tier and its sector.
 
     Tiers without a number ('0 Bis', 'Hors Barème', '') rank last; ties go to
-    the smallest sector, then the smallest tier text. The choice is a
-    ``min`` over an ordering struct, a partial aggregation, so a student with
-    very many rows never gathers them in one task.
+    the smallest sector, then the smallest tier text. The choice is a ``min``
+    over an ordering key, first per (year, sector, student), then per
+    student: partial aggregations, so a student with very many rows never
+    gathers them in one task.
     """
-    rows = _selected(facts, year, sectors).where(
-        F.col("student").isNotNull() & F.col("tier").isNotNull())
-    num = F.col("tier").try_cast("double")
-    key = F.struct(num.isNull().alias("k0"), F.coalesce(-num, F.lit(0.0)).alias("k1"),
-                   F.col("sector").alias("sector"), F.col("tier").alias("tier"))
+    rows = _year_sectors(_student_tiers(src, year), year, sectors).where(
+        F.col("best_tier").isNotNull())
+    key = F.struct(F.col("best_tier.k0").alias("k0"), F.col("best_tier.k1").alias("k1"),
+                   F.col("sector").alias("sector"), F.col("best_tier.tier").alias("tier"))
     best = rows.groupBy("student").agg(F.min(key).alias("__best"))
     return best.select("student", F.col("__best.sector").alias("sector"),
                        F.col("__best.tier").alias("tier"))
 
 
-def tier_matrix(facts: DataFrame, year: int, sectors: Iterable[str] | None = None
+def tier_matrix(facts: Source, year: int, sectors: Iterable[str] | None = None
                 ) -> DataFrame:
     """Students per sector and tier in long form, with non-scholar, totals and a Total row.
 
@@ -66,7 +75,7 @@ def tier_matrix(facts: DataFrame, year: int, sectors: Iterable[str] | None = Non
     filled = (join_ns(grid, counts, ["sector", "tier"], null_safe=False)
               .withColumn("students", F.coalesce("students", F.lit(0)).cast("bigint")))
 
-    per_sector = (student_rollup(_selected(facts, year, sectors)).groupBy("sector")
+    per_sector = (_year_sectors(students_of(facts), year, sectors).groupBy("sector")
                   .agg(F.count(F.lit(1)).alias("__distinct")))
     tier_sum = filled.groupBy("sector").agg(F.sum("students").alias("__tiers"))
     ns = join_ns(tier_sum, per_sector, ["sector"], null_safe=False).select(
@@ -82,7 +91,7 @@ def tier_matrix(facts: DataFrame, year: int, sectors: Iterable[str] | None = Non
     return body.unionByName(grand).select("sector", "tier", "students")
 
 
-def tier_share(facts: DataFrame, year: int, sectors: Iterable[str] | None = None) -> DataFrame:
+def tier_share(facts: Source, year: int, sectors: Iterable[str] | None = None) -> DataFrame:
     """Share of each tier among the students of the sectors, in display order."""
     m = tier_matrix(facts, year, sectors).where(
         (F.col("sector") != TOTAL_SECTOR) & (F.col("tier") != TOTAL_TIER))
@@ -101,7 +110,7 @@ def tier_share(facts: DataFrame, year: int, sectors: Iterable[str] | None = None
         F.coalesce("__fixed", F.lit(len(TIER_ORDER)) + rank_other).cast("int").alias("ord"))
 
 
-def tier_table(facts: DataFrame, year: int, sectors: Iterable[str] | None = None
+def tier_table(facts: Source, year: int, sectors: Iterable[str] | None = None
                ) -> DataFrame:
     """The tier matrix in wide form: one row per sector, one column per tier.
 
