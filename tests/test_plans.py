@@ -37,8 +37,10 @@ def test_report_reads_wish_table_once(spark, root):
     facts = read_table(spark, root, "allocation_facts")
     cube = FactCube(facts, materialize=False)
     assert plan_of(cube.table).count("FileScan") == 1
-    # the report itself only reads the checkpointed cube
-    assert "FileScan" not in plan_of(sector_table_report(facts))
+    # the report itself reads only the cube it staged, never the input folder
+    files = sector_table_report(facts).inputFiles()
+    assert files
+    assert not any(os.path.join(root, "allocation_facts") in f for f in files)
 
 
 def test_fill_down_has_no_single_partition_exchange_on_requests(spark, root):
