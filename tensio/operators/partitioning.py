@@ -1,0 +1,28 @@
+"""Partition-count helpers.
+
+A table stored as a few large unsplittable units (one Parquet row group, one
+gzip file) arrives as fewer scan tasks than the cluster has cores, and every
+narrow step after the scan (projections, map-side partial aggregation, the
+expansion of a grouping-sets aggregation) then runs on those few tasks.
+``spread`` hash-partitions such a scan over the session's default
+parallelism. A table stored in many splits (the normal case for large data)
+already has enough scan tasks and is returned unchanged, so no shuffle is
+added where the scan is parallel already.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` when it has fewer partitions than cores.
+
+    Meant for a plain scan (its partition count is known without running a
+    job). Hashing on a high-cardinality key keeps the layout deterministic, so
+    a recomputed task receives the same rows.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

@@ -133,22 +133,26 @@ class FactCube:
 
     def __init__(self, facts: DataFrame, materialize: bool = True,
                  rollups: tuple[str, ...] = ALL):
-        # every aggregate keeps a fixed-width buffer, so Spark plans a hash
-        # aggregation (a struct-valued min would force a sort-based one)
-        rn = round_number("round_label")
-        el = eligible("tier")
+        # the per-row terms are computed once per wish, before the grouping
+        # sets multiply each row; every aggregate keeps a fixed-width buffer,
+        # so Spark plans a hash aggregation (a struct-valued min would force a
+        # sort-based one)
+        rows = facts.select(
+            *CUBE_KEYS, "fact_id", "lat", "lon",
+            round_number("round_label").alias("__rn"),
+            eligible("tier").alias("__el"),
+            F.coalesce(F.col("round_label") == ROUND4_LABEL, F.lit(False)).alias("__r4"))
         sets = {"students": STUDENT_SET, "residence_students": RESIDENCE_STUDENT_SET,
                 "capacity": CAPACITY_SET}
         self.rollups = tuple(rollups)
-        cube = facts.groupingSets([sets[r] for r in self.rollups], *CUBE_KEYS).agg(
+        cube = rows.groupingSets([sets[r] for r in self.rollups], *CUBE_KEYS).agg(
             F.grouping("student").alias("g_student"),
             F.grouping("residence").alias("g_residence"),
-            F.max(rn).alias("r_last"),
-            F.max(F.when(el, rn)).alias("r_last_elig"),
-            F.bool_or(el).alias("elig"),
+            F.max("__rn").alias("r_last"),
+            F.max(F.when(F.col("__el"), F.col("__rn"))).alias("r_last_elig"),
+            F.bool_or("__el").alias("elig"),
             F.bool_or(F.col("places_total").isNotNull()).alias("with_places"),
-            F.bool_or(F.coalesce(F.col("round_label") == ROUND4_LABEL, F.lit(False)))
-            .alias("round4"),
+            F.bool_or("__r4").alias("round4"),
             F.min("fact_id").alias("first_id"),
             F.sum("lat").alias("lat_sum"), F.count("lat").alias("lat_n"),
             F.sum("lon").alias("lon_sum"), F.count("lon").alias("lon_n"))
@@ -156,7 +160,9 @@ class FactCube:
         if materialize:
             spark = facts.sparkSession
             self.path = os.path.join(checkpoint_dir(spark), f"tensio-cube-{uuid.uuid4().hex}")
-            cube.write.parquet(self.path)
+            # one folder per rollup: each measure's filter on the grouping
+            # flags prunes the scan to its own rollup's files
+            cube.write.partitionBy("g_student", "g_residence").parquet(self.path)
             cube = spark.read.parquet(self.path)
         self.table = cube
         self.facts = facts

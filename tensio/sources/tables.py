@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tensio.operators.partitioning import spread
+
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 
 SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
@@ -59,6 +61,13 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
 }
 
 
+# Tables read into a CPU-heavy narrow stage, with a high-cardinality column to
+# spread them on. The wish table feeds the grouping-sets rollups, which
+# multiply each row before the map-side aggregation; the raw exports go
+# straight into windows and joins that shuffle on their own keys anyway.
+SPREAD_ON = {"allocation_facts": "fact_id"}
+
+
 def schema_of(name: str) -> T.StructType:
     return T.StructType([T.StructField(c, t, True) for c, t in SCHEMAS[name]])
 
@@ -69,8 +78,15 @@ def typed(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared types."""
-    return typed(spark.read.parquet(os.path.join(root, f"{name}.parquet")), name)
+    """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared types.
+
+    A table of ``SPREAD_ON`` whose files give fewer scan tasks than cores is
+    spread over the cores first (``tensio.operators.partitioning.spread``).
+    """
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    if name in SPREAD_ON:
+        df = spread(df, SPREAD_ON[name])
+    return typed(df, name)
 
 
 class Tables:
