@@ -31,6 +31,8 @@ from tensio.functions.nulls import ratio, round_half_up, sum0
 from tensio.functions.text import extract_digits, squish
 from tensio.operators.fill import DEFAULT_CHUNK_ROWS, fill_down
 from tensio.operators.joins import join_ns, join_small
+from tensio.operators.numbering import running_offset
+from tensio.operators.staging import stage
 
 WISH_COLUMNS = ["row_no", "residence", "year", "sector", "round_label", "student", "tier"]
 SHEET_NUMERICS = ["tour_21_22", "reservations1", "reservations2", "reservations3",
@@ -422,8 +424,11 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
     residence-year without requests. ``fact_id`` is a stable id: the request
     ``row_no`` for request rows; capacity-only rows are numbered after them.
     """
-    recoded = recoded if recoded is not None else recoded_requests(
-        t.request_rows, t.site_closures, t.sector_rules, chunk_rows)
+    if recoded is None:
+        # the repaired requests feed four branches (rows, dimension, renewals,
+        # capacity-only rows); staging them runs the fill-down once
+        recoded, _ = stage(recoded_requests(t.request_rows, t.site_closures,
+                                            t.sector_rules, chunk_rows), "requests")
     dim = residence_sector_dim(recoded)
     stock = stock_by_residence_year(t.stock_rows, t.site_aliases)
     renewals = renewal_summary(t.renewal_rows, dim)
@@ -433,7 +438,10 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
     rows = attach_stock(rows, stock)
     rows = attach_renewals(rows, renewals)
     rows = attach_capacity(rows, sheets, t.capacity_rows)
-    rows = with_fact_ids(rows)
+    # numbering reads the enriched rows twice (copy counts, then ids); staging
+    # them keeps the enrichment joins from running once per read
+    rows, _ = stage(rows, "enriched")
+    rows = with_fact_ids(rows, chunk_rows)
 
     extra = capacity_only_rows(stock, recoded, dim)
     extra = geocode_sectors(extra, t.sector_ref)
@@ -453,26 +461,30 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
             .unionByName(extra.select(*FACT_COLUMNS)))
 
 
-# Ids per request row: a request row fanned out by several matches (stock,
-# renewal sectors, sheet rows) gets consecutive ids row_no * FANOUT_SLOTS + k.
-FANOUT_SLOTS = 1000
-
-
-def with_fact_ids(rows: DataFrame) -> DataFrame:
-    """Unique, deterministic ``fact_id`` for enriched request rows.
+def with_fact_ids(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Unique, deterministic ``fact_id`` 1, 2, 3 ... for enriched request rows.
 
-    The window is partitioned by ``row_no``: each partition holds only the
-    copies of one request row, so its size is the fan-out, not the data size.
-    The job fails rather than reuse an id when a row fans out too far.
+    Ids follow the request order (``row_no``); the copies of one request row
+    fanned out by several matches (stock, renewal sectors, sheet rows) take
+    consecutive ids in a fixed order of their attached values. Copy numbers
+    come from a window partitioned by ``row_no`` (its size is the fan-out,
+    not the data size); each request row's first id is the number of copies
+    of all earlier rows, a chunked running sum over one row per request row
+    (``tensio.operators.numbering``), so any fan-out is numbered exactly.
     """
-    order = Window.partitionBy("row_no").orderBy(
+    copies = Window.partitionBy("row_no")
+    order = copies.orderBy(
         *[F.asc_nulls_last(c) for c in ["housing_units", "sector", "renewal_requests",
                                         "renewals_confirmed", "places_r1", "places_r2",
-                                        "places_r3", "places_r4", "places_compl"]])
-    k = F.row_number().over(order) - 1
-    fid = F.when(k < FANOUT_SLOTS, F.col("row_no") * FANOUT_SLOTS + k).otherwise(
-        F.raise_error(F.lit("request row matched too many capacity/stock rows")))
-    return rows.withColumn("fact_id", fid.cast("bigint"))
+                                        "places_r3", "places_r4", "places_total",
+                                        "places_compl", "acceptance_pct"]])
+    tagged = rows.withColumns({"__copy": F.row_number().over(order),
+                               "__copies": F.count(F.lit(1)).over(copies)})
+    firsts = running_offset(tagged.where(F.col("__copy") == 1).select("row_no", "__copies"),
+                            "row_no", "__copies", "__first", chunk_rows)
+    out = join_ns(tagged, firsts.select("row_no", "__first"), ["row_no"], null_safe=False)
+    return (out.withColumn("fact_id", (F.col("__first") + F.col("__copy")).cast("bigint"))
+            .drop("__copy", "__copies", "__first"))
 
 
 def build_stock(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | None = None

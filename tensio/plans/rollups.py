@@ -34,14 +34,11 @@ aggregation, and the branches could not share its shuffle.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tensio.functions.text import extract_digits
-from tensio.session import checkpoint_dir
+from tensio.operators.staging import stage, unstage
 
 # Social tiers that do not qualify for last-round counts (compared exactly).
 INELIGIBLE_TIERS = ["", "Hors Barème"]
@@ -158,12 +155,9 @@ class FactCube:
             F.sum("lon").alias("lon_sum"), F.count("lon").alias("lon_n"))
         self.path = None
         if materialize:
-            spark = facts.sparkSession
-            self.path = os.path.join(checkpoint_dir(spark), f"tensio-cube-{uuid.uuid4().hex}")
             # one folder per rollup: each measure's filter on the grouping
             # flags prunes the scan to its own rollup's files
-            cube.write.partitionBy("g_student", "g_residence").parquet(self.path)
-            cube = spark.read.parquet(self.path)
+            cube, self.path = stage(cube, "cube", ["g_student", "g_residence"])
         self.table = cube
         self.facts = facts
 
@@ -171,10 +165,7 @@ class FactCube:
         """Delete the folder this cube wrote (no-op for a lazy cube)."""
         if self.path is None:
             return
-        spark = self.facts.sparkSession
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        unstage(self.facts, self.path)
         self.path = None
 
     def _need(self, name: str) -> None:
