@@ -17,16 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tensio.session import checkpoint_dir
+from tensio.sources.sinks import write_table
 
 
 def stage(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     """Write ``df`` to a new folder under the checkpoint folder; return (its read-back, folder)."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"tensio-{label}-{uuid.uuid4().hex}")
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_table(df, path, partition_by, mode="errorifexists")
     return spark.read.parquet(path), path
 
 

@@ -52,14 +52,18 @@ def local_session(app_name: str = "tensio", cores: int | str = "*",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (local runs and tests only), a fresh folder
-    under the system temporary directory is created and registered, so that
-    ``DataFrame.checkpoint()`` works. On a cluster the setting must point to
-    shared storage.
+    Staged intermediate tables are written below it, so on a cluster it must
+    be shared storage that every executor reaches; a cluster session without
+    the setting is an error. Only a local-mode session (one machine: tests,
+    laptop runs) without the setting gets a fresh folder under the system
+    temporary directory.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder: staged tables "
+                               "are written there")
         path = tempfile.mkdtemp(prefix="tensio-ckpt-")
     sc.setCheckpointDir(path)
     return path

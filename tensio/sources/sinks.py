@@ -1,15 +1,15 @@
 """Table sinks.
 
-Outputs are written as Parquet folders. Writing a table and reading it back
-is also how long jobs cut their lineage: a lost executor then recomputes
-from the written files, not from the raw inputs.
+Outputs are written as Parquet folders. Intermediate tables that a job
+writes and reads back to cut its lineage go through
+``tensio.operators.staging``, which uses the same writer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -19,10 +19,3 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def stage(spark: SparkSession, df: DataFrame, path: str,
-          partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table (lineage cut)."""
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path)
