@@ -22,10 +22,12 @@ closures) are joined by broadcast only after a row-count check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tensio.functions.nulls import ratio, round_half_up, sum0
 from tensio.functions.text import extract_digits, squish
@@ -35,9 +37,17 @@ from tensio.operators.numbering import running_offset
 from tensio.operators.staging import stage
 
 WISH_COLUMNS = ["row_no", "residence", "year", "sector", "round_label", "student", "tier"]
-SHEET_NUMERICS = ["tour_21_22", "reservations1", "reservations2", "reservations3",
-                  "reservations4", "phase_c", "waiting_list"]
-STOCK_NUMERICS = ["housing_units", "studio_units", "shared_units", "adapted_units"]
+# Key and position columns of the sheets; every other numeric column is a
+# quantity summed per residence.
+SHEET_KEYS = ["row_no", "sheet_year"]
+STOCK_KEYS = ["row_no", "year"]
+
+
+def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the numeric columns of ``df`` in schema order, minus ``exclude``."""
+    return [f.name for f in df.schema.fields
+            if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
+
 
 # Summary rows written into the sheets rather than residences.
 TOTAL_ROW = "TOTAL"
@@ -180,12 +190,13 @@ def capacity_sheet_totals(capacity_rows: DataFrame, aliases: DataFrame, closures
     filled = fill_down(capacity_rows, "residence", "row_no", within=["sheet_year"],
                        chunk_rows=chunk_rows)
     kept = filled.where(F.col("residence").isNotNull() & (F.col("residence") != TOTAL_ROW))
+    numerics = numeric_columns(capacity_rows, SHEET_KEYS)
     summed = kept.groupBy("sheet_year", F.col("residence").alias("raw_name")).agg(
-        *[sum0(c).alias(c) for c in SHEET_NUMERICS])
+        *[sum0(c).alias(c) for c in numerics])
     named = standardise_names(summed, aliases, "raw_name", "residence")
     closed = closures.select("residence", F.col("year").alias("sheet_year"))
     named = join_small(named, closed, ["residence", "sheet_year"], how="left_anti")
-    return named.select("sheet_year", "raw_name", "residence", *SHEET_NUMERICS)
+    return named.select("sheet_year", "raw_name", "residence", *numerics)
 
 
 def name_reconciliation(sheet_totals: DataFrame, wishes: DataFrame,
@@ -219,10 +230,11 @@ def stock_by_residence_year(stock_rows: DataFrame, aliases: DataFrame) -> DataFr
     """Cleaned stock: numeric columns summed per raw residence and year, name standardised."""
     kept = stock_rows.where(F.col("residence").isNotNull() & F.col("housing_units").isNotNull()
                             & (F.col("residence") != TOTAL_ROW))
+    numerics = numeric_columns(stock_rows, STOCK_KEYS)
     summed = kept.groupBy(F.col("residence").alias("raw_name"), "year").agg(
-        *[sum0(c).alias(c) for c in STOCK_NUMERICS])
+        *[sum0(c).alias(c) for c in numerics])
     named = standardise_names(summed, aliases, "raw_name", "residence")
-    return named.select("raw_name", "year", "residence", *STOCK_NUMERICS)
+    return named.select("raw_name", "year", "residence", *numerics)
 
 
 def attach_stock(wishes: DataFrame, stock: DataFrame) -> DataFrame:
