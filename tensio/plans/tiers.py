@@ -11,7 +11,7 @@ from tensio.functions.nulls import ratio, round_half_up
 from tensio.functions.text import ci_in
 from tensio.operators.joins import join_ns
 from tensio.plans.measures import in_sectors
-from tensio.plans.rollups import FactCube, Source, students_of, tier_key
+from tensio.plans.rollups import FactCube, Source, tier_key
 
 # Tier display order of the distribution chart; other tiers follow by text.
 TIER_ORDER = ["0 Bis", "1", "2", "3", "4", "5", "6", "7", "Non-boursiers", "Hors Barème"]
@@ -46,8 +46,12 @@ def student_best_tier(src: Source, year: int, sectors: Iterable[str] | None = No
     student: partial aggregations, so a student with very many rows never
     gathers them in one task.
     """
-    rows = _year_sectors(_student_tiers(src, year), year, sectors).where(
-        F.col("best_tier").isNotNull())
+    return _best_of(_year_sectors(_student_tiers(src, year), year, sectors))
+
+
+def _best_of(students: DataFrame) -> DataFrame:
+    """``student_best_tier`` over a per-(year, sector, student) tier rollup."""
+    rows = students.where(F.col("best_tier").isNotNull())
     key = F.struct(F.col("best_tier.k0").alias("k0"), F.col("best_tier.k1").alias("k1"),
                    F.col("sector").alias("sector"), F.col("best_tier.tier").alias("tier"))
     best = rows.groupBy("student").agg(F.min(key).alias("__best"))
@@ -64,7 +68,8 @@ def tier_matrix(facts: Source, year: int, sectors: Iterable[str] | None = None
     counts, at least 0; tier ``total`` sums a sector's tiers and non_scholar;
     sector ``Total`` sums every tier over the sectors.
     """
-    best = student_best_tier(facts, year, sectors)
+    students = _year_sectors(_student_tiers(facts, year), year, sectors)
+    best = _best_of(students)
     counts = best.groupBy("sector", "tier").agg(F.count(F.lit(1)).alias("students"))
     # complete the grid: the counts table has one row per (sector, tier), a
     # few dozen rows, so the set of observed tiers is a small global window
@@ -75,8 +80,9 @@ def tier_matrix(facts: Source, year: int, sectors: Iterable[str] | None = None
     filled = (join_ns(grid, counts, ["sector", "tier"], null_safe=False)
               .withColumn("students", F.coalesce("students", F.lit(0)).cast("bigint")))
 
-    per_sector = (_year_sectors(students_of(facts), year, sectors).groupBy("sector")
-                  .agg(F.count(F.lit(1)).alias("__distinct")))
+    # distinct students per sector: rows of the same per-student rollup, so the
+    # wish table is scanned and shuffled once for both uses
+    per_sector = students.groupBy("sector").agg(F.count(F.lit(1)).alias("__distinct"))
     tier_sum = filled.groupBy("sector").agg(F.sum("students").alias("__tiers"))
     ns = join_ns(tier_sum, per_sector, ["sector"], null_safe=False).select(
         "sector", F.lit(NON_SCHOLAR).alias("tier"),
