@@ -423,6 +423,11 @@ def year_table_report(spark, root):
     return reports.year_table_report(_facts(spark, root))
 
 
+def year_table_export(spark, root):
+    """Yearly table as exported for download: adjusted pressure from all last-round students."""
+    return reports.year_table_report(_facts(spark, root), last_round="all")
+
+
 def basin_map_points(spark, root):
     """Basin map points of every year."""
     t = _t(spark, root)

@@ -113,14 +113,20 @@ def residence_table_report(facts: Source, year: int | None = None,
     return out.select(*RESIDENCE_TABLE_COLUMNS)
 
 
-def year_table_report(facts: Source, sectors: Iterable[str] | None = None) -> DataFrame:
+def year_table_report(facts: Source, sectors: Iterable[str] | None = None,
+                      last_round: str = "eligible") -> DataFrame:
     """Thirteen-column yearly table over the chosen sectors, one row per year with places.
 
     Places are summed over the first fact row with a places total of each
     residence and sector, complementary places over the first non-null value
-    of each residence; the adjusted pressure uses each student's own last
-    eligible round.
+    of each residence. With ``last_round='eligible'`` (the table as shown) the
+    adjusted pressure uses each student's own last eligible round; with
+    ``'all'`` (the table as exported for download) it uses the last-round
+    demand of every tier, the ``demand_last`` column of the table itself.
     """
+    if last_round not in ("eligible", "all"):
+        raise ValueError("last_round is 'eligible' or 'all'")
+    adjusting = "demand_last_elig" if last_round == "eligible" else "demand_last"
     cube = materialized(facts)
     cap = cube.capacity().where(F.col("year").isNotNull() & F.col("residence").isNotNull())
     sel = cap.where(in_sectors(sectors))
@@ -142,7 +148,7 @@ def year_table_report(facts: Source, sectors: Iterable[str] | None = None) -> Da
     w = Window.orderBy("year")
     out = out.withColumns({
         "tension_gross": round_half_up(ratio("demand", "places_offered"), 2),
-        "tension_adj": M.adjusted_tension(F.col("demand_last_elig"), F.col("places_offered"),
+        "tension_adj": M.adjusted_tension(F.col(adjusting), F.col("places_offered"),
                                           F.col("places_compl")),
         "yoy_demand_pct": round_half_up((ratio("demand", F.lag("demand").over(w)) - 1) * 100, 1),
         "yoy_places_pct": round_half_up(
