@@ -1,12 +1,19 @@
-"""Recompute the report datasets whenever a new fact-table export lands in a folder.
+"""Recompute the report datasets whenever a new fact-table export is complete.
 
-The dashboard recomputes every table when a new export is uploaded. Here a
-file-source stream watches ``upload_dir``: each micro-batch takes one new
-export file (``maxFilesPerTrigger`` = 1, so an export must arrive as a single
-Parquet file), builds its cube once, and writes every report dataset under
-``output_dir/batch=<id>/<report>``. Outputs are overwritten per batch id, so a
-batch replayed after a failure rewrites the same folders; the stream's own
-checkpoint (``checkpoint_location``) records which files were processed.
+The dashboard recomputes every table when a new export is uploaded. Here an
+export is a folder of Parquet files of any size. When an export is
+complete, its producer drops one small JSON manifest file into
+``manifest_dir`` naming it: ``{"export_id": "...", "path": "..."}`` (one
+object per line; a file may list several exports).
+
+A file-source stream watches ``manifest_dir``. Each micro-batch holds the
+manifest lines of the new files (a handful of rows: one per export); for
+each export the whole folder is read as a batch table, its cube is built
+once, and every report dataset is written under
+``output_dir/export_id=<id>/<report>``. Outputs are overwritten per export
+id, so a batch replayed after a failure rewrites the same folders; the
+stream's own checkpoint (``checkpoint_location``) records which manifest
+files were processed.
 """
 
 from __future__ import annotations
@@ -15,12 +22,16 @@ import os
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tensio.plans import maps, reports
 from tensio.plans.rollups import FactCube
 from tensio.sources.tables import schema_of, typed
 
+MANIFEST_SCHEMA = T.StructType([T.StructField("export_id", T.StringType()),
+                                T.StructField("path", T.StringType())])
+
 
 def _report_builders(year: int | None, sectors: Iterable[str] | None
                      ) -> dict[str, Callable[[FactCube], DataFrame]]:
@@ -47,17 +58,22 @@ def write_reports(facts: DataFrame, out: str, year: int | None = None,
         cube.release()
 
 
-def report_uploads(spark: SparkSession, upload_dir: str, output_dir: str,
+def report_uploads(spark: SparkSession, manifest_dir: str, output_dir: str,
                    checkpoint_location: str, year: int | None = None,
                    sectors: Iterable[str] | None = None,
                    available_now: bool = True) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it processes the waiting files and stops."""
-    stream = (spark.readStream.schema(schema_of("allocation_facts"))
-              .option("maxFilesPerTrigger", 1).parquet(upload_dir))
+    """Start the stream; with ``available_now`` it processes the waiting manifests and stops."""
+    stream = spark.readStream.schema(MANIFEST_SCHEMA).json(manifest_dir)
+    facts_schema = schema_of("allocation_facts")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_reports(typed(batch, "allocation_facts"),
-                      os.path.join(output_dir, f"batch={batch_id}"), year, sectors)
+        # control rows only: one small row per completed export in this batch
+        exports = sorted({(r["export_id"], r["path"]) for r in batch.collect()
+                          if r["export_id"] and r["path"]})
+        for export_id, path in exports:
+            facts = typed(spark.read.schema(facts_schema).parquet(path), "allocation_facts")
+            write_reports(facts, os.path.join(output_dir, f"export_id={export_id}"),
+                          year, sectors)
 
     writer = (stream.writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint_location))
