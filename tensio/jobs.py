@@ -2,7 +2,7 @@
 tables, and returns the job's result as a DataFrame.
 
 Report jobs that need a year use the default report year (the smallest year
-present, as the dashboard preselects) and every sector; the underlying plan
+present, the year a report opens on) and every sector; the underlying plan
 functions take both as parameters.
 """
 

@@ -1,7 +1,7 @@
 """Recompute the report datasets whenever a new fact-table export is complete.
 
-The dashboard recomputes every table when a new export is uploaded. Here an
-export is a folder of Parquet files of any size. When an export is
+Every table is recomputed when a new export arrives. An export is a folder
+of Parquet files of any size. When an export is
 complete, its producer drops one small JSON manifest file into
 ``manifest_dir`` naming it: ``{"export_id": "...", "path": "..."}`` (one
 object per line; a file may list several exports).
