@@ -32,8 +32,7 @@ WITH rows AS (
     GROUP BY year
 ), rounds AS (
     SELECT year, sector, student,
-           TRY_CAST(regexp_replace(round_label, '\D', '', 'g') AS INTEGER) AS rn,
-           tier IS NOT NULL AND tier NOT IN ('', 'Hors Barème') AS elig
+           TRY_CAST(regexp_replace(round_label, '\D', '', 'g') AS INTEGER) AS rn
     FROM allocation_facts
     WHERE student IS NOT NULL
 ), last_all AS (
@@ -45,25 +44,15 @@ WITH rows AS (
            AND k.rn = m.mx
           GROUP BY k.year, k.sector)
     GROUP BY year
-), last_elig AS (
-    SELECT year, count(*) AS demand_last_elig
-    FROM (SELECT DISTINCT k.year, k.student, k.sector
-          FROM rounds k
-          JOIN (SELECT year, student, max(rn) AS mx FROM rounds WHERE elig
-                GROUP BY year, student) m
-            ON k.year IS NOT DISTINCT FROM m.year AND k.student = m.student
-           AND k.rn = m.mx AND k.elig)
-    GROUP BY year
 ), t AS (
     SELECT p.year, s.housing_total, p.places_offered, c.places_compl, d.demand,
-           la.demand_last, le.demand_last_elig, r.renewals_confirmed
+           la.demand_last, r.renewals_confirmed
     FROM places p
     LEFT JOIN stock s ON p.year = s.year
     LEFT JOIN renewals r ON p.year = r.year
     LEFT JOIN demand d ON p.year = d.year
     LEFT JOIN last_all la ON p.year = la.year
     LEFT JOIN compl c ON p.year = c.year
-    LEFT JOIN last_elig le ON p.year = le.year
 )
 SELECT year, housing_total::DOUBLE AS housing_total, places_offered, places_compl,
        round(CAST(places_compl / NULLIF(places_offered, 0) * 100
