@@ -50,20 +50,26 @@ def local_session(app_name: str = "tensio", cores: int | str = "*",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session, the same one on every call.
 
     Staged intermediate tables are written below it, so on a cluster it must
-    be shared storage that every executor reaches; a cluster session without
-    the setting is an error. Only a local-mode session (one machine: tests,
-    laptop runs) without the setting gets a fresh folder under the system
-    temporary directory.
+    be shared storage that every executor reaches: Spark takes it from
+    ``spark.checkpoint.dir``, and a cluster session without the setting is an
+    error. Only a local-mode session (one machine: tests, laptop runs)
+    without the setting gets a fresh folder under the system temporary
+    directory.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        # Spark keeps its own subfolder of whatever it is given; giving it
+        # that subfolder again would nest one level deeper on every call
+        return current
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder: staged tables "
                                "are written there")
         path = tempfile.mkdtemp(prefix="tensio-ckpt-")
     sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir()

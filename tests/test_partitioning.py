@@ -1,9 +1,11 @@
+import os
+
 """Spreading a scan with too few splits, and staging an intermediate table."""
 
 from pyspark.sql import functions as F
 
 from tensio.operators.partitioning import spread
-from tensio.operators.staging import stage, unstage
+from tensio.operators.staging import released, stage, unstage
 
 
 def test_spread_only_when_fewer_partitions_than_cores(spark):
@@ -31,3 +33,15 @@ def test_stage_reads_back_the_same_rows_and_unstage_removes_them(spark, tmp_path
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     assert not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def test_released_block_leaves_no_staged_folder(spark):
+    df = spark.range(5)
+    kept, kept_path = stage(df, "outer")
+    with released(spark):
+        inner, inner_path = stage(df, "inner")
+        assert inner.count() == 5
+    assert not os.path.exists(inner_path.removeprefix("file:"))
+    assert kept.count() == 5
+    unstage(kept, kept_path)
+    assert not os.path.exists(kept_path.removeprefix("file:"))

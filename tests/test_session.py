@@ -22,7 +22,7 @@ class _Context:
         self.set_to = None
 
     def getCheckpointDir(self):
-        return None
+        return self.set_to
 
     def getConf(self):
         return _Conf(self.configured)
@@ -51,3 +51,7 @@ def test_local_session_without_setting_gets_a_fresh_folder():
     sc = _Context("local[2]")
     path = checkpoint_dir(_Session(sc))
     assert path and sc.set_to == path
+
+
+def test_every_call_returns_the_same_folder(spark):
+    assert checkpoint_dir(spark) == checkpoint_dir(spark)
