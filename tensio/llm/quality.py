@@ -82,10 +82,10 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit on columns ``doc_id``, ``text`` and ``quality`` (0 or 1; other values and null texts are skipped).
 
     Learns from at most ``sample_rows`` texts of each label, those whose id
-    hashes lowest, and from at most 64 KB of each. Half of them make the
-    dictionaries and the other half the curve, whose offset then follows the
-    share of good texts among all labelled ones. Without two rows of each
-    label every text scores 0.5.
+    hashes lowest, and from at most 64 KB of each. To fit the curve, each half
+    of them is measured with dictionaries made of the other half; its offset
+    then follows the share of good texts among all labelled ones. Without two
+    rows of each label every text scores 0.5.
     """
     usable = labelled.filter(F.col("quality").isin(0, 1) & (F.length("text") > 0))
     counts = dict(usable.groupBy("quality").count().collect())
@@ -97,13 +97,15 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     bad, good = groups
     if len(bad) < 2 or len(good) < 2:
         return Model(b"\n" * 8, b"\n" * 8, (0.0, 0.0, 0.0))
-    dictionaries = dictionary(good[::2]), dictionary(bad[::2])
-    pair = compressors(*dictionaries)
-    held = [(text, label) for label, group in ((1.0, good), (0.0, bad)) for text in group[1::2]]
-    weights = logistic(np.array([features(text, pair) for text, _ in held]),
-                       np.array([label for _, label in held]))
-    weights[0] += math.log(counts[1] / counts[0]) - math.log(len(good[1::2]) / len(bad[1::2]))
-    return Model(*dictionaries, tuple(weights.tolist()))
+    rows, wanted = [], []
+    for half in (0, 1):
+        pair = compressors(dictionary(good[half::2]), dictionary(bad[half::2]))
+        for label, group in ((1.0, good), (0.0, bad)):
+            rows += [features(text, pair) for text in group[1 - half::2]]
+            wanted += [label] * len(group[1 - half::2])
+    weights = logistic(np.array(rows), np.array(wanted), ridge=0.1)
+    weights[0] += math.log(counts[1] / counts[0]) - math.log(len(good) / len(bad))
+    return Model(dictionary(good), dictionary(bad), tuple(weights.tolist()))
 
 
 def _scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
