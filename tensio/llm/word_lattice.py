@@ -7,6 +7,11 @@ build it from pieces. Piece weights start from the scores in the model file
 and are fitted to the training words by expectation maximisation; the sum over
 segmentations is a forward recursion over the word's characters in log space.
 
+Texts also repeat their own words. Each token is drawn as if from an urn that
+starts with the word probabilities above, weighing ``URN`` tokens, and gains
+every word that the text uses. The chance of a text then depends only on how
+often it uses each word, so rare words can be looked up by a join.
+
 Counts cover the whole corpus and stay distributed. Only words that make up at
 least one in ``HEAD`` training tokens are sent to every task, so there are
 ``HEAD`` of them at most whatever the corpus; all others are joined.
@@ -30,6 +35,7 @@ HEAD = 50_000
 LONGEST_PIECE = 10
 FLUSH = 200_000
 EM_PASSES = 2
+URN = 2000.0
 END = "\n"
 
 
@@ -53,6 +59,13 @@ def initial_weights(model: bytes) -> dict[str, float]:
     return {p: math.log(w / total) for p, w in weights.items()} | {END: math.log(0.2)}
 
 
+def repeats(chance: float, count: int) -> float:
+    """Log10 chance of drawing a word of log10 probability ``chance`` ``count`` times, before dividing by the urn's size."""
+    weight = URN * 10 ** chance
+    more = math.lgamma(weight + count) - math.lgamma(weight + 1) if count > 1 else 0.0
+    return math.log10(URN) + chance + more / math.log(10)
+
+
 class Lattice:
     """All segmentations of a word into weighted pieces; unknown characters are spelt as bytes."""
 
@@ -168,7 +181,7 @@ def score(docs: DataFrame, model_path: str) -> DataFrame:
     A text's tokens are its words (A-Z as a-z) and one end. Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training
     texts), ``train_tokens``, ``base_score`` (add-one word model) and ``score``
-    (log10 probability under the word and piece model). A null text is empty:
+    (log10 probability under the word, piece and urn model). A null text is empty:
     it has the end only. Repeated rows are scored each. Other columns are not
     read. ``model_path`` is a SentencePiece model that the driver can read.
     """
@@ -208,7 +221,7 @@ def score(docs: DataFrame, model_path: str) -> DataFrame:
     end_model = math.log10((1 - new) * ends / tokens) if ends else math.log10(new)
 
     def look_up():
-        known = table.value
+        known, log_urn, begin = table.value, math.log10(URN), math.lgamma(URN)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             columns: list[list] = [[] for _ in range(6)]
@@ -225,7 +238,8 @@ def score(docs: DataFrame, model_path: str) -> DataFrame:
                     else:
                         seen += count
                         base += count * (math.log10(found[0] + 1) - base_unit)
-                        model += count * found[1]
+                        model += repeats(found[1], count) if count > 1 else log_urn + found[1]
+                model += log_urn - (math.lgamma(URN + n) - begin) / math.log(10)
                 for column, value in zip(columns, (n, seen, base, model, rare, times)):
                     column.append(value)
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32()))
@@ -241,10 +255,14 @@ def score(docs: DataFrame, model_path: str) -> DataFrame:
         "rare array<string>, times array<int>").withColumn("row", F.monotonically_increasing_id()), "partly-scored")
     rare = partly.select("row", F.explode(F.arrays_zip("rare", "times")).alias("t")).select(
         "row", F.col("t.rare").alias("word"), F.col("t.times").alias("times"))
+    # the same sum as in ``repeats``, term by term
+    again = F.when(F.col("times") > 1, F.aggregate(
+        F.sequence(F.lit(1), F.col("times") - 1), F.lit(0.0),
+        lambda done, k: done + F.log10(URN * F.pow(F.lit(10.0), F.col("model")) + k))).otherwise(0.0)
     added = rare.join(valued.filter(~head), "word").groupBy("row").agg(
         F.sum(F.when(F.col("uses") > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * (F.log10(F.col("uses") + 1) - base_unit)).alias("more_base"),
-        F.sum(F.col("times") * F.col("model")).alias("more_model"))
+        F.sum(math.log10(URN) + F.col("model") + again).alias("more_model"))
 
     def plus(own: str, more: str):
         return F.col(own) + F.coalesce(F.col(more), F.lit(0))
