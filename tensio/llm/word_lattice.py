@@ -20,7 +20,7 @@ least one in ``HEAD`` training tokens are sent to every task, so there are
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -70,53 +70,68 @@ class Lattice:
     """All segmentations of a word into weighted pieces; unknown characters are spelt as bytes."""
 
     def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-        self.chances = {piece: math.exp(w) for piece, w in weights.items()}
-        self.end = self.chances[END]
+        self.end = weights[END]
+        # beginnings of pieces are held with chance 0, so that a search stops where no piece goes on
+        self.chances = {piece[:n]: 0.0 for piece in weights for n in range(1, len(piece))}
+        self.chances |= {piece: math.exp(w) for piece, w in weights.items()}
         # one part in 10,000 is left for characters outside the vocabulary
         self.spelt = [1e-4 / 256 ** n for n in range(5)]
 
-    def forward(self, word: str) -> tuple[list[float], float]:
-        """Probability of each beginning of ``word``, scaled, and the log of the scale.
+    def forward(self, word: str, edges: list[tuple[int, str, float]] | None = None) -> tuple[list[float], float]:
+        """Probability of each beginning of ``word``, and the log of a scale that applies to the last of them.
 
-        The scale keeps long words from vanishing: it is the log-space part of the sum.
+        The scale keeps long words from vanishing: it is the log-space part of
+        the sum. ``edges`` gets the start, text and chance of every piece.
         """
-        chances, sums, scale = self.chances, [1.0], 0.0
-        for end in range(1, len(word) + 1):
-            total = 0.0
-            for start in range(max(0, end - LONGEST_PIECE), end):
-                chance = chances.get(word[start:end])
+        find, size, scale = self.chances.get, len(word), 0.0
+        sums = [1.0] + [0.0] * size
+        for start in range(size):
+            here = sums[start]
+            if here < 1e-150:
+                scale += math.log(here)
+                for at in range(start, min(size, start + LONGEST_PIECE) + 1):
+                    sums[at] /= here
+                here = 1.0
+            char = word[start]
+            sums[start + 1] += here * self.spelt[1 if char < "\x80" else len(char.encode())]
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                chance = find(piece)
+                if chance is None:
+                    break
                 if chance:
-                    total += sums[start] * chance
-            total += sums[end - 1] * self.spelt[len(word[end - 1].encode())]
-            sums.append(total)
-            if total < 1e-150:
-                scale += math.log(total)
-                sums = [s / total for s in sums]
+                    sums[end] += here * chance
+                    if edges is not None:
+                        edges.append((start, piece, chance))
         return sums, scale
 
     def log_chance(self, word: str) -> float:
         sums, scale = self.forward(word)
-        return math.log(sums[-1]) + scale + self.weights[END]
+        return math.log(sums[-1]) + scale + self.end
 
     def uses(self, word: str, into: dict[str, float]) -> None:
-        """Add the expected number of uses of each piece in ``word``."""
-        into[END] = into.get(END, 0.0) + 1.0
-        if len(word) > 60:
-            return  # a long string without spaces says little about how words are built
-        chances = self.chances
-        sums, _ = self.forward(word)
-        after = [0.0] * len(word) + [1.0]
-        total = sums[-1]
+        """Add the expected number of uses of each piece in ``word``.
+
+        Strings so long or odd that their probability needs scaling are left
+        out: they say little about how words are built.
+        """
+        edges: list[tuple[int, str, float]] = []
+        sums, scale = self.forward(word, edges)
+        if scale:
+            return
+        into[END] += 1.0
+        after = [0.0] * len(word) + [1.0 / sums[-1]]
+        at = len(edges) - 1
         for start in range(len(word) - 1, -1, -1):
-            value = after[start + 1] * self.spelt[len(word[start].encode())]
-            for end in range(start + 1, min(len(word), start + LONGEST_PIECE) + 1):
-                piece = word[start:end]
-                chance = chances.get(piece)
-                if chance:
-                    chance *= after[end]
-                    value += chance
-                    into[piece] = into.get(piece, 0.0) + sums[start] * chance / total
+            char = word[start]
+            value = after[start + 1] * self.spelt[1 if char < "\x80" else len(char.encode())]
+            before = sums[start]
+            while at >= 0 and edges[at][0] == start:
+                _, piece, chance = edges[at]
+                chance *= after[start + len(piece)]
+                value += chance
+                into[piece] += before * chance
+                at -= 1
             after[start] = value
 
 
@@ -156,7 +171,7 @@ def fit_pieces(words: DataFrame, weights: dict[str, float], passes: int = EM_PAS
         shared = words.sparkSession.sparkContext.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            lattice, uses = Lattice(shared.value), {}
+            lattice, uses = Lattice(shared.value), defaultdict(float)
             for batch in batches:
                 for word in batch["word"].to_pylist():
                     lattice.uses(word, uses)
