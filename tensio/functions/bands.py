@@ -20,7 +20,6 @@ BANDS = [
 ]
 
 # Legend order of the bands, highest first.
-BAND_ORDER = [">10", "8 à 9", "5 à 7", "1 à 4", "≤1"]
 
 
 def _c(x) -> Column:

@@ -24,11 +24,6 @@ def sum0(x) -> Column:
     return F.coalesce(F.sum(_c(x).cast("double")), F.lit(0.0))
 
 
-def sum0_long(x) -> Column:
-    """Integer variant of ``sum0``."""
-    return F.coalesce(F.sum(_c(x)), F.lit(0).cast("bigint"))
-
-
 def strict_sum(x) -> Column:
     """Sum that is null when any input value is null."""
     c = _c(x)
@@ -42,14 +37,4 @@ def ratio(num, den) -> Column:
 
 def round_half_up(x, digits: int) -> Column:
     """Round half-up on the exact decimal value, returned as a double."""
-    return F.round(_c(x).cast("decimal(38,10)"), digits).cast("double")
-
-
-def ifelse(test: Column, yes, no) -> Column:
-    """Two-branch conditional where a null test gives null (not the else branch)."""
-    return F.when(test, yes).when(~test, no)
-
-
-def not_in_keep_null(x, values) -> Column:
-    """``x`` not in ``values``, where a null ``x`` counts as not in the set."""
-    return ~F.coalesce(_c(x).isin(list(values)), F.lit(False))
+    return F.round(_c(x).cast("decimal(38,13)"), digits).cast("double")

@@ -29,11 +29,11 @@ def squish(x) -> Column:
 def _fold_table() -> tuple[str, str]:
     """Accented Latin letters and their base letter, derived from Unicode.
 
-    Every letter of the Latin-1 Supplement and Latin Extended-A blocks whose
-    canonical decomposition starts with an ASCII letter maps to that letter.
+    Every letter of the Latin blocks beyond ASCII whose canonical
+    decomposition starts with an ASCII letter maps to that letter.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0180):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -44,16 +44,11 @@ def _fold_table() -> tuple[str, str]:
 
 _FOLD_SRC, _FOLD_DST = _fold_table()
 
-# Letters that transliterate to two ASCII letters.
-LIGATURES = [("Œ", "OE"), ("œ", "oe"), ("Æ", "AE"), ("æ", "ae"), ("ß", "ss")]
 
 
 def fold_accents(x) -> Column:
     """Replace accented letters by their base letter (``'Bassin Côte'`` → ``'Bassin Cote'``)."""
-    c = _c(x)
-    for lig, repl in LIGATURES:
-        c = F.regexp_replace(c, lig, repl)
-    return F.translate(c, _FOLD_SRC, _FOLD_DST)
+    return F.translate(_c(x), _FOLD_SRC, _FOLD_DST)
 
 
 def slugify(x) -> Column:

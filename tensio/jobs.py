@@ -13,10 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tensio.operators.staging import stage
 from tensio.plans import etl, maps, measures, reports, tiers
 from tensio.plans.rollups import FactCube
 from tensio.session import checkpoint_dir, configure
 from tensio.sources.geojson import boundary_features as _boundary_features
+from tensio.sources.sinks import write_table
 from tensio.sources.tables import Tables
 
 
@@ -95,11 +97,21 @@ def capacity_sheet_totals(spark, root):
     return etl.capacity_sheet_totals(t.capacity_rows, t.site_aliases, t.site_closures)
 
 
-def name_reconciliation(spark, root):
-    """Residence names only in a sheet or only in the requests, per sheet year."""
+def _written(df, label: str, out: str | None, partition_by=()):
+    """Write ``df`` to ``out``, or to a staged folder without it, and read it back."""
+    if out is None:
+        found, _ = stage(df, label, partition_by)
+    else:
+        write_table(df, out, partition_by)
+        found = df.sparkSession.read.schema(df.schema).parquet(out)
+    return found.select(*df.columns)
+
+
+def name_reconciliation(spark, root, out: str | None = None):
+    """Residence names only in a sheet or only in the requests, written with a folder per sheet year."""
     t = _t(spark, root)
     sheets = etl.capacity_sheet_totals(t.capacity_rows, t.site_aliases, t.site_closures)
-    return etl.name_reconciliation(sheets, _wishes(t))
+    return _written(etl.name_reconciliation(sheets, _wishes(t)), "name-report", out, ["sheet_year"])
 
 
 def stock_by_residence_year(spark, root):
@@ -195,10 +207,9 @@ def capacity_only_rows(spark, root):
     return etl.capacity_only_rows(stock, w, dim)
 
 
-def stock_with_sector(spark, root):
-    """Enriched stock table: cleaned stock with the residence's sector."""
-    t = _t(spark, root)
-    return etl.build_stock(t)
+def stock_with_sector(spark, root, out: str | None = None):
+    """Write the enriched stock table (cleaned stock with the residence's sector) and read it back."""
+    return _written(etl.build_stock(_t(spark, root)), "stock", out)
 
 
 def boundary_features(spark, root):

@@ -4,10 +4,8 @@ Spreadsheet joins match a missing key to a missing key; SQL equality does not.
 ``join_ns`` joins on null-safe equality (``<=>``), which Spark still plans as
 a hash or sort-merge equi-join.
 
-``join_small`` attaches a lookup table. It broadcasts the lookup only after
-checking that it holds at most ``max_broadcast_rows`` rows; beyond that the
-join is left to the planner (sort-merge, or a runtime broadcast chosen by
-adaptive execution from the measured size).
+``join_small`` attaches a lookup table. How it is joined is left to Spark, which
+broadcasts a side whose size in bytes is below its threshold.
 """
 
 from __future__ import annotations
@@ -15,9 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
 
 
 def join_ns(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
@@ -40,22 +36,7 @@ def join_ns(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_small(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
-               null_safe: bool = False, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is proven small."""
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_broadcast_rows) else lookup
-    return join_ns(left, side, keys, how=how, null_safe=null_safe)
-
-
-def dup_keys(df: DataFrame, keys: Sequence[str], name: str = "n_rows") -> DataFrame:
-    """Keys of ``df`` that occur on more than one row, with their row count.
-
-    Used before a join to find keys that would fan rows out.
-    """
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-            .where(F.col(name) > 1))
+               null_safe: bool = False) -> DataFrame:
+    """Join a lookup table on plain equality unless ``null_safe``."""
+    return join_ns(left, lookup, keys, how=how, null_safe=null_safe)

@@ -20,7 +20,3 @@ def sql_files() -> dict[str, str]:
             if entry.name.endswith(".sql"):
                 out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
     return out
-
-
-def sql_for(name: str) -> str:
-    return sql_files()[name]

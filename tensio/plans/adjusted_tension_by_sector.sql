@@ -31,7 +31,7 @@ WITH d AS (
 SELECT d.year, d.sector, le.demand_last_elig::BIGINT AS demand_last_elig,
        p.places_offered::DOUBLE AS places_offered, c.places_compl::DOUBLE AS places_compl,
        round(CAST((le.demand_last_elig + p.places_offered - c.places_compl)
-                  / NULLIF(p.places_offered, 0) AS DECIMAL(38, 10)), 2)::DOUBLE AS tension_adj
+                  / NULLIF(p.places_offered, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_adj
 FROM d
 LEFT JOIN le ON d.year IS NOT DISTINCT FROM le.year AND d.sector IS NOT DISTINCT FROM le.sector
 LEFT JOIN p ON d.year IS NOT DISTINCT FROM p.year AND d.sector IS NOT DISTINCT FROM p.sector

@@ -22,7 +22,7 @@ le AS (
           FROM allocation_facts WHERE sector IS NOT NULL)
     GROUP BY year, sector
 ), c AS (
-    SELECT year, sector, CASE WHEN count(*) = count(places_compl) THEN sum(places_compl) END AS pc
+    SELECT year, sector, sum(places_compl) AS pc
     FROM (SELECT DISTINCT year, sector, places_compl FROM allocation_facts WHERE sector IS NOT NULL)
     GROUP BY year, sector
 ), g AS (
@@ -30,8 +30,8 @@ le AS (
     FROM allocation_facts WHERE sector IS NOT NULL GROUP BY year, sector
 ), t AS (
     SELECT d.year, d.sector, g.lat, g.lon,
-           round(CAST(d.demand::DOUBLE / NULLIF(p.po, 0) AS DECIMAL(38, 10)), 2)::DOUBLE AS tg,
-           round(CAST((le.dle + p.po - c.pc) / NULLIF(p.po, 0) AS DECIMAL(38, 10)), 2)::DOUBLE AS ta
+           round(CAST(d.demand::DOUBLE / NULLIF(p.po, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS tg,
+           round(CAST((le.dle + p.po - c.pc) / NULLIF(p.po, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS ta
     FROM d
     LEFT JOIN le ON d.year IS NOT DISTINCT FROM le.year AND d.sector IS NOT DISTINCT FROM le.sector
     LEFT JOIN p ON d.year IS NOT DISTINCT FROM p.year AND d.sector IS NOT DISTINCT FROM p.sector
@@ -50,7 +50,7 @@ le AS (
     FROM t
     WHERE lat IS NOT NULL AND lon IS NOT NULL
 ), k AS (
-    SELECT * FROM b WHERE bg IS NOT NULL AND ba IS NOT NULL
+    SELECT * FROM b WHERE year IS NOT NULL
 ), pts AS (
     SELECT year, sector, 'Brute' AS type, lat, lon, tg AS tension, bg AS band, sg::INTEGER AS size,
            sector || chr(10) || CAST(tg AS VARCHAR) AS label
@@ -66,3 +66,4 @@ le AS (
 SELECT r.basin, pts.year, pts.sector, pts.type, pts.lat, pts.lon, pts.tension, pts.band,
        pts.size, pts.label
 FROM pts JOIN sector_ref r ON pts.sector = r.sector
+WHERE pts.band IS NOT NULL

@@ -1,6 +1,6 @@
 -- Places attached to each repaired request row (round label recoded), by the rule of its
 -- year: the single-round year 2021 takes the first-round places and phase C of the
--- residence's sheet rows (0 without a match); the four-round years 2022-2024 take
+-- residence's sheet rows (0 without a match); all other sheets have four rounds and take
 -- reservations k on rows labelled 'Tour k' (else 0), phase C (null without a match) and
 -- the residence-year total of the maxima; a year without its sheet, or a null year,
 -- gets 0 everywhere. A residence matching two sheet rows yields two rows.
@@ -57,7 +57,7 @@ rl AS (
     FROM w
 ), tagged AS (
     SELECT rl.*,
-           coalesce(rl.year IN (2021, 2022, 2023, 2024)
+           coalesce(rl.year IS NOT NULL
                     AND rl.year IN (SELECT sheet_year FROM capacity_rows
                                     WHERE sheet_year IS NOT NULL), false) AS handled
     FROM rl
@@ -82,7 +82,7 @@ rl AS (
                 THEN st.reservations4 ELSE 0 END AS r4,
            st.phase_c AS pc
     FROM tagged t LEFT JOIN st ON t.residence = st.residence AND t.year = st.sheet_year
-    WHERE t.handled AND t.year IN (2022, 2023, 2024)
+    WHERE t.handled AND t.year <> 2021
 ), m AS (
     SELECT year, residence,
            CASE WHEN max(r1) IS NULL AND max(r2) IS NULL AND max(r3) IS NULL

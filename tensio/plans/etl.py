@@ -64,7 +64,7 @@ NAME_PREFIX = {"Cite": "Cité", "Residence": "Résidence"}
 DEFAULT_PREFIX = "Résidence"
 # Status of a confirmed renewal, compared exactly.
 CONFIRMED = "Confirmée"
-# Year whose sheet has a single round; years whose sheets have four rounds.
+# Year whose sheet has a single round (all others have four); years of the residence totals.
 SINGLE_ROUND_YEAR = 2021
 FOUR_ROUND_YEARS = (2022, 2023, 2024)
 
@@ -263,12 +263,14 @@ def renewal_summary(renewal_rows: DataFrame, dim: DataFrame) -> DataFrame:
     """
     kept = renewal_rows.where(F.col("residence").isNotNull() & (F.col("residence") != TOTAL_ROW)
                               & F.col("year").isNotNull())
-    typed = kept.withColumn("year", F.trim("year").try_cast("double").cast("int"))
-    with_sector = join_ns(typed, dim, ["residence"], how="left", null_safe=False)
-    counts = with_sector.groupBy("residence", "year", "sector").agg(
+    typed = kept.withColumn("year", F.trim("year").try_cast("double").try_cast("int"))
+    # counted before the sector is attached: a busy residence is a few rows by then
+    counts = typed.groupBy("residence", "year").agg(
         F.count(F.lit(1)).alias("renewal_requests"),
         F.count_if(F.col("status") == CONFIRMED).alias("renewals_confirmed"))
-    return counts.withColumn(
+    with_sector = join_ns(counts, dim, ["residence"], how="left", null_safe=False).select(
+        "residence", "year", "sector", "renewal_requests", "renewals_confirmed")
+    return with_sector.withColumn(
         "acceptance_pct",
         round_half_up(ratio("renewals_confirmed", "renewal_requests") * 100, 2))
 
@@ -302,21 +304,28 @@ def capacity_single_round(sheet_totals: DataFrame, year: int = SINGLE_ROUND_YEAR
                     F.col("tour_21_22").alias("places_total"))
 
 
-def _round_places(sheet_years: tuple[int, ...], sheet_totals: DataFrame,
-                  wishes: DataFrame) -> DataFrame:
-    """Per request row of a four-round year: places per round and complementary.
+def _request_keys(wishes: DataFrame) -> DataFrame:
+    """The values of a request row that its places depend on, each combination once.
+
+    Places are worked out on these few rows and joined to the requests once,
+    so a residence with very many requests does not weigh on the steps before.
+    """
+    return wishes.select("year", "residence", "round_label").distinct()
+
+
+def _round_places(sheet_totals: DataFrame, wishes: DataFrame) -> DataFrame:
+    """Per row of ``wishes`` (all of four-round years): places per round and complementary.
 
     A row labelled 'Tour k' takes reservations k of each matched sheet row
     when not null, else 0; other rounds are 0. The complementary places are
     the sheet's phase_c (null without a sheet row). Rows are duplicated when
     a residence matches two sheet rows.
     """
-    sheet = sheet_totals.where(F.col("sheet_year").isin(list(sheet_years))).select(
+    sheet = sheet_totals.select(
         "residence", F.col("sheet_year").alias("year"),
         *[F.col(f"reservations{k}").alias(f"__res{k}") for k in range(1, 5)],
         F.col("phase_c").alias("__phase_c"))
-    rows = join_ns(wishes.where(F.col("year").isin(list(sheet_years))), sheet,
-                   ["residence", "year"], how="left", null_safe=False)
+    rows = join_ns(wishes, sheet, ["residence", "year"], how="left", null_safe=False)
     cols = {}
     for k in range(1, 5):
         hit = (F.col("round_label") == f"Tour {k}") & F.col(f"__res{k}").isNotNull()
@@ -343,28 +352,25 @@ def _residence_totals(rows: DataFrame) -> DataFrame:
 def capacity_total_per_residence(wishes: DataFrame, sheet_totals: DataFrame,
                                  years: tuple[int, ...] = FOUR_ROUND_YEARS) -> DataFrame:
     """Total places per (year, residence) with request rows, for the four-round years."""
-    return _residence_totals(_round_places(years, sheet_totals, wishes))
+    keys = _request_keys(wishes.where(F.col("year").isin(list(years))))
+    return _residence_totals(_round_places(sheet_totals, keys))
 
 
-def attach_capacity(wishes: DataFrame, sheet_totals: DataFrame, sheet_years: DataFrame,
-                    single_year: int = SINGLE_ROUND_YEAR,
-                    four_round_years: tuple[int, ...] = FOUR_ROUND_YEARS) -> DataFrame:
-    """Attach per-round, total and complementary places to each recoded request row.
+def capacity_of_keys(keys: DataFrame, sheet_totals: DataFrame, sheet_years: DataFrame,
+                     single_year: int = SINGLE_ROUND_YEAR) -> DataFrame:
+    """Attach places per round, in total and complementary to rows of (year, residence, round_label).
 
     * single-round year: ``places_r1`` = the sheet's first-round places, 0
       without a match; ``places_compl`` = phase_c, 0 without a match; total = r1;
-    * four-round years: ``_round_places`` plus the residence-year total;
-    * any other year, a null year included: all places 0.
+    * every other year with a sheet: ``_round_places`` plus the residence-year total;
+    * years without a sheet, a null year included: all places 0.
 
-    ``sheet_years`` lists the years that have a capacity sheet; a year is
-    handled by its rule only when its sheet exists.
+    ``sheet_years`` lists the years that have a capacity sheet.
     """
-    base = wishes.drop(*[c for c in PLACE_COLUMNS if c in wishes.columns])
     has_sheet = (sheet_years.select(F.col("sheet_year").alias("year")).distinct()
                  .withColumn("__has_sheet", F.lit(True)))
-    tagged = join_small(base, has_sheet, ["year"])
-    handled = F.coalesce(F.col("__has_sheet"), F.lit(False)) & F.col("year").isin(
-        [single_year, *four_round_years])
+    tagged = join_small(keys, has_sheet, ["year"])
+    handled = F.col("__has_sheet").isNotNull()
     others = tagged.where(~handled).drop("__has_sheet").withColumns(
         {c: F.lit(0.0) for c in PLACE_COLUMNS})
 
@@ -378,14 +384,24 @@ def attach_capacity(wishes: DataFrame, sheet_totals: DataFrame, sheet_years: Dat
         "places_compl": F.coalesce("__pc", F.lit(0.0)),
     }).withColumn("places_total", F.col("places_r1")).drop("__r1", "__pc")
 
-    four = _round_places(four_round_years, sheet_totals,
-                         tagged.where(handled & F.col("year").isin(list(four_round_years)))
+    four = _round_places(sheet_totals, tagged.where(handled & (F.col("year") != single_year))
                          .drop("__has_sheet"))
     four = join_ns(four, _residence_totals(four), ["year", "residence"], how="left",
                    null_safe=False)
     return single.unionByName(four).unionByName(others)
 
 
+def attach_capacity(wishes: DataFrame, sheet_totals: DataFrame, sheet_years: DataFrame,
+                    single_year: int = SINGLE_ROUND_YEAR) -> DataFrame:
+    """Attach the places of ``capacity_of_keys`` to each recoded request row.
+
+    A request row is repeated when its residence matches several sheet rows.
+    """
+    base = wishes.drop(*[c for c in PLACE_COLUMNS if c in wishes.columns])
+    places = capacity_of_keys(_request_keys(base), sheet_totals, sheet_years, single_year)
+    return join_ns(base, places, ["year", "residence", "round_label"], how="left")
+
+
 def years_without_sheet(wishes: DataFrame, capacity_rows: DataFrame) -> DataFrame:
     """Request rows of years without a capacity sheet (null year kept), all places 0."""
     sheets = capacity_rows.select(F.col("sheet_year").alias("year")).distinct()
@@ -433,8 +449,8 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
 
     One row per repaired request row (more when a key matches several stock,
     renewal or sheet rows), plus one capacity-only row per stock
-    residence-year without requests. ``fact_id`` is a stable id: the request
-    ``row_no`` for request rows; capacity-only rows are numbered after them.
+    residence-year without requests. ``fact_id`` numbers the request rows from
+    1 in file order and the capacity-only rows from -1 downwards.
     """
     if recoded is None:
         # the repaired requests feed four branches (rows, dimension, renewals,
@@ -446,10 +462,12 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
     renewals = renewal_summary(t.renewal_rows, dim)
     sheets = capacity_sheet_totals(t.capacity_rows, t.site_aliases, t.site_closures, chunk_rows)
 
-    rows = geocode_sectors(recoded, t.sector_ref)
-    rows = attach_stock(rows, stock)
-    rows = attach_renewals(rows, renewals)
-    rows = attach_capacity(rows, sheets, t.capacity_rows)
+    # everything that depends on residence, year and round is attached to the
+    # distinct keys first, so the requests are joined once
+    values = capacity_of_keys(_request_keys(recoded), sheets, t.capacity_rows)
+    values = attach_renewals(attach_stock(values, stock), renewals)
+    rows = join_ns(geocode_sectors(recoded, t.sector_ref), values,
+                   ["year", "residence", "round_label"], how="left")
     # numbering reads the enriched rows twice (copy counts, then ids); staging
     # them keeps the enrichment joins from running once per read
     rows, _ = stage(rows, "enriched")

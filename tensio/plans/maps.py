@@ -25,16 +25,16 @@ TYPE_GROSS = "Brute"
 TYPE_ADJ = "Réajustée"
 
 
-def sector_pressure(facts: Source) -> DataFrame:
+def sector_pressure(facts: Source, skip_nulls: bool = False) -> DataFrame:
     """Both pressures per (year, sector) of the demand table, with centroid and share.
 
-    All six measures come from one checkpointed cube of the wish table.
+    ``skip_nulls`` leaves missing complementary places out of their sum. All six measures come from one checkpointed cube of the wish table.
     """
     facts = materialized(facts)
     d = M.demand_by_sector(facts)
     out = join_ns(d, M.places_offered_by_sector(facts), YS)
     out = join_ns(out, M.last_round_eligible_demand_by_sector(facts), YS)
-    out = join_ns(out, M.compl_places_by_sector_value(facts), YS)
+    out = join_ns(out, M.compl_places_by_sector_value(facts, skip_nulls), YS)
     out = join_ns(out, M.sector_centroids(facts), YS)
     conc = M.demand_concentration(facts).select(*YS, "concentration", "concentration_pct")
     out = join_ns(out, conc, YS)
@@ -77,15 +77,18 @@ def dual_metric_points(facts: Source) -> DataFrame:
 
     Sectors without a centroid or without both bands are left out.
     """
-    p = sector_pressure(facts)
-    banded = p.select(*YS, "lat", "lon", "tension_gross", "tension_adj",
+    banded = _banded(sector_pressure(facts))
+    return _points(banded.where(F.col("band_gross").isNotNull() & F.col("band_adj").isNotNull()))
+
+
+def _banded(pressure: DataFrame) -> DataFrame:
+    """Bands and sizes of both pressures, for sectors with a centroid."""
+    banded = pressure.select(*YS, "lat", "lon", "tension_gross", "tension_adj",
                       band_label("tension_gross").alias("band_gross"),
                       band_size("tension_gross").alias("size_gross"),
                       band_label("tension_adj").alias("band_adj"),
                       band_size("tension_adj").alias("size_adj"))
-    banded = banded.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                          & F.col("band_gross").isNotNull() & F.col("band_adj").isNotNull())
-    return _points(banded)
+    return banded.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
 def _for_year(df: DataFrame, year: int | None) -> DataFrame:
@@ -94,13 +97,15 @@ def _for_year(df: DataFrame, year: int | None) -> DataFrame:
 
 def basin_map_points(facts: Source, sector_ref: DataFrame, year: int | None = None
                      ) -> DataFrame:
-    """Map points of ``year`` (every year when None) for every basin.
+    """Map points of ``year`` (every dated year when None) for every basin.
 
-    Both metrics per sector, banded and offset. Shares and the concentration
+    Both metrics per sector, banded and offset; a sector whose adjusted
+    pressure is unknown keeps its gross point. Shares and the concentration
     mean are computed over all years before the year filter. A basin without
     any point has no rows.
     """
-    pts = _for_year(dual_metric_points(facts), year)
+    banded = _banded(_for_year(sector_pressure(facts, skip_nulls=True), year))
+    pts = _points(banded.where(F.col("year").isNotNull())).where(F.col("band").isNotNull())
     basins = sector_ref.select("sector", "basin")
     return join_small(pts, basins, ["sector"], how="inner").select(
         "basin", *pts.columns)
@@ -108,13 +113,13 @@ def basin_map_points(facts: Source, sector_ref: DataFrame, year: int | None = No
 
 def sector_map_points(facts: Source, year: int | None = None,
                       sectors: Iterable[str] | None = None, metric: str = "gross") -> DataFrame:
-    """One banded, sized point per sector of ``year`` (every year when None).
+    """One banded, sized point per sector of ``year`` (every dated year when None).
 
     ``metric`` is ``'gross'`` or ``'adjusted'``; the label carries the sector
     and the metric value.
     """
     col = {"gross": "tension_gross", "adjusted": "tension_adj"}[metric]
-    p = _for_year(sector_pressure(facts), year)
+    p = _for_year(sector_pressure(facts, skip_nulls=True), year).where(F.col("year").isNotNull())
     if sectors is not None:
         p = p.where(ci_in("sector", list(sectors)))
     else:
@@ -133,7 +138,7 @@ def basin_slugs(sector_ref: DataFrame) -> DataFrame:
 
 def export_basin_points(facts: Source, sector_ref: DataFrame, year: int | None, path: str,
                         mode: str = "overwrite") -> DataFrame:
-    """Write the basin points of ``year`` as one folder per basin slug.
+    """Write the basin points as one folder per basin slug, with one per year inside.
 
     Basins without points produce no folder (an empty result still writes
     the table's schema). Returns the points that were written.
@@ -141,5 +146,5 @@ def export_basin_points(facts: Source, sector_ref: DataFrame, year: int | None,
     pts = basin_map_points(facts, sector_ref, year)
     slugs = basin_slugs(sector_ref)
     out = join_small(pts, slugs, ["basin"]).withColumnRenamed("slug", "basin_slug")
-    out.write.mode(mode).partitionBy("basin_slug").parquet(path)
+    out.write.mode(mode).partitionBy("basin_slug", "year").parquet(path)
     return out

@@ -178,9 +178,15 @@ def _renewals(cap: DataFrame, keys: Sequence[str]) -> DataFrame:
     return d.groupBy(*keys).agg(sum0("renewals_confirmed").alias("renewals_confirmed"))
 
 
-def renewal_rate_by_sector(facts: Source) -> DataFrame:
-    """Confirmed renewals per (year, sector) and their percent of the housing stock."""
+def renewal_rate_by_sector(facts: Source, with_stock: bool = False) -> DataFrame:
+    """Confirmed renewals per (year, sector) and their percent of the housing stock.
+
+    ``with_stock`` leaves out rows without a stock value, so that a residence
+    that has rows with and without one counts its renewals once.
+    """
     cap = capacity_of(facts).where(F.col("sector").isNotNull())
+    if with_stock:
+        cap = cap.where(F.col("housing_units").isNotNull())
     ren = _renewals(cap, YS)
     stock = _distinct_sum(cap, YSR, "housing_units", "housing_total")
     out = join_ns(ren, stock, YS)
@@ -204,10 +210,15 @@ def housing_and_renewals_of(cap: DataFrame) -> DataFrame:
                           round_half_up(ratio("renewals_confirmed", "housing_total") * 100, 2))
 
 
-def places_offered_first_by_year(facts: Source, sectors: Iterable[str] | None = None
-                                 ) -> DataFrame:
-    """Places offered per year, one fact row (the smallest fact id) per residence and sector."""
+def places_offered_first_by_year(facts: Source, sectors: Iterable[str] | None = None,
+                                 skip_missing: bool = False) -> DataFrame:
+    """Places offered per year, one fact row (the smallest fact id) per residence and sector.
+
+    ``skip_missing`` takes the first row that has a places total.
+    """
     cap = capacity_of(facts).where(in_sectors(sectors))
+    if skip_missing:
+        cap = cap.where(F.col("places_total").isNotNull())
     first = cap.groupBy(*YSR).agg(F.min_by("places_total", "first_id").alias("places_total"))
     return first.groupBy("year").agg(sum0("places_total").alias("places_offered"))
 

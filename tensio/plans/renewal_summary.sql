@@ -38,7 +38,7 @@ rr AS (
     GROUP BY rr.residence, rr.year, dim.sector
 ), rs AS (
     SELECT *, round(CAST(renewals_confirmed::DOUBLE / NULLIF(renewal_requests, 0) * 100
-                         AS DECIMAL(38, 10)), 2)::DOUBLE AS acceptance_pct
+                         AS DECIMAL(38, 13)), 2)::DOUBLE AS acceptance_pct
     FROM ren
 )
 SELECT residence, year, sector, renewal_requests, renewals_confirmed, acceptance_pct FROM rs

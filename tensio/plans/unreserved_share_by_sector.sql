@@ -13,6 +13,6 @@ WITH p AS (
 )
 SELECT p.year, p.sector, c.places_compl::DOUBLE AS places_compl,
        p.places_offered::DOUBLE AS places_offered,
-       round(CAST(c.places_compl / NULLIF(p.places_offered, 0) * 100 AS DECIMAL(38, 10)), 2)::DOUBLE
+       round(CAST(c.places_compl / NULLIF(p.places_offered, 0) * 100 AS DECIMAL(38, 13)), 2)::DOUBLE
            AS pct_unreserved
 FROM p LEFT JOIN c ON p.year IS NOT DISTINCT FROM c.year AND p.sector = c.sector

@@ -37,10 +37,3 @@ def boundary_features(files: DataFrame, text_col: str = "geojson",
         F.get_json_object("f.geometry", "$.type").alias("geometry_type"),
         F.col("f.geometry").alias("geometry"),
     )
-
-
-def read_geojson_files(spark, paths: list[str]) -> DataFrame:
-    """Read GeoJSON files (one FeatureCollection each) into (file_name, geojson) rows."""
-    raw = spark.read.option("wholetext", True).text(paths)
-    return raw.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                      F.col("value").alias("geojson"))

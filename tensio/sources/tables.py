@@ -77,14 +77,16 @@ def typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread_scan: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared types.
 
-    A table of ``SPREAD_ON`` whose files give fewer scan tasks than cores is
-    spread over the cores first (``tensio.operators.partitioning.spread``).
+    With ``spread_scan`` a table of ``SPREAD_ON`` whose files give fewer scan
+    tasks than cores is shuffled over the cores first
+    (``tensio.operators.partitioning.spread``): worth it for a few unsplittable
+    files on one machine.
     """
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
-    if name in SPREAD_ON:
+    if spread_scan and name in SPREAD_ON:
         df = spread(df, SPREAD_ON[name])
     return typed(df, name)
 
