@@ -142,7 +142,7 @@ def near_counts(codes: DataFrame, queries: DataFrame, radius: int = RADIUS) -> D
                 step = max(1, (1 << 20) // len(asked))
                 for at in range(0, len(own), step):
                     apart = asked[:, None, :] ^ own[None, at:at + step, :]
-                    bits = np.bitwise_count(apart).sum(axis=2, dtype=np.int64)
+                    bits = np.bitwise_count(apart.view(np.uint64)).sum(axis=2, dtype=np.int64)
                     same = np.ascontiguousarray(apart).view(np.uint16).reshape(*bits.shape, BLOCKS) == 0
                     # count a pair only in the first table that brings it together
                     one, other = tables[front[0]]

@@ -78,8 +78,10 @@ def _battery(symbols: Column) -> Column:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    quarters = [F.size(F.filter(symbols, lambda s, q=q: (s >= q / 4) & (s < (q + 1) / 4))) for q in range(4)]
-    chi = sum((count - n / 4) * (count - n / 4) / (n / 4) for count in quarters)
+    def in_quarter(number: int) -> Column:
+        return F.size(F.filter(symbols, lambda s: F.floor(s * 4) == number))
+
+    chi = sum(F.pow(in_quarter(q) - n / 4, F.lit(2)) / (n / 4) for q in range(4))
     # Wilson and Hilferty: the cube root of chi-squared over its 3 degrees of freedom is nearly normal
     uniform = _tail((F.pow(chi / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / (2 / 27) ** 0.5)
     following = F.slice(symbols, F.lit(2), n - 1)
