@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from tensio.llm.batches import map_slices, slices, texts
 from tensio.operators.staging import stage
 
-HEAD = 50_000
+HEAD = 200_000
 LONGEST_PIECE = 10
-FLUSH = 200_000
+FLUSH = 400_000
 EM_PASSES = 2
 URN = 2000.0
 END = "\n"
