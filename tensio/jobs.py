@@ -464,4 +464,4 @@ def basin_export_partitioned(spark, root, out: str | None = None):
     t = _t(spark, root)
     path = out or os.path.join(checkpoint_dir(spark), f"basin-export-{uuid.uuid4().hex}")
     written = maps.export_basin_points(t.allocation_facts, t.sector_ref, None, path)
-    return spark.read.schema(written.schema).parquet(path)
+    return spark.read.schema(written.schema).parquet(path).select(*written.columns)
