@@ -12,9 +12,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tensio.operators.staging import stage
-from tensio.plans import etl, maps, measures, reports, tiers
+from tensio.plans import etl, maps, measures, name_search, reports, season, tiers
 from tensio.plans.rollups import FactCube
 from tensio.session import checkpoint_dir, configure
 from tensio.sources.geojson import boundary_features as _boundary_features
@@ -91,6 +92,19 @@ def residence_name_standardise(spark, root):
     return etl.residence_names(t.capacity_rows, t.stock_rows, t.site_aliases)
 
 
+def alias_suggestions(spark, root):
+    """The likely residence behind each sheet name that the name dictionary lacks."""
+    t = _t(spark, root)
+    return name_search.suggest(t.capacity_rows, t.stock_rows, t.site_aliases)
+
+
+def places_lost_by_year(spark, root):
+    """Places of each capacity sheet that reach the requests, and why the others do not."""
+    t = _t(spark, root)
+    return etl.places_lost_by_year(etl.sheet_sums(t.capacity_rows, t.site_aliases),
+                                   etl.recode_rounds(_wishes(t)), t.site_closures)
+
+
 def capacity_sheet_totals(spark, root):
     """Per sheet and raw residence name, the sums of the numeric columns."""
     t = _t(spark, root)
@@ -396,6 +410,18 @@ def tier_share(spark, root):
     return tiers.tier_share(facts, _year(facts))
 
 
+def shared_demand_by_sector_pair(spark, root):
+    """Students who request in two sectors in one year, per pair of sectors."""
+    return measures.shared_demand_by_sector_pair(_facts(spark, root))
+
+
+def demand_without_renewals(spark, root):
+    """Demand and pressure without the students who keep a room by a confirmed renewal."""
+    t = _t(spark, root)
+    return measures.demand_without_renewals(
+        t.allocation_facts, etl.typed_renewals(t.renewal_rows).where(F.col("status") == etl.CONFIRMED))
+
+
 def tier_table(spark, root):
     """Wide tier matrix for the default year."""
     facts = _facts(spark, root)
@@ -465,3 +491,13 @@ def basin_export_partitioned(spark, root, out: str | None = None):
     path = out or os.path.join(checkpoint_dir(spark), f"basin-export-{uuid.uuid4().hex}")
     written = maps.export_basin_points(t.allocation_facts, t.sector_ref, None, path)
     return spark.read.schema(written.schema).parquet(path).select(*written.columns)
+
+
+def publish_tables_from_exports(spark, root, out: str | None = None):
+    """Write the enriched tables and the three report tables from the raw exports; return the sector table.
+
+    Without ``out`` they go to a new folder under the session's checkpoint
+    directory.
+    """
+    t = _t(spark, root)
+    return season.publish(t, out or os.path.join(checkpoint_dir(spark), f"season-{uuid.uuid4().hex}"))

@@ -179,6 +179,19 @@ def residence_names(capacity_rows: DataFrame, stock_rows: DataFrame,
 
 # --------------------------------------------------------------------------- sheets
 
+def sheet_sums(capacity_rows: DataFrame, aliases: DataFrame,
+               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``capacity_sheet_totals`` with the closed residence-years still in it."""
+    filled = fill_down(capacity_rows, "residence", "row_no", within=["sheet_year"],
+                       chunk_rows=chunk_rows)
+    kept = filled.where(F.col("residence").isNotNull() & (F.col("residence") != TOTAL_ROW))
+    numerics = numeric_columns(capacity_rows, SHEET_KEYS)
+    summed = kept.groupBy("sheet_year", F.col("residence").alias("raw_name")).agg(
+        *[sum0(c).alias(c) for c in numerics])
+    named = standardise_names(summed, aliases, "raw_name", "residence")
+    return named.select("sheet_year", "raw_name", "residence", *numerics)
+
+
 def capacity_sheet_totals(capacity_rows: DataFrame, aliases: DataFrame, closures: DataFrame,
                           chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per sheet and raw residence name, the sum of every numeric column.
@@ -187,16 +200,9 @@ def capacity_sheet_totals(capacity_rows: DataFrame, aliases: DataFrame, closures
     rows dropped, numbers summed (0 when all null), the name standardised and
     closed residence-years removed. Two aliases of one residence stay two rows.
     """
-    filled = fill_down(capacity_rows, "residence", "row_no", within=["sheet_year"],
-                       chunk_rows=chunk_rows)
-    kept = filled.where(F.col("residence").isNotNull() & (F.col("residence") != TOTAL_ROW))
-    numerics = numeric_columns(capacity_rows, SHEET_KEYS)
-    summed = kept.groupBy("sheet_year", F.col("residence").alias("raw_name")).agg(
-        *[sum0(c).alias(c) for c in numerics])
-    named = standardise_names(summed, aliases, "raw_name", "residence")
+    sums = sheet_sums(capacity_rows, aliases, chunk_rows)
     closed = closures.select("residence", F.col("year").alias("sheet_year"))
-    named = join_small(named, closed, ["residence", "sheet_year"], how="left_anti")
-    return named.select("sheet_year", "raw_name", "residence", *numerics)
+    return join_small(sums, closed, ["residence", "sheet_year"], how="left_anti").select(*sums.columns)
 
 
 def name_reconciliation(sheet_totals: DataFrame, wishes: DataFrame,
@@ -254,6 +260,13 @@ def stock_with_sector(stock: DataFrame, dim: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- renewals
 
+def typed_renewals(renewal_rows: DataFrame) -> DataFrame:
+    """Renewal rows of named residences, with the year text read as a number (null if unreadable)."""
+    kept = renewal_rows.where(F.col("residence").isNotNull() & (F.col("residence") != TOTAL_ROW)
+                              & F.col("year").isNotNull())
+    return kept.withColumn("year", F.trim("year").try_cast("double").try_cast("int"))
+
+
 def renewal_summary(renewal_rows: DataFrame, dim: DataFrame) -> DataFrame:
     """Renewal requests, confirmed renewals and acceptance percent per residence, year, sector.
 
@@ -261,11 +274,8 @@ def renewal_summary(renewal_rows: DataFrame, dim: DataFrame) -> DataFrame:
     unreadable year becomes a null-year group). The sector comes from the
     residence-sector dimension (several sectors duplicate the counts).
     """
-    kept = renewal_rows.where(F.col("residence").isNotNull() & (F.col("residence") != TOTAL_ROW)
-                              & F.col("year").isNotNull())
-    typed = kept.withColumn("year", F.trim("year").try_cast("double").try_cast("int"))
     # counted before the sector is attached: a busy residence is a few rows by then
-    counts = typed.groupBy("residence", "year").agg(
+    counts = typed_renewals(renewal_rows).groupBy("residence", "year").agg(
         F.count(F.lit(1)).alias("renewal_requests"),
         F.count_if(F.col("status") == CONFIRMED).alias("renewals_confirmed"))
     with_sector = join_ns(counts, dim, ["residence"], how="left", null_safe=False).select(
@@ -402,6 +412,40 @@ def attach_capacity(wishes: DataFrame, sheet_totals: DataFrame, sheet_years: Dat
     return join_ns(base, places, ["year", "residence", "round_label"], how="left")
 
 
+LOSS_OUTCOMES = ["closed", "no_request", "no_round", "attached"]
+
+
+def places_lost_by_year(sums: DataFrame, wishes: DataFrame, closures: DataFrame,
+                        single_year: int = SINGLE_ROUND_YEAR) -> DataFrame:
+    """Places of each capacity sheet by what becomes of them, four rows per sheet year.
+
+    ``sums`` are the ``sheet_sums``, ``wishes`` the repaired requests with
+    normalised round labels. Places are lost when the residence is ``closed``
+    that year, has ``no_request``, or (places of round k) has ``no_round``
+    labelled 'Tour k'; all others are ``attached`` to requests.
+    """
+    rounds = range(1, 5)
+    requested = wishes.groupBy("residence", F.col("year").alias("sheet_year")).agg(
+        *[F.coalesce(F.bool_or(F.col("round_label") == f"Tour {k}"), F.lit(False)).alias(f"__held{k}") for k in rounds])
+    closed = closures.select("residence", F.col("year").alias("sheet_year")).distinct().withColumn("__closed", F.lit(True))
+    rows = join_small(join_ns(sums, requested, ["residence", "sheet_year"], null_safe=False),
+                      closed, ["residence", "sheet_year"])
+
+    def value(column: str, held) -> F.Column:
+        outcome = F.when(F.col("__closed"), "closed").when(F.col("__held1").isNull(), "no_request").when(
+            ~held, "no_round").otherwise("attached")
+        return F.struct(outcome.alias("outcome"), F.col(column).alias("places"))
+
+    single = F.array(value("tour_21_22", F.lit(True)))
+    several = F.array(*[value(f"reservations{k}", F.col(f"__held{k}")) for k in rounds],
+                      value("phase_c", F.lit(True)))
+    values = rows.select("sheet_year", F.explode(
+        F.when(F.col("sheet_year") == single_year, single).otherwise(several)).alias("v"))
+    sums_by_outcome = values.groupBy("sheet_year").agg(
+        *[sum0(F.when(F.col("v.outcome") == o, F.col("v.places"))).alias(o) for o in LOSS_OUTCOMES])
+    return sums_by_outcome.unpivot(["sheet_year"], LOSS_OUTCOMES, "outcome", "places")
+
+
 def years_without_sheet(wishes: DataFrame, capacity_rows: DataFrame) -> DataFrame:
     """Request rows of years without a capacity sheet (null year kept), all places 0."""
     sheets = capacity_rows.select(F.col("sheet_year").alias("year")).distinct()

@@ -100,6 +100,37 @@ def last_round_eligible_demand_by_year(facts: Source) -> DataFrame:
                                            .alias("demand_last_elig"))
 
 
+def shared_demand_by_sector_pair(facts: Source) -> DataFrame:
+    """Students who request in both of two sectors in one year, per pair of sectors.
+
+    A student's sectors form a short list (there are few sectors), and its
+    pairs are counted; no two students meet.
+    """
+    sectors = (students_of(facts).where(F.col("sector").isNotNull()).groupBy("year", "student")
+               .agg(F.array_sort(F.collect_set("sector")).alias("all")).where(F.size("all") > 1))
+    first = sectors.select("year", "all", F.posexplode("all").alias("at", "sector_a"))
+    pairs = first.select("year", "sector_a", F.explode(
+        F.slice("all", F.col("at") + 2, F.size("all"))).alias("sector_b"))
+    return pairs.groupBy("year", "sector_a", "sector_b").agg(F.count(F.lit(1)).alias("students"))
+
+
+def demand_without_renewals(facts: Source, confirmed: DataFrame) -> DataFrame:
+    """Demand and pressure per (year, sector) without students who keep a room.
+
+    ``confirmed`` has a row (``year``, ``student``) for each confirmed renewal,
+    in any residence; repeats count once and a null year matches nothing.
+    """
+    kept = (confirmed.where(F.col("year").isNotNull() & F.col("student").isNotNull())
+            .select("year", "student").distinct().withColumn("__kept", F.lit(1)))
+    students = students_of(facts).where(F.col("sector").isNotNull()).select(*YS, "student")
+    demand = students.join(kept, ["year", "student"], "left").groupBy(*YS).agg(
+        F.count(F.lit(1)).alias("demand"), F.count("__kept").alias("demand_renewed"))
+    out = join_ns(demand.withColumn("demand_open", F.col("demand") - F.col("demand_renewed")),
+                  places_offered_by_sector(facts), YS)
+    return out.select(*YS, "demand", "demand_renewed", "demand_open", "places_offered",
+                      round_half_up(ratio("demand_open", "places_offered"), 2).alias("tension_open"))
+
+
 def approx_demand_by_sector(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the distinct students per (year, sector).
 
