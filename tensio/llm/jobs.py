@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from tensio.llm import (decontamination, fingerprint_trees, piece_encoding, quality, secret_scan, sharding,
                         toxicity, word_lattice)
+from tensio.operators.staging import stage
+
+# labelled documents that a classifier is fitted on at most
+LABELLED_ROWS = 30_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,10 +57,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprint_trees.near_groups(table(spark, folder, "documents"))
 
 
-def labelled(spark: SparkSession, folder: str, docs: DataFrame, label: str) -> DataFrame:
-    """Training rows: labelled documents outside the held-out fold."""
-    labels = table(spark, folder, "labels").select("doc_id", label).filter(fold(3) != 1).dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").filter(fold(3) != 1).join(labels, "doc_id")
+def labelled(spark: SparkSession, folder: str, docs: DataFrame, label: str, rows: int = LABELLED_ROWS) -> DataFrame:
+    """Training rows: at most ``rows`` labelled ids outside the held-out fold, with their documents' texts.
+
+    The ids with the lowest hashes are chosen before any text is read, so they
+    can be sent to every task and texts are not shuffled.
+    """
+    labels = table(spark, folder, "labels").filter(fold(3) != 1).groupBy("doc_id").agg(F.min(label).alias(label))
+    chosen, _ = stage(labels.filter(F.col(label).isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows),
+                      "labelled-ids")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def _judged(scored: DataFrame, threshold: float) -> DataFrame:
