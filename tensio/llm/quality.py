@@ -18,17 +18,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensio.llm.batches import map_slices, texts
+from tensio.operators.staging import stage
 
 BLOCK = 1024
 # bytes of a compressed block that do not depend on its content
 OVERHEAD = 9
 SAMPLE_ROWS = 3000
-DICTIONARY_BYTES = 96 << 10
+DICTIONARY_BYTES = 384 << 10
 
 
 @dataclass(frozen=True)
@@ -72,38 +74,72 @@ def logistic(rows: np.ndarray, wanted: np.ndarray, ridge: float = 1.0) -> np.nda
     return weights
 
 
+def passage(text: bytes, size: int) -> bytes:
+    """``size`` bytes of ``text``, from a place that its hash picks; a shorter text is taken whole."""
+    start = xxhash.xxh3_64_intdigest(text) % max(1, len(text) - size + 1)
+    return text[start:start + size]
+
+
+def _share(samples: int, size: int) -> int:
+    return max(1, size // max(1, samples) - 1)
+
+
 def dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """An equal share of every sample, up to ``size`` bytes in all."""
-    share = max(64, size // max(1, len(samples)))
-    return b"\n".join(text[:share] for text in samples)[:size] or b"\n" * 8
+    """A passage of every sample, all of one length, that fill ``size`` bytes together."""
+    share = _share(len(samples), size)
+    return b"\n".join(passage(text, share) for text in samples) or b"\n" * 8
 
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit on columns ``doc_id``, ``text`` and ``quality`` (0 or 1; other values and null texts are skipped).
 
-    Learns from at most ``sample_rows`` texts of each label, those whose id
-    hashes lowest, and from at most 64 KB of each. To fit the curve, each half
-    of them is measured with dictionaries made of the other half; its offset
-    then follows the share of good texts among all labelled ones. Without two
-    rows of each label every text scores 0.5.
+    Learns from at most ``sample_rows`` different rows of each label, those
+    that hash lowest. To fit the curve, each half of them is measured whole
+    with dictionaries made of the other half; its offset then follows the share
+    of good texts among all labelled ones. Texts are measured in tasks, and
+    only their passages for the dictionaries are collected. Without two rows of
+    each label every text scores 0.5.
     """
-    usable = labelled.filter(F.col("quality").isin(0, 1) & (F.length("text") > 0))
-    counts = dict(usable.groupBy("quality").count().collect())
-    groups = []
-    for label in (0, 1):
-        rows = usable.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "text").select(
-            F.substring("text", 1, 1 << 16).alias("text")).limit(sample_rows)
-        groups.append([row.text.encode() for row in rows.toLocalIterator()])
-    bad, good = groups
-    if len(bad) < 2 or len(good) < 2:
+    usable = labelled.filter(F.col("quality").isin(0, 1) & (F.length("text") > 0)).select(
+        "text", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id", "text").alias("draw"))
+    draws, _ = stage(usable.select("quality", "draw"), "quality-draws")
+    counts = dict(draws.groupBy("quality").count().collect())
+    chosen = [[row.draw for row in draws.filter(F.col("quality") == label).select("draw").distinct().orderBy(
+        "draw").limit(sample_rows).collect()] for label in (0, 1)]
+    if min(map(len, chosen)) < 2:
         return Model(b"\n" * 8, b"\n" * 8, (0.0, 0.0, 0.0))
-    rows, wanted = [], []
-    for half in (0, 1):
-        pair = compressors(dictionary(good[half::2]), dictionary(bad[half::2]))
-        for label, group in ((1.0, good), (0.0, bad)):
-            rows += [features(text, pair) for text in group[1 - half::2]]
-            wanted += [label] * len(group[1 - half::2])
-    weights = logistic(np.array(rows), np.array(wanted), ridge=0.1)
+    sample, _ = stage(usable.filter(F.col("draw") <= F.when(F.col("quality") == 0, chosen[0][-1]).otherwise(
+        chosen[1][-1])), "quality-sample")
+    # a dictionary of half the sample takes the longest passages
+    room = [_share(len(draws) // 2, DICTIONARY_BYTES) for draws in chosen]
+
+    def cut():
+        return lambda batch: pa.RecordBatch.from_arrays(
+            [batch["quality"], batch["draw"], pa.array([passage(text, room[label]) for text, label in zip(
+                texts(batch["text"]), batch["quality"].to_pylist())], pa.binary())], names=["quality", "draw", "passage"])
+
+    found = {(row.quality, row.draw): bytes(row.passage) for row in map_slices(
+        sample, cut, "quality int, draw long, passage binary").dropDuplicates(["quality", "draw"]).collect()}
+    bad, good = ([found[label, draw] for draw in draws] for label, draws in enumerate(chosen))
+    halves = [(dictionary(good[half::2]), dictionary(bad[half::2])) for half in (0, 1)]
+    other_half = {(label, draw): 1 - at % 2 for label, draws in enumerate(chosen) for at, draw in enumerate(draws)}
+    shared = labelled.sparkSession.sparkContext.broadcast((halves, other_half))
+
+    def measure():
+        halves, other_half = shared.value
+        pairs = [compressors(*half) for half in halves]
+
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            keys = zip(batch["quality"].to_pylist(), batch["draw"].to_pylist())
+            rows = [features(text, pairs[other_half[key]]) for text, key in zip(texts(batch["text"]), keys)]
+            return pa.RecordBatch.from_arrays([batch["quality"], batch["draw"], pa.array(rows, pa.list_(pa.float64()))],
+                                              names=["quality", "draw", "features"])
+        return work
+
+    measured = sorted(map_slices(sample, measure, "quality int, draw long, features array<double>").dropDuplicates(
+        ["quality", "draw"]).collect())
+    weights = logistic(np.array([row.features for row in measured]),
+                       np.array([float(row.quality) for row in measured]), ridge=0.1)
     weights[0] += math.log(counts[1] / counts[0]) - math.log(len(good) / len(bad))
     return Model(dictionary(good), dictionary(bad), tuple(weights.tolist()))
 
