@@ -1,15 +1,14 @@
 """Encode texts with an existing SentencePiece BPE vocabulary, with seeded merge-dropout, and decode them.
 
 Merges are taken from an agenda, best score first and leftmost among equals.
-With dropout, a keyed hash decides for each candidate merge whether it is
-skipped, so one text gets varied segmentations for training while the same key
-always gives the same one. Pieces that the vocabulary lacks become byte
+With dropout, each candidate merge is skipped by a draw of its own, which
+depends on the seed, the document and the word's place in it. So every use of a
+word is cut anew, while the same seed always gives the same pieces. Pieces that the vocabulary lacks become byte
 pieces, so any text decodes to itself.
 
-Pieces never reach over the start of a word, so a text is encoded word by word
-and common words are remembered. ``variants`` bounds how many segmentations a
-word can have over the corpus; which one a document gets depends on the key,
-the document and the word.
+Pieces never reach over the start of a word, so a text is encoded word by word.
+For common words the outcomes met so far are remembered as a tree: its root is
+the word without skipped merges, and each branch skips one more.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensio.llm.batches import map_slices
+from tensio.llm.words import mix
 
 MARK = "▁"
-# words remembered per task process
+# outcomes remembered per task process
 CACHE = 600_000
+# characters of a word for which 64 draws are enough
+SHORT = 21
 
 
 class Vocabulary:
@@ -55,37 +58,41 @@ class Vocabulary:
             raise ValueError("the vocabulary has pieces that reach over the start of a word")
 
 
-def _skips(draws: int, start: int, size: int, limit: int) -> bool:
-    """Whether the candidate merge that gives ``size`` characters at ``start`` is skipped."""
-    return (draws * (start << 20 | size << 1 | 1) >> 32) & 65535 < limit
+def merge_short(word: str, ranks: dict[str, float], limit: int = 0, draws: int = 0) -> tuple[list[str], int]:
+    """Pieces of a short word and how many merges were considered; the agenda is a plain list with a rank for each pair.
 
-
-def merge_short(word: str, ranks: dict[str, float], limit: int, draws: int) -> list[str]:
-    """Pieces of a short word; the agenda is a plain list with a rank for each pair."""
+    The merge considered as number ``n`` (from 0) is skipped if ``n < limit``
+    and bit ``n`` of ``draws`` is set.
+    """
     none = float("inf")
+    draws &= (1 << limit) - 1
+    number = 0
     parts = list(word)
-    starts = list(range(len(parts)))
     agenda = [ranks.get(pair, none) for pair in map(str.__add__, parts, parts[1:])]
     while agenda:
         best = min(agenda)
         if best == none:
             break
         i = agenda.index(best)
-        merged = parts[i] + parts[i + 1]
-        if limit and _skips(draws, starts[i], len(merged), limit):
+        number += 1
+        if draws >> number - 1 & 1:
             agenda[i] = none
             continue
+        merged = parts[i] + parts[i + 1]
         parts[i:i + 2] = (merged,)
-        del starts[i + 1], agenda[i]
+        del agenda[i]
         if i < len(agenda):
             agenda[i] = ranks.get(merged + parts[i + 1], none)
         if i:
             agenda[i - 1] = ranks.get(parts[i - 1] + merged, none)
-    return parts
+    return parts, number
 
 
-def merge_long(word: str, ranks: dict[str, float], limit: int, draws: int) -> list[str]:
-    """The same pieces for a word of any length; the agenda is a heap."""
+def merge_long(word: str, ranks: dict[str, float], limit: int = 0, draws: int = 0) -> tuple[list[str], int]:
+    """The same for a word of any length; the agenda is a heap."""
+    draws &= (1 << limit) - 1
+    skips = draws.to_bytes(draws.bit_length() // 8 + 1, "little")
+    number, last = 0, 8 * len(skips)
     parts = list(word)
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     agenda = [(ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in ranks]
@@ -95,7 +102,8 @@ def merge_long(word: str, ranks: dict[str, float], limit: int, draws: int) -> li
         j = after[i]
         if not parts[i] or j >= len(parts) or parts[i] + parts[j] != merged:
             continue  # one of the two has been merged meanwhile
-        if limit and _skips(draws, i, len(merged), limit):
+        number += 1
+        if number <= last and skips[number - 1 >> 3] >> (number - 1 & 7) & 1:
             continue
         parts[i], parts[j] = merged, ""
         after[i] = k = after[j]
@@ -105,21 +113,33 @@ def merge_long(word: str, ranks: dict[str, float], limit: int, draws: int) -> li
                 heappush(agenda, (ranks[pair], i, pair))
         if before[i] >= 0 and (pair := parts[before[i]] + merged) in ranks:
             heappush(agenda, (ranks[pair], before[i], pair))
-    return [part for part in parts if part]
+    return [part for part in parts if part], number
 
 
-def encode_word(word: str, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> list[int]:
-    """Ids of one word (spaces written as ``MARK``)."""
-    limit = int(dropout * 65536)
-    draws = xxhash.xxh3_64_intdigest(word.encode(), key) if limit else 0
-    merge = merge_short if len(word) <= 32 else merge_long
-    out = []
-    for part in merge(word, vocabulary.ranks, limit, draws):
+def encode_word(word: str, vocabulary: Vocabulary, limit: int = 0, draws: int = 0) -> tuple[array, int]:
+    """Ids of one word (spaces written as ``MARK``) and how many merges were considered."""
+    parts, number = (merge_short if len(word) <= 32 else merge_long)(word, vocabulary.ranks, limit, draws)
+    out = array("i")
+    for part in parts:
         piece = vocabulary.ids.get(part)
         if piece is None:
-            out += [vocabulary.bytes[b] for b in part.encode()]
+            out.extend(vocabulary.bytes[b] for b in part.encode())
         else:
             out.append(piece)
+    return out, number
+
+
+def skip_draws(chance: float, key: int, first: int, size: int) -> np.ndarray:
+    """64 bits for each of the places ``first`` and following, every bit set with ``chance`` (in steps of 1/65536)."""
+    at = np.arange(first, first + size, dtype=np.uint64) * np.uint64(16) + np.uint64(key)
+    out = np.zeros(size, np.uint64)
+    steps = int(chance * 65536)
+    for digit in range(16):
+        # halves the chance so far, and adds a half where the binary digit is 1
+        if steps >> digit & 1:
+            out |= mix((at + np.uint64(digit)) * np.uint64(0x9E3779B97F4A7C15))
+        elif steps & (1 << digit) - 1:
+            out &= mix((at + np.uint64(digit)) * np.uint64(0x9E3779B97F4A7C15))
     return out
 
 
@@ -129,38 +149,65 @@ class Encoder:
     words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
     raw = re.compile("[\udc80-\udcff]")
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int, variants: int):
-        self.vocabulary, self.dropout = vocabulary, dropout
-        self.variants = variants if dropout else 1
-        self.keys = [xxhash.xxh3_64_intdigest(f"{seed}:{v}") for v in range(self.variants)]
-        self.known: list[dict[str, bytes]] = [{} for _ in self.keys]
+    def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int, remembered: int = CACHE):
+        self.vocabulary, self.dropout, self.seed, self.remembered = vocabulary, dropout, seed, remembered
+        # for each word: bits of the merges that a draw may still skip, ids, and the branches by the bit skipped next
+        self.known: dict[str, list] = {}
+        self.size = 0
+
+    def _node(self, word: str, limit: int, draws: int) -> list:
+        """The outcome if only the first ``limit`` draws apply."""
+        ids, number = encode_word(word, self.vocabulary, limit, draws)
+        self.size += 1
+        return [(1 << number) - (1 << limit) if self.dropout and number > limit else 0, ids.tobytes(), None]
+
+    def _long(self, word: str, key: int, place: int) -> array:
+        """Ids of a word whose merges may need more draws than 64: each character adds three at most."""
+        if not self.dropout:
+            return encode_word(word, self.vocabulary)[0]
+        own = xxhash.xxh3_64_intdigest(place.to_bytes(8, "little"), key)
+        draws = skip_draws(self.dropout, own, 0, 3 * len(word) // 64 + 1)
+        return encode_word(word, self.vocabulary, 64 * len(draws), int.from_bytes(draws.astype("<u8").tobytes(), "little"))[0]
 
     def encode(self, text: str, salt: int = 0) -> array:
-        """Ids of ``text``; ``salt`` (a document's id, say) picks among the segmentations.
+        """Ids of ``text``; ``salt`` (a document's id, say) varies the segmentations.
 
         A space is set before the text, so that its first word gets the pieces
         that it has elsewhere. A space mark in the text itself is written as
         bytes, so that it does not decode to a space.
         """
-        if not text:
-            return array("i")
         ids = array("i")
-        which = xxhash.xxh32_intdigest(str(salt), 0) % self.variants
-        known, key = self.known[which], self.keys[which]
+        if not text:
+            return ids
+        key = xxhash.xxh3_64_intdigest(f"{self.seed}:{salt}")
+        place = 0
         for number, stretch in enumerate(text.split(MARK)):
             if number:
                 ids.extend(self.vocabulary.bytes[b] for b in MARK.encode())
             else:
                 stretch = " " + stretch
-            for word in self.words.findall(stretch.replace(" ", MARK)):
-                found = known.get(word)
-                if found is None:
-                    found = array("i", encode_word(word, self.vocabulary, self.dropout, key)).tobytes()
-                    if len(word) <= 40:
-                        if len(known) * self.variants >= CACHE:
-                            known.clear()
-                        known[word] = found
-                ids.frombytes(found)
+            words = self.words.findall(stretch.replace(" ", MARK))
+            draws = skip_draws(self.dropout, key, place, len(words)).tolist() if self.dropout else repeat(0)
+            for at, (word, draw) in enumerate(zip(words, draws), place):
+                node = self.known.get(word)
+                if node is None:
+                    if len(word) > SHORT:
+                        ids.extend(self._long(word, key, at))
+                        continue
+                    if self.size >= self.remembered:
+                        self.known.clear()
+                        self.size = 0
+                    node = self.known[word] = self._node(word, 0, 0)
+                while skip := draw & node[0]:
+                    skip &= -skip
+                    if node[2] is None:
+                        node[2] = {}
+                    branch = node[2].get(skip)
+                    if branch is None:
+                        branch = node[2][skip] = self._node(word, skip.bit_length(), draw)
+                    node = branch
+                ids.frombytes(node[1])
+            place += len(words)
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -171,13 +218,12 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: bytes, dropout: float, seed: int, variants: int) -> Encoder:
+def _encoder(model: bytes, dropout: float, seed: int) -> Encoder:
     """The encoder of this Python process: later tasks find the words of earlier ones."""
-    return Encoder(Vocabulary(model), dropout, seed, variants)
+    return Encoder(Vocabulary(model), dropout, seed)
 
 
-def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1,
-           variants: int = 2) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """``doc_id``, ``ids`` (array of piece ids), ``n_pieces`` and ``lossless`` of every row.
 
     ``model_path`` is a SentencePiece BPE model that the driver can read.
@@ -189,7 +235,7 @@ def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder = _encoder(shared.value, dropout, seed, variants)
+        encoder = _encoder(shared.value, dropout, seed)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             values, ends, same = array("i"), [0], []
@@ -215,7 +261,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder = _encoder(shared.value, 0.0, 0, 1)
+        encoder = _encoder(shared.value, 0.0, 0)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [encoder.decode(ids or ()) for ids in batch["ids"].to_pylist()]

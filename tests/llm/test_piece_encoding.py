@@ -2,10 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
-from tensio.llm.piece_encoding import Encoder, Vocabulary, decode, encode, merge_long, merge_short
+from tensio.llm.piece_encoding import Encoder, Vocabulary, decode, encode, merge_long, merge_short, skip_draws
 
 TEXTS = ["", " ", "  two  spaces ", "tab\tline\n", "日本語 😀", "▁mark▁ ", "a" * 3000, "word " * 4000, None, "Plain text here."]
 
@@ -37,3 +38,23 @@ def test_pieces(path):
     for word in text.split():
         for limit in (0, 20000):
             assert merge_short(word, vocabulary.ranks, limit, 12345) == merge_long(word, vocabulary.ranks, limit, 12345)
+
+
+def test_every_use_of_a_word_is_cut_anew(path):
+    with open(path, "rb") as file:
+        encoder = Encoder(Vocabulary(file.read()), 0.1, 1)
+    for word in ("international", "internationalisation", "internationalisation" * 5):
+        ids = [encoder.encode(word, salt).tolist() for salt in range(300)]
+        assert len(set(map(tuple, ids))) > 10
+        # what is remembered does not change the result
+        forgetful = Encoder(encoder.vocabulary, 0.1, 1, 1)
+        assert ids == [forgetful.encode(word, salt).tolist() for salt in range(300)]
+    whole = encoder.vocabulary.ids["▁international"]
+    repeated = encoder.encode("international " * 300).tolist()
+    assert 100 < repeated.count(whole) < 300 and len(set(repeated)) > 10
+
+
+def test_draws_have_the_chance_asked_for():
+    for chance in (0.1, 0.5, 0.75):
+        bits = np.unpackbits(skip_draws(chance, 7, 0, 20000).view(np.uint8))
+        assert abs(bits.mean() - chance) < 0.003
