@@ -21,8 +21,11 @@ from tensio.llm.batches import slices
 from tensio.llm.words import mix, word_hashes
 from tensio.operators.staging import stage
 
-# 1: the word counts, 0: any word fits
-MASKS = ("11101101011", "1101010110111", "110110011101", "11111111")
+# 1: the word counts, 0: any word fits. However the replaced words lie that ``AGREE``
+# allows in ``STRETCH`` words, or in a shorter passage from 7 words up, some mask misses them all.
+MASKS = ("111111", "1011111", "1101111", "1110111", "1111011", "1111101", "10011111", "10101111", "10110111",
+         "10111011", "10111101", "11001111", "11010111", "11011011", "11011101", "11100111", "11101011", "11101101",
+         "11110011", "11110101", "11111001", "111100011", "111100101", "111101001")
 SPAN = max(map(len, MASKS))
 STRETCH = 16
 AGREE = 0.75
@@ -150,7 +153,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, agree: float = AGREE) -> Dat
 
     A document holds a passage if some ``STRETCH`` words in a row (or the whole
     passage, if shorter) agree in at least the share ``agree`` of places;
-    A-Z count as a-z. Passages too short for every mask are not searched. Null
+    A-Z count as a-z. Any such stretch is found if ``agree`` is ``AGREE`` or more,
+    except that passages of 6 words are found only whole and shorter ones are not
+    searched. Null
     and empty texts hold nothing. Rows with a null id are reported under null;
     repeated rows count once. Other columns are not read.
     """

@@ -1,8 +1,10 @@
 """Planted passages are found, also with replaced words; other texts are left alone."""
 
+import math
 import random
+from itertools import combinations
 
-from tensio.llm.decontamination import overlaps, remove_overlapping
+from tensio.llm.decontamination import AGREE, MASKS, STRETCH, overlaps, remove_overlapping
 
 
 def test_planted_passages(spark):
@@ -27,3 +29,26 @@ def test_planted_passages(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "6", "7"]
     assert kept.columns == docs.columns
     assert overlaps(docs.limit(0), bench).count() == overlaps(docs, bench.limit(0)).count() == 0
+
+
+def test_masks_cover_every_accepted_replacement():
+    masks = [(len(mask), int(mask[::-1], 2)) for mask in MASKS]
+    for size in range(7, STRETCH + 1):
+        laid = [mask << at for length, mask in masks for at in range(size - length + 1)]
+        for places in combinations(range(size), size - math.ceil(AGREE * size)):
+            replaced = sum(1 << place for place in places)
+            assert any(not mask & replaced for mask in laid), (size, places)
+
+
+def test_periodic_and_random_replacements(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    passages = [rng.choices(words, k=rng.choice([15, 16, 20, 40])) for _ in range(40)]
+    rows = []
+    for i, passage in enumerate(passages):
+        out = set(range(i % 6, len(passage), 6)) if len(passage) == 40 else rng.sample(range(len(passage)), 3)
+        text = ["other" if at in out else word for at, word in enumerate(passage)]
+        rows.append((i, " ".join(rng.choices(words, k=50) + text + rng.choices(words, k=50))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in overlaps(docs, bench).collect()} == {(i, i) for i in range(40)}
