@@ -10,7 +10,9 @@ of neighbours. A random token passes them all.
 So may some words, the short ones above all. Tokens made of letters of one case
 are taken as words that show how often that happens: for each length, the bar
 is set where words that clear it would be at most the share ``FALSE_SHARE`` of
-all tokens that do.
+all tokens that do. So are paths, file names and identifiers, whose parts
+between separators and case changes read as words or numbers; these are never
+reported.
 
 Everything is built from SQL expressions. Positions count characters from 0.
 """
@@ -24,6 +26,10 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 # kind, pattern, group whose length counts, least length
 FORMS = (("assign", ASSIGN, 2, 12), ("access", r"AKIA[A-Z0-9]+", 0, 18), ("hex", r"[0-9a-f]{16,}", 0, 16))
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# a word, a short word by itself, capitals, or a number; separators
+PART = (r"(?=[A-Z]?[a-z]*[aeiouy]|[AEIOUY])[A-Z]?[a-z]{2,}|(?<![A-Za-z0-9])[A-Za-z][a-z]?(?![A-Za-z0-9])"
+        r"|(?<![A-Za-z])[A-Z]{2,}(?![a-z])|(?<![0-9])[0-9]{1,8}(?![A-Za-z0-9])|[/_-]")
+CONSONANTS = "(?i)[bcdfghjklmnpqrstvwxz]{5}"
 FALSE_SHARE = 0.05
 BARS = 50
 LENGTHS = (20, 24, 28, 32, 40, 48, 64, 96)
@@ -93,6 +99,11 @@ def _battery(symbols: Column) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial))
 
 
+def readable(token: Column) -> Column:
+    """Whether ``token`` is made of parts that read as words and numbers."""
+    return token.rlike("[A-Za-z]{3}") & ~token.rlike(CONSONANTS) & (F.regexp_replace(token, PART, "") == "")
+
+
 def _length_class(length: Column) -> Column:
     return sum((length >= least).cast("int") for least in LENGTHS)
 
@@ -103,7 +114,7 @@ def bars(docs: DataFrame, false_share: float = FALSE_SHARE) -> list[float]:
         F.col("t.token").alias("token"))
     counts = tokens.groupBy("token").count().select(
         _length_class(F.length("token")).alias("length"), F.floor(randomness(F.col("token")) * BARS).alias("bar"),
-        F.col("token").rlike("^([A-Z]?[a-z]+|[A-Z]+)$").alias("word")).groupBy("length", "bar").agg(
+        (F.col("token").rlike("^([A-Z]?[a-z]+|[A-Z]+)$") | readable(F.col("token"))).alias("word")).groupBy("length", "bar").agg(
         F.count(F.when(F.col("word"), 1)).alias("words"), F.count(F.when(~F.col("word"), 1)).alias("others"))
     # a row per length class and bar at most
     found = {(row.length, row.bar): (row.words, row.others) for row in counts.collect()}
@@ -132,7 +143,8 @@ def with_spans(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     base = F.concat(*[find(text, i, pattern, group, size) for i, (_, pattern, group, size) in enumerate(FORMS)])
     out = docs.withColumn("base_spans", F.array_sort(base)).withColumn("__tokens", find(text, 3, TOKEN, 0, 20, True))
     secret = F.filter("__tokens", lambda t: ~F.exists("base_spans", lambda s: (s["start"] < t["end"]) & (
-        t["start"] < s["end"])) & (randomness(t["token"]) >= F.element_at(least, _length_class(F.length(t["token"])) + 1)))
+        t["start"] < s["end"])) & ~readable(t["token"]) & (
+        randomness(t["token"]) >= F.element_at(least, _length_class(F.length(t["token"])) + 1)))
     return out.withColumn("all_spans", F.array_sort(F.concat("base_spans", secret))).drop("__tokens")
 
 
