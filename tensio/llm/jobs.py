@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tensio.llm import (decontamination, fingerprint_trees, piece_encoding, quality, secret_scan, sharding,
-                        toxicity, word_lattice)
+from tensio.llm import (decontamination, fingerprint_trees, pair_bounds, pair_merging, piece_encoding, quality,
+                        secret_scan, sharding, toxicity, word_lattice)
 from tensio.operators.staging import stage
 
 # labelled documents that a classifier is fitted on at most
@@ -29,6 +29,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def word_tokenizer() -> str:
+    """The byte-pair tokenizer with word ends in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def fold(count: int) -> Column:
     """A document's fold: crc32 of its id as text, modulo ``count``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % count
@@ -96,3 +101,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, by position."""
     return secret_scan.report(table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    return pair_merging.digests(table(spark, folder, "documents"), word_tokenizer())
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    return pair_bounds.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -40,9 +40,11 @@ def mix(values: np.ndarray, factor: int = 0xBF58476D1CE4E5B9) -> np.ndarray:
     return out
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of each text of a string column, in order.
 
+    ``outside`` marks the byte values that separate words (default: white space).
+
     Returns the 64-bit hash of every word, the byte length of every word, and
     ``bounds`` so that text i has the words ``bounds[i]:bounds[i + 1]``. A null
     text has none.
@@ -54,7 +56,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if first == last:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(column) + 1, np.int64)
     raw = np.frombuffer(column.buffers()[2], np.uint8, count=last)[first:]
-    inside = ~_SPACE[raw]
+    inside = ~outside[raw]
     starting = inside.copy()
     starting[1:] &= ~inside[:-1]
     edges = offsets[(offsets > 0) & (offsets < len(raw))]
