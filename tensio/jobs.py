@@ -8,16 +8,14 @@ functions take both as parameters.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tensio.operators.staging import stage
-from tensio.plans import etl, maps, measures, name_search, reports, season, tiers
+from tensio.operators.staging import new_folder, stage
+from tensio.plans import (allocation, basins, etl, faults, flows, forecast, maps, measures, name_search, reports,
+                          season, tiers)
 from tensio.plans.rollups import FactCube
-from tensio.session import checkpoint_dir, configure
+from tensio.session import configure
 from tensio.sources.geojson import boundary_features as _boundary_features
 from tensio.sources.sinks import write_table
 from tensio.sources.tables import Tables
@@ -58,9 +56,18 @@ def _wishes(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------------ ETL jobs
 
-def housing_fact_build(spark, root):
-    """The enriched wish table built from the raw exports."""
-    return etl.build_facts(_t(spark, root))
+def housing_fact_build(spark, root, out: str | None = None):
+    """Build the enriched wish table from the raw exports and return it; the enriched stock table is written.
+
+    The stock goes to ``<out>/stock`` and the wishes to ``<out>/wishes``. Without
+    ``out`` only the stock is written, to a new folder under the session's
+    checkpoint directory.
+    """
+    t = _t(spark, root)
+    requests, _ = stage(_recoded(t), "requests")
+    _written(etl.build_stock(t, recoded=requests), "stock", out and f"{out}/stock")
+    wishes = etl.build_facts(t, recoded=requests)
+    return wishes if out is None else _written(wishes, "wishes", f"{out}/wishes")
 
 
 def wishes_fill_down(spark, root):
@@ -488,7 +495,7 @@ def basin_export_partitioned(spark, root, out: str | None = None):
     checkpoint directory.
     """
     t = _t(spark, root)
-    path = out or os.path.join(checkpoint_dir(spark), f"basin-export-{uuid.uuid4().hex}")
+    path = out or new_folder(spark, "basin-export")
     written = maps.export_basin_points(t.allocation_facts, t.sector_ref, None, path)
     return spark.read.schema(written.schema).parquet(path).select(*written.columns)
 
@@ -500,4 +507,46 @@ def publish_tables_from_exports(spark, root, out: str | None = None):
     directory.
     """
     t = _t(spark, root)
-    return season.publish(t, out or os.path.join(checkpoint_dir(spark), f"season-{uuid.uuid4().hex}"))
+    return season.publish(t, out or new_folder(spark, "season"))
+
+
+def basin_reports(spark, root, out: str | None = None):
+    """Write every basin's reports; return its ten residences under most pressure per year.
+
+    Without ``out`` they go to a new folder under the session's checkpoint
+    directory.
+    """
+    t = _t(spark, root)
+    return basins.basin_reports(t.allocation_facts, t.sector_ref, out or new_folder(spark, "basin-reports"))
+
+
+# ------------------------------------------------------------------ planning
+
+def room_allocation(spark, root):
+    """Who would get a room, round by round, by social tier."""
+    return allocation.allocate_rooms(_facts(spark, root))
+
+
+def round_flow(spark, root):
+    """Students of each round and sector by the round and sector of their next request."""
+    return flows.round_flow(_facts(spark, root))
+
+
+def closure_shift(spark, root):
+    """Where else the applicants of closed residence-years asked for a room."""
+    t = _t(spark, root)
+    return flows.closure_shift(t.request_rows, t.site_closures)
+
+
+def residence_pressure_forecast(spark, root):
+    """Next year's demand and pressure per residence, from the trend of past years."""
+    return forecast.residence_pressure_forecast(_facts(spark, root))
+
+
+def export_fault_list(spark, root, out: str | None = None):
+    """Rows of the raw exports that a season run would drop or can't place, with the reason.
+
+    The rows are also written with all their columns; without ``out`` to a new
+    folder under the session's checkpoint directory.
+    """
+    return faults.export_fault_list(_t(spark, root), out or new_folder(spark, "faults"))

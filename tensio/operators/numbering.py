@@ -13,14 +13,20 @@ computed in fixed chunks of that column the same way as the fill-down
    the chunk's start.
 
 No task ever holds more than one chunk, whatever the table size.
+
+``number_rows`` numbers rows in any order of columns: they are dealt into ranges of
+that order, and each range starts where the one before ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tensio.operators.fill import DEFAULT_CHUNK_ROWS
+from tensio.operators.staging import stage
 
 
 def running_offset(df: DataFrame, order_by: str, count: str, output: str,
@@ -44,3 +50,16 @@ def running_offset(df: DataFrame, order_by: str, count: str, output: str,
     out = within.join(starts, [chunk], "left")
     return (out.withColumn(output, (F.col("__num_start") + F.col("__num_in")).cast("bigint"))
             .drop(chunk, "__num_start", "__num_in"))
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], output: str) -> DataFrame:
+    """Add ``output`` = 1, 2, 3 ... in the given order; equal rows are numbered in any order."""
+    part, start = "__num_range", "__num_start"
+    # written once: dealing the rows out again could cut the ranges elsewhere
+    ranged, _ = stage(df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(part).agg(F.count("*").alias(start)).select(
+        part, F.coalesce(F.sum(start).over(earlier), F.lit(0)).alias(start))
+    own = F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    return ranged.withColumn(output, own).join(starts, part).withColumn(
+        output, (F.col(output) + F.col(start)).cast("bigint")).drop(part, start)

@@ -29,11 +29,17 @@ from tensio.sources.sinks import write_table
 _staged: list[str] = []
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Path of a new folder under the checkpoint folder, which ``release`` removes."""
+    path = os.path.join(checkpoint_dir(spark), f"tensio-{label}-{uuid.uuid4().hex}")
+    _staged.append(path)
+    return path
+
+
 def stage(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     """Write ``df`` to a new folder under the checkpoint folder; return (its read-back, folder)."""
     spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), f"tensio-{label}-{uuid.uuid4().hex}")
-    _staged.append(path)
+    path = new_folder(spark, label)
     write_table(df, path, partition_by, mode="errorifexists")
     return spark.read.schema(df.schema).parquet(path), path
 

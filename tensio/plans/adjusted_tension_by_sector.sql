@@ -23,15 +23,15 @@ WITH d AS (
     GROUP BY year, sector
 ), c AS (
     SELECT year, sector,
-           CASE WHEN count(*) = count(places_compl) THEN sum(places_compl) END AS places_compl
+           sum(places_compl) AS places_compl
     FROM (SELECT DISTINCT year, sector, places_compl
-          FROM allocation_facts WHERE sector IS NOT NULL)
+          FROM allocation_facts WHERE sector IS NOT NULL AND places_compl IS NOT NULL)
     GROUP BY year, sector
 )
 SELECT d.year, d.sector, le.demand_last_elig::BIGINT AS demand_last_elig,
        p.places_offered::DOUBLE AS places_offered, c.places_compl::DOUBLE AS places_compl,
        round(CAST((le.demand_last_elig + p.places_offered - c.places_compl)
-                  / NULLIF(p.places_offered, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_adj
+                  / NULLIF(p.places_offered, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_adj
 FROM d
 LEFT JOIN le ON d.year IS NOT DISTINCT FROM le.year AND d.sector IS NOT DISTINCT FROM le.sector
 LEFT JOIN p ON d.year IS NOT DISTINCT FROM p.year AND d.sector IS NOT DISTINCT FROM p.sector

@@ -30,8 +30,8 @@ le AS (
     FROM allocation_facts WHERE sector IS NOT NULL GROUP BY year, sector
 ), t AS (
     SELECT d.year, d.sector, g.lat, g.lon,
-           round(CAST(d.demand::DOUBLE / NULLIF(p.po, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS tg,
-           round(CAST((le.dle + p.po - c.pc) / NULLIF(p.po, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS ta
+           round(CAST(d.demand::DOUBLE / NULLIF(p.po, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tg,
+           round(CAST((le.dle + p.po - c.pc) / NULLIF(p.po, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS ta
     FROM d
     LEFT JOIN le ON d.year IS NOT DISTINCT FROM le.year AND d.sector IS NOT DISTINCT FROM le.sector
     LEFT JOIN p ON d.year IS NOT DISTINCT FROM p.year AND d.sector IS NOT DISTINCT FROM p.sector

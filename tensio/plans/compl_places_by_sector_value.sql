@@ -1,7 +1,6 @@
--- Complementary places per (year, sector): sum of distinct values, residence ignored;
--- null when one of the values is null.
+-- Complementary places per (year, sector): sum of the distinct non-null values, residence ignored.
 SELECT year, sector,
-       CASE WHEN count(*) = count(places_compl) THEN sum(places_compl) END::DOUBLE AS places_compl
+       sum(places_compl)::DOUBLE AS places_compl
 FROM (SELECT DISTINCT year, sector, places_compl
-      FROM allocation_facts WHERE sector IS NOT NULL)
+      FROM allocation_facts WHERE sector IS NOT NULL AND places_compl IS NOT NULL)
 GROUP BY year, sector

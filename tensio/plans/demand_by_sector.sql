@@ -7,5 +7,5 @@ WITH d AS (
 )
 SELECT year, sector, demand::BIGINT AS demand,
        round(CAST(demand::DOUBLE / NULLIF(sum(demand) OVER (PARTITION BY year), 0)
-                  AS DECIMAL(38, 13)), 4)::DOUBLE AS demand_share
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 4)::DOUBLE AS demand_share
 FROM d

@@ -18,6 +18,6 @@ WITH s AS (
 )
 SELECT d.year, d.sector, d.demand::BIGINT AS demand, d.renewed::BIGINT AS demand_renewed,
        (d.demand - d.renewed)::BIGINT AS demand_open, p.places_offered::DOUBLE AS places_offered,
-       round(CAST((d.demand - d.renewed)::DOUBLE / NULLIF(p.places_offered, 0) AS DECIMAL(38, 13)), 2)::DOUBLE
+       round(CAST((d.demand - d.renewed)::DOUBLE / NULLIF(p.places_offered, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE
            AS tension_open
 FROM d LEFT JOIN p ON d.year IS NOT DISTINCT FROM p.year AND d.sector = p.sector

@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ from tensio.functions.nulls import ratio, round_half_up, sum0
 from tensio.functions.text import extract_digits, squish
 from tensio.operators.fill import DEFAULT_CHUNK_ROWS, fill_down
 from tensio.operators.joins import join_ns, join_small
-from tensio.operators.numbering import running_offset
+from tensio.operators.numbering import number_rows, running_offset
 from tensio.operators.staging import stage
 
 WISH_COLUMNS = ["row_no", "residence", "year", "sector", "round_label", "student", "tier"]
@@ -260,11 +260,16 @@ def stock_with_sector(stock: DataFrame, dim: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- renewals
 
+def year_of_text(column: str) -> Column:
+    """A year written as text, also as '2023.0' or ' 2024'; null if unreadable."""
+    return F.trim(column).try_cast("double").try_cast("int")
+
+
 def typed_renewals(renewal_rows: DataFrame) -> DataFrame:
     """Renewal rows of named residences, with the year text read as a number (null if unreadable)."""
     kept = renewal_rows.where(F.col("residence").isNotNull() & (F.col("residence") != TOTAL_ROW)
                               & F.col("year").isNotNull())
-    return kept.withColumn("year", F.trim("year").try_cast("double").try_cast("int"))
+    return kept.withColumn("year", year_of_text("year"))
 
 
 def renewal_summary(renewal_rows: DataFrame, dim: DataFrame) -> DataFrame:
@@ -519,11 +524,10 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
 
     extra = capacity_only_rows(stock, recoded, dim)
     extra = geocode_sectors(extra, t.sector_ref)
-    # Capacity-only rows are bounded by the stock sheet; they get negative ids
-    # -1, -2, ... in a stable order so they never collide with request ids.
-    order = Window.orderBy(F.asc_nulls_last("residence"), F.asc_nulls_last("year"),
-                           F.asc_nulls_last("housing_units"), F.asc_nulls_last("sector"))
-    extra = extra.withColumn("fact_id", -F.row_number().over(order).cast("bigint"))
+    # capacity-only rows get negative ids -1, -2, ... in a stable order, so they
+    # never collide with request ids
+    order = [F.asc_nulls_last(c) for c in ("residence", "year", "housing_units", "sector")]
+    extra = number_rows(extra, order, "fact_id").withColumn("fact_id", -F.col("fact_id"))
     for c in ["student", "round_label", "tier"]:
         extra = extra.withColumn(c, F.lit(None).cast("string"))
     for c in PLACE_COLUMNS + ["acceptance_pct", "renewal_requests", "renewals_confirmed"]:

@@ -10,6 +10,6 @@ WITH d AS (
     GROUP BY year, sector
 )
 SELECT d.year, d.sector, d.demand::BIGINT AS demand, p.places_offered::DOUBLE AS places_offered,
-       round(CAST(d.demand::DOUBLE / NULLIF(p.places_offered, 0) AS DECIMAL(38, 13)), 2)::DOUBLE
+       round(CAST(d.demand::DOUBLE / NULLIF(p.places_offered, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE
            AS tension_gross
 FROM d LEFT JOIN p ON d.year IS NOT DISTINCT FROM p.year AND d.sector IS NOT DISTINCT FROM p.sector

@@ -12,5 +12,5 @@ WITH st AS (
 SELECT st.year, st.housing_total::DOUBLE AS housing_total,
        ren.renewals_confirmed::DOUBLE AS renewals_confirmed,
        round(CAST(ren.renewals_confirmed::DOUBLE / NULLIF(st.housing_total, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
 FROM st LEFT JOIN ren ON st.year IS NOT DISTINCT FROM ren.year

@@ -64,7 +64,7 @@ sk AS (
     GROUP BY rr.residence, rr.year, dim.sector
 ), rs AS (
     SELECT *, round(CAST(renewals_confirmed::DOUBLE / NULLIF(renewal_requests, 0) * 100
-                         AS DECIMAL(38, 13)), 2)::DOUBLE AS acceptance_pct
+                         * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS acceptance_pct
     FROM ren
 ), sf AS (
     SELECT sheet_year, row_no,

@@ -25,16 +25,16 @@ TYPE_GROSS = "Brute"
 TYPE_ADJ = "Réajustée"
 
 
-def sector_pressure(facts: Source, skip_nulls: bool = False) -> DataFrame:
+def sector_pressure(facts: Source) -> DataFrame:
     """Both pressures per (year, sector) of the demand table, with centroid and share.
 
-    ``skip_nulls`` leaves missing complementary places out of their sum. All six measures come from one checkpointed cube of the wish table.
+    All six measures come from one checkpointed cube of the wish table.
     """
     facts = materialized(facts)
     d = M.demand_by_sector(facts)
     out = join_ns(d, M.places_offered_by_sector(facts), YS)
     out = join_ns(out, M.last_round_eligible_demand_by_sector(facts), YS)
-    out = join_ns(out, M.compl_places_by_sector_value(facts, skip_nulls), YS)
+    out = join_ns(out, M.compl_places_by_sector_value(facts), YS)
     out = join_ns(out, M.sector_centroids(facts), YS)
     conc = M.demand_concentration(facts).select(*YS, "concentration", "concentration_pct")
     out = join_ns(out, conc, YS)
@@ -104,7 +104,7 @@ def basin_map_points(facts: Source, sector_ref: DataFrame, year: int | None = No
     mean are computed over all years before the year filter. A basin without
     any point has no rows.
     """
-    banded = _banded(_for_year(sector_pressure(facts, skip_nulls=True), year))
+    banded = _banded(_for_year(sector_pressure(facts), year))
     pts = _points(banded.where(F.col("year").isNotNull())).where(F.col("band").isNotNull())
     basins = sector_ref.select("sector", "basin")
     return join_small(pts, basins, ["sector"], how="inner").select(
@@ -119,7 +119,7 @@ def sector_map_points(facts: Source, year: int | None = None,
     and the metric value.
     """
     col = {"gross": "tension_gross", "adjusted": "tension_adj"}[metric]
-    p = _for_year(sector_pressure(facts, skip_nulls=True), year).where(F.col("year").isNotNull())
+    p = _for_year(sector_pressure(facts), year).where(F.col("year").isNotNull())
     if sectors is not None:
         p = p.where(ci_in("sector", list(sectors)))
     else:

@@ -23,7 +23,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tensio.functions.nulls import ratio, round_half_up, strict_sum, sum0
+from tensio.functions.nulls import ratio, round_half_up, sum0
 from tensio.functions.text import ci_in
 from tensio.operators.joins import join_ns
 from tensio.plans.rollups import (Source, capacity_of, eligible, residence_students_of,
@@ -163,12 +163,10 @@ def active_sectors_by_year(facts: Source, year: int | None = None,
 
 # --------------------------------------------------------------------------- capacity
 
-def _distinct_sum(cap: DataFrame, keys: Sequence[str], value: str, name: str,
-                  strict: bool = False) -> DataFrame:
+def _distinct_sum(cap: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Sum of ``value`` over the distinct (keys + residence-level tuple) rows."""
     d = cap.select(*keys, value).distinct()
-    agg = strict_sum(value) if strict else sum0(value)
-    return d.groupBy(*[k for k in keys if k != "residence"]).agg(agg.alias(name))
+    return d.groupBy(*[k for k in keys if k != "residence"]).agg(sum0(value).alias(name))
 
 
 def housing_total_by_sector(facts: Source) -> DataFrame:
@@ -183,17 +181,14 @@ def places_offered_by_sector(facts: Source) -> DataFrame:
     return _distinct_sum(cap, YSR, "places_total", "places_offered")
 
 
-def compl_places_by_sector_value(facts: Source, skip_nulls: bool = False) -> DataFrame:
-    """Complementary places per (year, sector): sum of the distinct values, residence ignored.
+def compl_places_by_sector_value(facts: Source) -> DataFrame:
+    """Complementary places per (year, sector): sum of the distinct non-null values, residence ignored.
 
-    Two residences with equal values count once. The sum is null when a
-    value is null, unless ``skip_nulls`` drops null values first.
+    Two residences with equal values count once.
     """
-    cap = capacity_of(facts).where(F.col("sector").isNotNull())
-    if skip_nulls:
-        cap = cap.where(F.col("places_compl").isNotNull())
+    cap = capacity_of(facts).where(F.col("sector").isNotNull() & F.col("places_compl").isNotNull())
     d = cap.select("year", "sector", "places_compl").distinct()
-    return d.groupBy(*YS).agg(strict_sum("places_compl").alias("places_compl"))
+    return d.groupBy(*YS).agg(F.sum("places_compl").alias("places_compl"))
 
 
 def sector_centroids(facts: Source) -> DataFrame:
@@ -241,15 +236,9 @@ def housing_and_renewals_of(cap: DataFrame) -> DataFrame:
                           round_half_up(ratio("renewals_confirmed", "housing_total") * 100, 2))
 
 
-def places_offered_first_by_year(facts: Source, sectors: Iterable[str] | None = None,
-                                 skip_missing: bool = False) -> DataFrame:
-    """Places offered per year, one fact row (the smallest fact id) per residence and sector.
-
-    ``skip_missing`` takes the first row that has a places total.
-    """
-    cap = capacity_of(facts).where(in_sectors(sectors))
-    if skip_missing:
-        cap = cap.where(F.col("places_total").isNotNull())
+def places_offered_first_by_year(facts: Source, sectors: Iterable[str] | None = None) -> DataFrame:
+    """Places offered per year: each residence and sector counts with its first row that has a places total."""
+    cap = capacity_of(facts).where(in_sectors(sectors) & F.col("places_total").isNotNull())
     first = cap.groupBy(*YSR).agg(F.min_by("places_total", "first_id").alias("places_total"))
     return first.groupBy("year").agg(sum0("places_total").alias("places_offered"))
 
@@ -344,13 +333,13 @@ def residence_tension(facts: Source) -> DataFrame:
                       round_half_up(ratio("demand_round4", "places"), 2).alias("tension_min"))
 
 
-def top_residences_by_tension(facts: Source, k: int = 10) -> DataFrame:
-    """The ``k`` residences with the highest pressure in each year.
+def top_residences_by_tension(facts: Source, k: int = 10, sectors: Iterable[str] | None = None) -> DataFrame:
+    """The ``k`` residences of the chosen sectors with the highest pressure in each year.
 
     Null pressure ranks last; ties go to the smaller sector, then residence.
     The window runs over the residence table (one row per residence-year).
     """
-    rt = residence_tension(facts)
+    rt = residence_tension(facts).where(in_sectors(sectors))
     order = Window.partitionBy("year").orderBy(F.desc_nulls_last("tension"),
                                                F.asc("sector"), F.asc("residence"))
     ranked = rt.withColumn("rank", F.row_number().over(order))

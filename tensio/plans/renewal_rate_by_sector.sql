@@ -13,6 +13,6 @@ WITH ren AS (
 SELECT ren.year, ren.sector, ren.renewals_confirmed::DOUBLE AS renewals_confirmed,
        st.housing_total::DOUBLE AS housing_total,
        round(CAST(ren.renewals_confirmed::DOUBLE / NULLIF(st.housing_total, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
 FROM ren LEFT JOIN st
   ON ren.year IS NOT DISTINCT FROM st.year AND ren.sector = st.sector

@@ -62,7 +62,7 @@ def sector_table_report(facts: Source, year: int | None = None,
         M.last_round_demand_by_sector(cube),
         M.demand_concentration(cube).select(*YS, "concentration_pct"),
         M.renewal_rate_by_sector(cube, with_stock=True).select(*YS, "renewals_confirmed", "pct_of_stock"),
-        M.compl_places_by_sector_value(cube, skip_nulls=True),
+        M.compl_places_by_sector_value(cube),
         M.last_round_eligible_demand_by_sector(cube),
     ]
     out = base
@@ -158,17 +158,13 @@ def year_table_report(facts: Source, sectors: Iterable[str] | None = None,
     return out.select(*YEAR_TABLE_COLUMNS)
 
 
-def _series_wide(src: Source, sectors: Iterable[str] | None,
-                 skip_missing: bool = False) -> DataFrame:
-    """Series measures per non-null year (the years of any of the four series).
-
-    With ``skip_missing`` a residence's places come from its first row that has them.
-    """
+def _series_wide(src: Source, sectors: Iterable[str] | None) -> DataFrame:
+    """Series measures per non-null year (the years of any of the four series)."""
     parts = [
         M.demand_by_year(src, sectors),
         M.last_round_demand_by_sector(src).groupBy("year")
         .agg(F.sum("demand_last").cast("bigint").alias("demand_last")),
-        M.places_offered_first_by_year(src, sectors, skip_missing),
+        M.places_offered_first_by_year(src, sectors),
         M.compl_places_by_residence_value(src, sectors),
     ]
     out = parts[0].where(F.col("year").isNotNull())
@@ -196,9 +192,9 @@ def _rescaled(wide: DataFrame) -> DataFrame:
     })
 
 
-def year_series_long(facts: Source) -> DataFrame:
-    """Yearly chart series, long form: one row per (year, type) with the value as a double."""
-    wide = _series_wide(materialized(facts), None)
+def year_series_long(facts: Source, sectors: Iterable[str] | None = None) -> DataFrame:
+    """Yearly chart series over the chosen sectors: one row per (year, type) with the value as a double."""
+    wide = _series_wide(materialized(facts), sectors)
     return wide.unpivot(["year"], SERIES_TYPES, "type", "value").select(
         "year", "type", F.col("value").cast("double").alias("value"))
 
@@ -211,6 +207,6 @@ def year_series_rescaled(facts: Source) -> DataFrame:
 
 def year_series_report(facts: Source, sectors: Iterable[str] | None = None) -> DataFrame:
     """Trend-chart dataset over the chosen sectors: wide measures plus rescaled pressures."""
-    r = _rescaled(_series_wide(materialized(facts), sectors, skip_missing=True))
+    r = _rescaled(_series_wide(materialized(facts), sectors))
     return r.select("year", "places_offered", "demand", "places_compl", "demand_last_elig",
                     "demand_last", "tension_adj", "tension_gross", "scaled_gross", "scaled_adj")

@@ -37,16 +37,16 @@ WITH rows AS (
 )
 SELECT p.year, p.sector, p.residence, p.places_offered, c.places_compl,
        round(CAST(c.places_compl / NULLIF(p.places_offered, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_unreserved,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_unreserved,
        d.demand::BIGINT AS demand,
        r4.demand_last::BIGINT AS demand_last,
        round(CAST(d.demand::DOUBLE / NULLIF(p.places_offered, 0)
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS tension,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension,
        round(CAST(r4.demand_last::DOUBLE / NULLIF(p.places_offered, 0)
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_min,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_min,
        rn.renewals_confirmed,
        round(CAST(rn.renewals_confirmed / NULLIF(s.housing_total, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
 FROM places p
 LEFT JOIN demand d
   ON p.year = d.year AND p.sector = d.sector AND p.residence = d.residence

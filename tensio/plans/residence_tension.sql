@@ -16,8 +16,8 @@ WITH base AS (
 )
 SELECT d.year, d.sector, d.residence, p.places::DOUBLE AS places, d.demand::BIGINT AS demand,
        r4.demand_round4::BIGINT AS demand_round4,
-       round(CAST(d.demand::DOUBLE / NULLIF(p.places, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension,
-       round(CAST(r4.demand_round4::DOUBLE / NULLIF(p.places, 0) AS DECIMAL(38, 13)), 2)::DOUBLE
+       round(CAST(d.demand::DOUBLE / NULLIF(p.places, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension,
+       round(CAST(r4.demand_round4::DOUBLE / NULLIF(p.places, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE
            AS tension_min
 FROM d
 LEFT JOIN p USING (year, sector, residence)

@@ -15,7 +15,7 @@ WITH base AS (
 ), share AS (
     SELECT year, sector, demand,
            round(CAST(demand::DOUBLE / NULLIF(sum(demand) OVER (PARTITION BY year), 0)
-                      AS DECIMAL(38, 13)), 4)::DOUBLE AS demand_share
+                      * (1 + 1e-12) AS DECIMAL(38, 13)), 4)::DOUBLE AS demand_share
     FROM d
 ), housing AS (
     SELECT year, sector, coalesce(sum(housing_units), 0)::DOUBLE AS housing_total
@@ -61,17 +61,17 @@ WITH base AS (
 )
 SELECT b.year, b.sector, h.housing_total, p.places_offered, c.places_compl,
        round(CAST(c.places_compl / NULLIF(p.places_offered, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_unreserved,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_unreserved,
        s.demand::BIGINT AS demand,
        la.demand_last::BIGINT AS demand_last,
-       round(CAST(s.demand_share * 100 AS DECIMAL(38, 13)), 2)::DOUBLE AS concentration_pct,
+       round(CAST(s.demand_share * 100 * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS concentration_pct,
        round(CAST(s.demand::DOUBLE / NULLIF(p.places_offered, 0)
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_gross,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_gross,
        round(CAST((le.demand_last_elig + p.places_offered - c.places_compl)
-                  / NULLIF(p.places_offered, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_adj,
+                  / NULLIF(p.places_offered, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_adj,
        r.renewals_confirmed,
        round(CAST(r.renewals_confirmed / NULLIF(h.housing_total, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
 FROM base b
 LEFT JOIN share s ON b.year = s.year AND b.sector = s.sector
 LEFT JOIN housing h ON b.year = h.year AND b.sector = h.sector

@@ -31,7 +31,7 @@ WITH sel AS (
 )
 SELECT tier, students::BIGINT AS students,
        round(CAST(students::DOUBLE / NULLIF(sum(students) OVER (), 0) * 100
-                  AS DECIMAL(38, 13)), 1)::DOUBLE AS pct,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 1)::DOUBLE AS pct,
        coalesce(fixed, 10 + dense_rank() OVER (PARTITION BY fixed IS NULL ORDER BY tier))::INTEGER
            AS ord
 FROM kept

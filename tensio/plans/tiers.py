@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tensio.functions.nulls import ratio, round_half_up
 from tensio.functions.text import ci_in
 from tensio.operators.joins import join_ns
+from tensio.operators.staging import stage
 from tensio.plans.measures import in_sectors
 from tensio.plans.rollups import FactCube, Source, tier_key
 
@@ -121,10 +122,10 @@ def tier_table(facts: Source, year: int, sectors: Iterable[str] | None = None
     """The tier matrix in wide form: one row per sector, one column per tier.
 
     Columns are the tiers in display order that occur in the year, then
-    non_scholar and total. The observed tier list (a handful of values) is
-    read first so the pivot needs no extra pass to discover its columns.
+    non_scholar and total. The matrix is staged, as its tiers (a handful of
+    values) are read before they become columns.
     """
-    long = tier_matrix(facts, year, sectors)
+    long, _ = stage(tier_matrix(facts, year, sectors), "tier-matrix")
     seen = {r[0] for r in long.select("tier").distinct().collect()}
     tiers = [t for t in TIER_ORDER if t in seen] + sorted(
         t for t in seen if t not in TIER_ORDER and t not in (NON_SCHOLAR, TOTAL_TIER))

@@ -11,7 +11,7 @@ WITH base AS (
     GROUP BY year, sector, residence
 ), t AS (
     SELECT d.year, d.sector, d.residence, p.places, d.demand,
-           round(CAST(d.demand::DOUBLE / NULLIF(p.places, 0) AS DECIMAL(38, 13)), 2)::DOUBLE
+           round(CAST(d.demand::DOUBLE / NULLIF(p.places, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE
                AS tension
     FROM d LEFT JOIN p USING (year, sector, residence)
 ), r AS (

@@ -6,13 +6,13 @@ WITH p AS (
     GROUP BY year, sector
 ), c AS (
     SELECT year, sector,
-           CASE WHEN count(*) = count(places_compl) THEN sum(places_compl) END AS places_compl
+           sum(places_compl) AS places_compl
     FROM (SELECT DISTINCT year, sector, places_compl
-          FROM allocation_facts WHERE sector IS NOT NULL)
+          FROM allocation_facts WHERE sector IS NOT NULL AND places_compl IS NOT NULL)
     GROUP BY year, sector
 )
 SELECT p.year, p.sector, c.places_compl::DOUBLE AS places_compl,
        p.places_offered::DOUBLE AS places_offered,
-       round(CAST(c.places_compl / NULLIF(p.places_offered, 0) * 100 AS DECIMAL(38, 13)), 2)::DOUBLE
+       round(CAST(c.places_compl / NULLIF(p.places_offered, 0) * 100 * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE
            AS pct_unreserved
 FROM p LEFT JOIN c ON p.year IS NOT DISTINCT FROM c.year AND p.sector = c.sector

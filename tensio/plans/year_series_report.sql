@@ -48,9 +48,9 @@ le AS (
     WHERE y.year IS NOT NULL
 ), t AS (
     SELECT *,
-           round(CAST(demand / NULLIF(places_offered, 0) AS DECIMAL(38, 13)), 2)::DOUBLE AS tg,
+           round(CAST(demand / NULLIF(places_offered, 0) * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tg,
            round(CAST((dle + places_offered - places_compl) / NULLIF(places_offered, 0)
-                      AS DECIMAL(38, 13)), 2)::DOUBLE AS ta
+                      * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS ta
     FROM w
 ), mx AS (
     SELECT max(greatest(demand, demand_last, places_offered, places_compl)) AS max_y,

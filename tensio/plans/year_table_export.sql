@@ -56,18 +56,18 @@ WITH rows AS (
 )
 SELECT year, housing_total::DOUBLE AS housing_total, places_offered, places_compl,
        round(CAST(places_compl / NULLIF(places_offered, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_unreserved,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_unreserved,
        demand::BIGINT AS demand,
        demand_last::BIGINT AS demand_last,
        round(CAST(demand::DOUBLE / NULLIF(places_offered, 0)
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_gross,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_gross,
        round(CAST((demand_last + places_offered - places_compl) / NULLIF(places_offered, 0)
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_adj,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS tension_adj,
        round(CAST((places_offered / NULLIF(lag(places_offered) OVER (ORDER BY year), 0) - 1)
-                  * 100 AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_places_pct,
+                  * 100 * (1 + 1e-12) AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_places_pct,
        round(CAST((demand::DOUBLE / NULLIF(lag(demand) OVER (ORDER BY year), 0) - 1) * 100
-                  AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_demand_pct,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_demand_pct,
        renewals_confirmed::DOUBLE AS renewals_confirmed,
        round(CAST(renewals_confirmed::DOUBLE / NULLIF(housing_total, 0) * 100
-                  AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 2)::DOUBLE AS pct_of_stock
 FROM t

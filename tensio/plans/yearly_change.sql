@@ -15,7 +15,7 @@ WITH d AS (
 )
 SELECT year, demand::BIGINT AS demand, places_offered::DOUBLE AS places_offered,
        round(CAST((demand::DOUBLE / NULLIF(lag(demand) OVER (ORDER BY year), 0) - 1) * 100
-                  AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_demand_pct,
+                  * (1 + 1e-12) AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_demand_pct,
        round(CAST((places_offered::DOUBLE / NULLIF(lag(places_offered) OVER (ORDER BY year), 0) - 1)
-                  * 100 AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_places_pct
+                  * 100 * (1 + 1e-12) AS DECIMAL(38, 13)), 1)::DOUBLE AS yoy_places_pct
 FROM j

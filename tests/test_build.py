@@ -32,6 +32,13 @@ def test_fact_build_shape(spark, root):
     assert not any(lab and lab.startswith(("Sous-Phase", "2024 sous")) for lab in labels)
 
 
+def test_both_tables_are_written(spark, root, tmp_path):
+    returned = jobs.housing_fact_build(spark, root, str(tmp_path / "built"))
+    assert returned.count() == jobs.housing_fact_build(spark, root).count()
+    stock = spark.read.parquet(str(tmp_path / "built" / "stock"))
+    assert stock.exceptAll(jobs.stock_with_sector(spark, root)).count() == 0 < stock.count()
+
+
 def test_capacity_rules_per_year(spark, root):
     facts = jobs.housing_fact_build(spark, root)
     by_year = {r["year"]: r for r in facts.where(F.col("fact_id") >= 0)

@@ -5,8 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tensio.functions.bands import band_label, band_size
-from tensio.functions.nulls import (ratio, round_half_up,
-                                    strict_sum, sum0)
+from tensio.functions.nulls import ratio, round_half_up, sum0
 from tensio.functions.text import ci_in, extract_digits, fold_accents, slugify, squish
 
 
@@ -37,9 +36,17 @@ def test_ratio_just_below_a_half_rounds_down(spark):
 def test_sums(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", 1.0), ("b", None), ("c", 2.0)],
                                "k string, v double")
-    got = {r["k"]: (r["s0"], r["ss"]) for r in
-           df.groupBy("k").agg(sum0("v").alias("s0"), strict_sum("v").alias("ss")).collect()}
-    assert got == {"a": (0.0, None), "b": (1.0, None), "c": (2.0, 2.0)}
+    got = {r["k"]: r["s0"] for r in df.groupBy("k").agg(sum0("v").alias("s0")).collect()}
+    assert got == {"a": 0.0, "b": 1.0, "c": 2.0}
+
+
+def test_exact_ties_round_up_at_any_size(spark):
+    pairs = [(323, 80, 303.8), (3291, 800, 311.4), (10005, 10000, 0.1), (9995, 10000, -0.1), (80000323, 80, 100000303.8),
+             (1, 3, -66.7)]
+    rows = spark.createDataFrame(pairs, "a long, b long, want double")
+    grown = round_half_up((ratio("a", "b") - 1) * 100, 1)
+    assert all(r.got == r.want for r in rows.select("want", grown.alias("got")).collect())
+    assert one(spark, round_half_up(ratio(F.lit(3291), F.lit(800)) * 100, 2), 0.0) == 411.38
 
 
 def test_extract_digits(spark):

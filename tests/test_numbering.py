@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tensio.operators.numbering import running_offset
+from tensio.operators.numbering import number_rows, running_offset
 from tensio.plans.etl import with_fact_ids
 
 
@@ -47,3 +47,13 @@ def test_fact_ids_number_any_fan_out(spark):
     assert got[(1, 10.0)] == 1 and got[(3, 1.0)] == 1502
     # copies of one request row are numbered in the order of their values
     assert [got[(2, float(k))] for k in range(1500)] == list(range(2, 1502))
+
+
+def test_rows_are_numbered_in_any_order_of_columns(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice([None, "a", "b"]), rnd.choice([None, *range(40)])) for _ in range(500)]
+    order = [F.asc_nulls_last("name"), F.desc_nulls_first("n")]
+    df = spark.createDataFrame(rows, "name string, n int").repartition(7)
+    found = sorted((r.no, r.name, r.n) for r in number_rows(df, order, "no").collect())
+    want = sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1] is not None, -(r[1] or 0)))
+    assert [f[0] for f in found] == list(range(1, 501)) and [f[1:] for f in found] == want

@@ -1,9 +1,7 @@
 """Rules of the reports and of the fact build, on rows whose results are worked out by hand."""
 
-
-
 from tensio import jobs
-from tensio.plans import etl, maps, reports
+from tensio.plans import etl, maps, measures, reports
 from tensio.sources.tables import schema_of
 
 
@@ -35,6 +33,25 @@ def test_series_and_yearly_table_offer_the_same_places(spark):
     assert reports.year_table_report(rows).first().places_offered == 15.0
 
 
+def test_missing_places_are_left_out_of_every_sum(spark):
+    rows = facts(spark, [wish("s1", places_total=None, places_compl=None), wish("s2"), wish("s3", residence="Cité B", places_compl=2.0),
+                         wish("s4", residence="Cité C", places_total=None, places_compl=4.0),
+                         wish("s5", sector="Sud", places_total=None, places_compl=None)])
+    assert [tuple(r) for r in measures.places_offered_first_by_year(rows).collect()] == [(2023, 20.0)]
+    assert [tuple(r) for r in measures.compl_places_by_sector_value(rows).collect()] == [(2023, "Nord", 6.0)]
+    assert {r.sector: r.tension_adj for r in measures.adjusted_tension_by_sector(rows).collect()} == {"Nord": 0.9, "Sud": None}
+    assert {r.sector: r.pct_unreserved for r in measures.unreserved_share_by_sector(rows).collect()} == {"Nord": 30.0, "Sud": None}
+
+
+def test_reports_over_two_of_three_sectors(spark):
+    rows = facts(spark, [wish("s1"), wish("s2"), wish("s1", sector="Sud", residence="Cité B", places_total=1.0),
+                         wish("s3", sector="Est", residence="Cité C", places_total=1.0), wish("s4", sector="Est", residence="Cité C")])
+    top = measures.top_residences_by_tension(rows, sectors=["NORD", "Sud"]).orderBy("rank").collect()
+    assert [(r["rank"], r.residence, r.tension) for r in top] == [(1, "Cité B", 1.0), (2, "Cité A", 0.2)]
+    series = {r.type: r.value for r in reports.year_series_long(rows, ["nord", "SUD"]).collect()}
+    assert (series["demand"], series["places_offered"], series["places_compl"]) == (3.0, 11.0, 4.0)
+
+
 def test_map_keeps_both_points_when_one_complementary_value_is_missing(spark):
     rows = facts(spark, [wish("s1"), wish("s2", residence="Cité B", places_compl=None), wish("s3", year=None)])
     ref = spark.createDataFrame([("Nord", "Bassin Haut", 50.0, 3.0)], schema_of("sector_ref"))
