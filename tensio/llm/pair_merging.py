@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tensio.llm.batches import slices
+from tensio.llm.words import Numbers
 
 # rows and bytes of a block
 BLOCK_ROWS = 1 << 13
@@ -128,14 +129,6 @@ class Merges:
         return merged[kept], running[ends] - running[ends - lengths]
 
 
-class Numbers(dict):
-    """Numbers new keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class Encoder:
     """Encodes and decodes whole texts like the tokenizer that ``definition`` (its JSON) describes."""
 
@@ -192,7 +185,7 @@ class Encoder:
             counts.append(len(words))
         known = len(self.numbers)
         places = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        new = list(self.numbers)[known:] if len(self.numbers) > known else []
+        new = self.numbers.since(known)
         if new:
             ids, sizes = self.merges.merge([word.encode() for word in new])
             if any(mark in self.numbers and self.numbers[mark] >= known for mark in self.special):

@@ -8,6 +8,8 @@ vector operations and no Python object is made per word.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 
@@ -71,3 +73,15 @@ def word_hashes(column: pa.Array, outside: np.ndarray = _SPACE) -> tuple[np.ndar
     hashes = (running[ends] - running[starts]) * _power_table(_BASE_INVERSE, len(raw))[starts]
     lengths = ends - starts
     return mix(hashes + lengths.astype(np.uint64)), lengths, np.searchsorted(starts, offsets)
+
+
+class Numbers(dict):
+    """Numbers new keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+    def since(self, known: int) -> list[str]:
+        """The keys with the numbers ``known`` and above, in order."""
+        return list(islice(reversed(self), len(self) - known))[::-1]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from tensio.llm.piece_encoding import Encoder, Vocabulary, decode, encode, merge_long, merge_short, skip_draws
+from tensio.llm.piece_encoding import Encoder, Merger, Vocabulary, decode, encode, merge_long, merge_short, skip_draws
 
 TEXTS = ["", " ", "  two  spaces ", "tab\tline\n", "日本語 😀", "▁mark▁ ", "a" * 3000, "word " * 4000, None, "Plain text here."]
 
@@ -58,3 +58,17 @@ def test_draws_have_the_chance_asked_for():
     for chance in (0.1, 0.5, 0.75):
         bits = np.unpackbits(skip_draws(chance, 7, 0, 20000).view(np.uint8))
         assert abs(bits.mean() - chance) < 0.003
+
+
+def test_words_merged_side_by_side(path):
+    with open(path, "rb") as file:
+        vocabulary = Vocabulary(file.read())
+    chance = np.random.default_rng(4)
+    words = ["".join(chance.choice(list("▁aeinrstlé.ŝ😀"), chance.integers(1, 21))) for _ in range(800)] + ["▁international"] * 50
+    limits, draws = chance.integers(0, 40, len(words)), chance.integers(0, 1 << 40, len(words), np.uint64)
+    codes = np.array([ord(c) for word in words for c in word], np.uint32)
+    ids, sizes, numbers = Merger(vocabulary).merge(codes, np.array([len(w) for w in words]), limits, draws)
+    for word, own, number, limit, draw in zip(words, np.split(ids, np.cumsum(sizes)), numbers, limits.tolist(), draws.tolist()):
+        parts, considered = merge_short(word, vocabulary.ranks, limit, draw)
+        wanted = [i for p in parts for i in ([vocabulary.ids[p]] if p in vocabulary.ids else vocabulary.bytes_of(p))]
+        assert (own.tolist(), number) == (wanted, considered)
