@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tensio.llm.batches import slices
@@ -26,7 +26,7 @@ from tensio.operators.staging import stage
 MASKS = ("111111", "1011111", "1101111", "1110111", "1111011", "1111101", "10011111", "10101111", "10110111",
          "10111011", "10111101", "11001111", "11010111", "11011011", "11011101", "11100111", "11101011", "11101101",
          "11110011", "11110101", "11111001", "111100011", "111100101", "111101001")
-SPAN = max(map(len, MASKS))
+SPAN, SHORTEST = max(map(len, MASKS)), min(map(len, MASKS))
 STRETCH = 16
 AGREE = 0.75
 TABLE_BITS = 26
@@ -52,7 +52,10 @@ def _places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, word hashes and window hashes of every passage."""
+    """``item_id``, word hashes and window hashes of every passage.
+
+    A passage shorter than all masks is one window, in which every word counts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -62,7 +65,9 @@ def _passages(benchmark: DataFrame) -> DataFrame:
                     own = words[a:b]
                     tokens.append(own.view(np.int64).tolist())
                     hits.append([{"hash": int(h), "at": i} for mask in MASKS
-                                 for i, h in enumerate(window_hashes(own, mask).view(np.int64).tolist())])
+                                 for i, h in enumerate(window_hashes(own, mask).view(np.int64).tolist())]
+                                if len(own) >= SHORTEST else [{"hash": int(h), "at": 0} for h in window_hashes(
+                                    own, "1" * len(own)).view(np.int64)] if len(own) else [])
                 yield pa.RecordBatch.from_arrays(
                     [part["item_id"], pa.array(tokens, pa.list_(pa.int64())),
                      pa.array(hits, pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())])))],
@@ -89,7 +94,7 @@ def _bit_table(passages: DataFrame) -> np.ndarray:
     return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
 
 
-def _regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def _regions(docs: DataFrame, table: np.ndarray, masks: tuple[str, ...]) -> DataFrame:
     """Stretches of documents around windows that the benchmark may have."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
@@ -99,7 +104,7 @@ def _regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
             for part in slices(batch):
                 words, _, bounds = word_hashes(part["text"])
                 starts, hashes = [], []
-                for mask in MASKS:
+                for mask in masks:
                     own = window_hashes(words, mask)
                     one, other = _places(own)
                     found = np.flatnonzero(present[one])
@@ -154,22 +159,28 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, agree: float = AGREE) -> Dat
     A document holds a passage if some ``STRETCH`` words in a row (or the whole
     passage, if shorter) agree in at least the share ``agree`` of places;
     A-Z count as a-z. Any such stretch is found if ``agree`` is ``AGREE`` or more,
-    except that passages of 6 words are found only whole and shorter ones are not
-    searched. Null
+    except that passages of 6 words or fewer are found only unchanged. Null
     and empty texts hold nothing. Rows with a null id are reported under null;
     repeated rows count once. Other columns are not read.
     """
     passages, _ = stage(_passages(benchmark), "passages")
-    regions, _ = stage(_regions(docs, _bit_table(passages)), "regions")
-
-    def hits(df: DataFrame, key: str, at: str) -> DataFrame:
-        return df.select(key, F.explode("hits").alias("h")).select(key, F.col("h.hash").alias("hash"),
-                                                                  F.col("h.at").alias(at))
-
-    laid = hits(regions, "place", "own_at").join(hits(passages, "item", "item_at"), "hash").select(
-        "place", "item", (F.col("own_at") - F.col("item_at")).alias("offset")).distinct()
-    pairs = laid.join(regions.drop("hits"), "place").join(passages.drop("hits"), "item").select(
-        "doc_id", "item_id", "offset", "region", "passage")
+    size = F.size("passage")
+    # a few lengths at most
+    short = [row[0] for row in passages.filter(size.between(1, SHORTEST - 1)).select(size).distinct().collect()]
+    regions, _ = stage(_regions(docs, _bit_table(passages), (*MASKS, *["1" * n for n in sorted(short)])), "regions")
+
+    def hits(df: DataFrame, key: str, at: str, *others: Column) -> DataFrame:
+        return df.select(key, *others, F.explode("hits").alias("h")).select(
+            "*", F.col("h.hash").alias("hash"), F.col("h.at").alias(at)).drop("h")
+
+    laid = hits(regions, "place", "own_at").join(hits(passages, "item", "item_at", size.alias("size")), "hash").select(
+        "place", "item", "size", (F.col("own_at") - F.col("item_at")).alias("offset")).distinct()
+    # of the region only the words beside the passage go on: a text that repeats a word has very many offsets
+    begin = F.greatest("offset", F.lit(0))
+    beside = F.slice("region", begin + 1, F.greatest(F.col("offset") + F.col("size") - begin, F.lit(0)))
+    pairs = laid.join(regions.drop("hits"), "place").select(
+        "doc_id", "item", F.least("offset", F.lit(0)).alias("offset"), beside.alias("region")).join(
+        passages.drop("hits"), "item").select("doc_id", "item_id", "offset", "region", "passage")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,10 +26,13 @@ ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 # kind, pattern, group whose length counts, least length
 FORMS = (("assign", ASSIGN, 2, 12), ("access", r"AKIA[A-Z0-9]+", 0, 18), ("hex", r"[0-9a-f]{16,}", 0, 16))
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
-# a word, a short word by itself, capitals, or a number; separators
-PART = (r"(?=[A-Z]?[a-z]*[aeiouy]|[AEIOUY])[A-Z]?[a-z]{2,}|(?<![A-Za-z0-9])[A-Za-z][a-z]?(?![A-Za-z0-9])"
-        r"|(?<![A-Za-z])[A-Z]{2,}(?![a-z])|(?<![0-9])[0-9]{1,8}(?![A-Za-z0-9])|[/_-]")
-CONSONANTS = "(?i)[bcdfghjklmnpqrstvwxz]{5}"
+# a word, a short word or version by itself, capitals before a word or by themselves, or a number; separators
+PART = (r"(?=[A-Z]?[a-z]*[aeiouy]|[AEIOUY])[A-Z]?[a-z]{2,}|(?<![A-Za-z0-9])[A-Za-z][a-z]?[0-9]{0,3}(?![A-Za-z0-9])"
+        r"|[A-Z]{2,5}(?=[A-Z][a-z]{2}|[^A-Za-z0-9]|$)|(?<![A-Za-z])[A-Z]{2,}(?![a-z])"
+        r"|(?<![0-9])[0-9]{1,8}(?![A-Za-z0-9])|[+/_-]")
+# runs of consonants that words don't have: shorter ones tell in tokens of one case and without separators
+CONSONANTS = "[bcdfghjklmnpqrstvwxz]{6}|(?<![A-Z])[BCDFGHJKLMNPQRSTVWXZ]{6}"
+ONE_CASE, FEWER_CONSONANTS = "^([a-z]+|[^a-z]+)$", "(?i)[bcdfghjklmnpqrstvwxz]{5}"
 FALSE_SHARE = 0.05
 BARS = 50
 LENGTHS = (20, 24, 28, 32, 40, 48, 64, 96)
@@ -101,7 +104,8 @@ def _battery(symbols: Column) -> Column:
 
 def readable(token: Column) -> Column:
     """Whether ``token`` is made of parts that read as words and numbers."""
-    return token.rlike("[A-Za-z]{3}") & ~token.rlike(CONSONANTS) & (F.regexp_replace(token, PART, "") == "")
+    return token.rlike("[A-Za-z]{3}") & ~token.rlike(CONSONANTS) & ~(
+        token.rlike(ONE_CASE) & token.rlike(FEWER_CONSONANTS)) & (F.regexp_replace(token, PART, "") == "")
 
 
 def _length_class(length: Column) -> Column:
@@ -134,16 +138,15 @@ def with_spans(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """``docs`` with ``base_spans`` (known forms) and ``all_spans`` (and random tokens), by start, then kind.
 
     A span has ``start``, ``kind`` (0 assign, 1 access, 2 hex, 3 random) and
-    ``end``. Random tokens that overlap a known form are left out: it covers
-    them. Null and empty texts have no spans. Every row is judged by itself,
+    ``end``. Random tokens that a known form covers whole are left out. Null and empty texts have no spans. Every row is judged by itself,
     so repeated rows get equal spans.
     """
     text = F.coalesce("text", F.lit(""))
     least = F.array(*[F.lit(b) for b in bars(docs, false_share)])
     base = F.concat(*[find(text, i, pattern, group, size) for i, (_, pattern, group, size) in enumerate(FORMS)])
     out = docs.withColumn("base_spans", F.array_sort(base)).withColumn("__tokens", find(text, 3, TOKEN, 0, 20, True))
-    secret = F.filter("__tokens", lambda t: ~F.exists("base_spans", lambda s: (s["start"] < t["end"]) & (
-        t["start"] < s["end"])) & ~readable(t["token"]) & (
+    secret = F.filter("__tokens", lambda t: ~F.exists("base_spans", lambda s: (s["start"] <= t["start"]) & (
+        t["end"] <= s["end"])) & ~readable(t["token"]) & (
         randomness(t["token"]) >= F.element_at(least, _length_class(F.length(t["token"])) + 1)))
     return out.withColumn("all_spans", F.array_sort(F.concat("base_spans", secret))).drop("__tokens")
 
@@ -168,7 +171,11 @@ def report(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by its kind in brackets, such as ``[assign]``."""
+    """``docs`` with every secret in ``text`` replaced by its kind in brackets, such as ``[assign]``.
+
+    Secrets that overlap are replaced as one, by the kind of the first. All
+    other columns stay as they are, whatever their names.
+    """
     text = F.col("text")
     empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
 
@@ -181,4 +188,9 @@ def redact(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate("all_spans", empty, step, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return with_spans(docs).withColumn("text", F.when(F.size("all_spans") > 0, clean).otherwise(text)).select(docs.columns)
+    # the other columns wait in one, so that none is taken for a column of spans
+    others = F.struct(F.lit(0).alias("_"), *[
+        F.col("`" + c.replace("`", "``") + "`").alias(c) for c in docs.columns if c != "text"])
+    found = with_spans(docs.select("text", others.alias("row")))
+    return found.withColumn("text", F.when(F.size("all_spans") > 0, clean).otherwise(text)).select(
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -32,7 +32,6 @@ from tensio.llm.batches import map_slices, slices, texts
 from tensio.operators.staging import stage
 
 HEAD = 200_000
-LONGEST_PIECE = 10
 FLUSH = 400_000
 EM_PASSES = 2
 URN = 2000.0
@@ -51,7 +50,7 @@ def initial_weights(model: bytes) -> dict[str, float]:
         if loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_byte(i) or loaded.is_unused(i):
             continue
         piece = loaded.id_to_piece(i).replace("▁", "").lower()
-        if piece and len(piece) <= LONGEST_PIECE:
+        if piece:
             scores[piece] = max(scores.get(piece, -math.inf), loaded.get_score(i))
     ranked = min(scores.values(), default=0.0) < -1000
     weights = {p: 1 / (50 - s) if ranked else math.exp(s) for p, s in scores.items()}
@@ -71,17 +70,20 @@ class Lattice:
 
     def __init__(self, weights: dict[str, float]):
         self.end = weights[END]
+        self.longest = max(map(len, weights))
         # beginnings of pieces are held with chance 0, so that a search stops where no piece goes on
         self.chances = {piece[:n]: 0.0 for piece in weights for n in range(1, len(piece))}
         self.chances |= {piece: math.exp(w) for piece, w in weights.items()}
         # one part in 10,000 is left for characters outside the vocabulary
         self.spelt = [1e-4 / 256 ** n for n in range(5)]
 
-    def forward(self, word: str, edges: list[tuple[int, str, float]] | None = None) -> tuple[list[float], float]:
+    def forward(self, word: str, edges: list[tuple[int, str, float]] | None = None,
+                scales: dict[int, float] | None = None) -> tuple[list[float], float]:
         """Probability of each beginning of ``word``, and the log of a scale that applies to the last of them.
 
         The scale keeps long words from vanishing: it is the log-space part of
-        the sum. ``edges`` gets the start, text and chance of every piece.
+        the sum. ``edges`` gets the start, text and chance of every piece,
+        ``scales`` the places where the scale changes and by how much.
         """
         find, size, scale = self.chances.get, len(word), 0.0
         sums = [1.0] + [0.0] * size
@@ -89,7 +91,9 @@ class Lattice:
             here = sums[start]
             if here < 1e-150:
                 scale += math.log(here)
-                for at in range(start, min(size, start + LONGEST_PIECE) + 1):
+                if scales is not None:
+                    scales[start] = here
+                for at in range(start, min(size, start + self.longest) + 1):
                     sums[at] /= here
                 here = 1.0
             char = word[start]
@@ -110,15 +114,10 @@ class Lattice:
         return math.log(sums[-1]) + scale + self.end
 
     def uses(self, word: str, into: dict[str, float]) -> None:
-        """Add the expected number of uses of each piece in ``word``.
-
-        Strings so long or odd that their probability needs scaling are left
-        out: they say little about how words are built.
-        """
+        """Add the expected number of uses of each piece in ``word``."""
         edges: list[tuple[int, str, float]] = []
-        sums, scale = self.forward(word, edges)
-        if scale:
-            return
+        scales: dict[int, float] = {}
+        sums, _ = self.forward(word, edges, scales)
         into[END] += 1.0
         after = [0.0] * len(word) + [1.0 / sums[-1]]
         at = len(edges) - 1
@@ -133,6 +132,10 @@ class Lattice:
                 into[piece] += before * chance
                 at -= 1
             after[start] = value
+            if start in scales:
+                # what comes before was summed on the former scale
+                for place in range(start, min(len(word), start + self.longest) + 1):
+                    after[place] /= scales[start]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:

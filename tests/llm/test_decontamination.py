@@ -52,3 +52,16 @@ def test_periodic_and_random_replacements(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in overlaps(docs, bench).collect()} == {(i, i) for i in range(40)}
+
+
+def test_short_passages_are_found_unchanged(spark):
+    docs = spark.createDataFrame([(1, "so One two three ends"), (2, "one two other three"), (3, "a b c d e f"), (4, "a b c x e f"),
+                                  (5, "one"), (6, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "one two three"), (2, "A b c d e f"), (3, "ends"), (4, "")], "item_id long, text string")
+    assert {tuple(r) for r in overlaps(docs, bench).collect()} == {(1, 1, 3), (3, 2, 6), (1, 3, 1)}
+
+
+def test_a_text_of_one_repeated_word(spark):
+    docs = spark.createDataFrame([(1, "la " * 100_000), (2, "la " * 9)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "la " * 20), (2, "do " * 20)], "item_id long, text string")
+    assert {tuple(r) for r in overlaps(docs, bench).collect()} == {(1, 1, 20)}
