@@ -132,7 +132,7 @@ class Lattice:
                 into[piece] += before * chance
                 at -= 1
             after[start] = value
-            if start in scales:
+            if scales and start in scales:
                 # what comes before was summed on the former scale
                 for place in range(start, min(len(word), start + self.longest) + 1):
                     after[place] /= scales[start]
