@@ -12,6 +12,14 @@ SLICE_ROWS = 512
 SLICE_BYTES = 4 << 20
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores more as make it none of ``df``'s columns."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS,
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of at most ``rows`` rows and about ``size`` bytes (one row at least)."""

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tensio.llm.batches import slices
+from tensio.llm.batches import free_name, slices
 from tensio.llm.words import mix, word_hashes
 from tensio.operators.staging import stage
 
@@ -204,6 +204,6 @@ def remove_overlapping(docs: DataFrame, benchmark: DataFrame, agree: float = AGR
     Rows are told apart by the hash of their text, so null and repeated ids do
     not matter.
     """
-    text_hash = F.xxhash64("text")
+    text_hash, held = F.xxhash64("text"), free_name(docs, "held")
     found = overlaps(docs.select(text_hash.alias("doc_id"), "text"), benchmark, agree)
-    return docs.join(found.select(F.col("doc_id").alias("__held")).distinct(), text_hash == F.col("__held"), "left_anti")
+    return docs.join(found.select(F.col("doc_id").alias(held)).distinct(), text_hash == F.col(held), "left_anti")

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tensio.llm.batches import map_slices, texts
+from tensio.llm.batches import free_name, map_slices, texts
 from tensio.llm.components import components
 from tensio.operators.staging import stage
 
@@ -203,7 +203,7 @@ def keep_one(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
     id cannot be told apart by it and all stay.
     """
     keep = near_groups(docs, width, radius).filter("doc_id = component_id").select("doc_id").distinct()
-    text_hash = "__text_hash"
+    text_hash = free_name(docs, "text_hash")
     kept = docs.join(keep, "doc_id", "left_semi").withColumn(text_hash, F.xxhash64("text"))
     return kept.dropDuplicates(["doc_id", text_hash]).drop(text_hash).unionByName(
         docs.filter("doc_id is null"))
