@@ -3,6 +3,11 @@
 ``run`` applies the stages to the ``documents`` table of a folder. Each stage's
 result is written below the session's shared checkpoint folder and read again,
 so a lost executor repeats part of one stage at most.
+
+All stages but the last return the columns of ``documents``, whatever their names.
+A null text counts as empty. Rows without an id are filtered and cleaned like
+others, but not deduplicated, as nothing tells them apart. Rows that repeat both
+id and text become one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
