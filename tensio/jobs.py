@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensio.operators.staging import new_folder, stage
-from tensio.plans import (allocation, basins, etl, faults, flows, forecast, maps, measures, name_search, reports,
+from tensio.plans import (allocation, areas, basins, etl, faults, flows, forecast, maps, measures, name_search, reports,
                           season, tiers)
 from tensio.plans.rollups import FactCube
 from tensio.session import configure
@@ -393,6 +393,12 @@ def facts_sector_filter(spark, root):
     return measures.facts_sector_filter(facts, _year(facts), names)
 
 
+def demand_by_area(spark, root):
+    """Distinct students per year and boundary area of their sector's centre."""
+    t = _t(spark, root)
+    return areas.demand_by_area(t.allocation_facts, _boundary_features(t.boundary_files))
+
+
 def active_sectors(spark, root):
     """Active sectors of the default year and their distinct students."""
     facts = _facts(spark, root)
