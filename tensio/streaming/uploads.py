@@ -32,6 +32,9 @@ from tensio.sources.tables import schema_of, typed
 MANIFEST_SCHEMA = T.StructType([T.StructField("export_id", T.StringType()),
                                 T.StructField("path", T.StringType())])
 
+# so that a batch has few exports, however many are waiting
+MANIFESTS_PER_BATCH = 20
+
 
 def _report_builders(year: int | None, sectors: Iterable[str] | None
                      ) -> dict[str, Callable[[FactCube], DataFrame]]:
@@ -63,7 +66,8 @@ def report_uploads(spark: SparkSession, manifest_dir: str, output_dir: str,
                    sectors: Iterable[str] | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes the waiting manifests and stops."""
-    stream = spark.readStream.schema(MANIFEST_SCHEMA).json(manifest_dir)
+    stream = spark.readStream.schema(MANIFEST_SCHEMA).option(
+        "maxFilesPerTrigger", MANIFESTS_PER_BATCH).json(manifest_dir)
     facts_schema = schema_of("allocation_facts")
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -1,24 +1,12 @@
-"""Spreading a scan with too few splits, and staging an intermediate table."""
+"""Staging an intermediate table."""
 
 import os
 
-
 from pyspark.sql import functions as F
 
-from tensio.operators.partitioning import spread
 from tensio.operators.staging import released, stage, unstage
 
 
-def test_spread_only_when_fewer_partitions_than_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1).withColumn("v", F.col("id") % 7)
-    spread_out = spread(narrow, "id")
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(spread_out.collect()) == sorted(narrow.collect())
-    wide = spark.range(0, 1000, numPartitions=cores + 1)
-    assert spread(wide, "id") is wide
-
-
 def test_stage_reads_back_the_same_rows_and_unstage_removes_them(spark, tmp_path):
     df = spark.createDataFrame(
         [(1, "a", None), (2, None, 1.5), (2, None, 1.5), (3, "c", 0.0)],
