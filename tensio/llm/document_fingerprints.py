@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tensio.llm.batches import map_slices
+from tensio.llm.batches import map_slices, slices
 from tensio.llm.words import mix, word_hashes
 
 BITS = 128
 BLOCKS = 8
 RADIUS = BLOCKS - 2
-QUERY_SPREAD = 8
+# fingerprints, and queries, of one front value that a task compares at once
+PART_CODES = 100_000
+PLACE = ["number", "front", "part", "kind", "high", "low"]
 CODE = StructType([StructField("high", LongType()), StructField("low", LongType())])
 _FACTORS = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -98,33 +100,69 @@ def _block(number: int) -> Column:
     return F.shiftright(source, 16 * (number % (BLOCKS // 2))).bitwiseAND(F.lit(0xFFFF))
 
 
-def near_counts(codes: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+def _loads(codes: DataFrame, part_codes: int) -> np.ndarray:
+    """How many of ``codes`` have each value of each block, where these are more than ``part_codes``.
+
+    A front value is held by no more fingerprints than either of its blocks, and
+    there are few block values, so this tells at little cost which fronts may be large.
+    """
+    blocks = F.explode(F.array(*[F.struct(F.lit(i).alias("block"), _block(i).alias("value")) for i in range(BLOCKS)]))
+    counts = codes.select(blocks.alias("b")).groupBy("b.block", "b.value").agg(F.count("*").alias("n"))
+    loads = np.zeros((BLOCKS, 1 << 16), np.int64)
+    for row in counts.filter(F.col("n") > part_codes).toLocalIterator():
+        loads[row.block, row.value] = row.n
+    return loads
+
+
+def _deal(df: DataFrame, query: bool, loads: list[np.ndarray], part_codes: int) -> DataFrame:
+    """The places of each fingerprint or query in the block tables: ``number``, ``front``, ``part``, ``kind``, code.
+
+    The fingerprints of a large front are cut into parts, and so are its
+    queries; every part of the one meets every part of the other.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(loads)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2048):
+                halves = [part[name].to_numpy().view(np.uint64) for name in ("high", "low")]
+                values = [(halves[i // 4] >> np.uint64(16 * (i % 4)) & np.uint64(0xFFFF)).astype(np.int64)
+                          for i in range(BLOCKS)]
+                draw = mix(mix(halves[0]) + halves[1])
+                for number, (a, b) in enumerate(combinations(range(BLOCKS), 2)):
+                    code_parts, query_parts = (
+                        np.minimum(load[a][values[a]], load[b][values[b]]) // part_codes + 1 for load in shared.value)
+                    own_parts, copies = (query_parts, code_parts) if query else (code_parts, query_parts)
+                    own = (draw % own_parts.astype(np.uint64)).astype(np.int64)
+                    rows = np.repeat(np.arange(len(own)), copies)
+                    other = np.arange(len(rows)) - np.repeat(np.cumsum(copies) - copies, copies)
+                    cell = other * query_parts[rows] + own[rows] if query else own[rows] * query_parts[rows] + other
+                    columns = [np.full(len(rows), number), (values[a] << 16 | values[b])[rows], cell,
+                               np.full(len(rows), 0 if query else 1), *[half.view(np.int64)[rows] for half in halves]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=PLACE)
+
+    return df.select("high", "low").mapInArrow(run, ", ".join(f"{name} long" for name in PLACE))
+
+
+def near_counts(codes: DataFrame, queries: DataFrame, radius: int = RADIUS, part_codes: int = PART_CODES) -> DataFrame:
     """For each query fingerprint, how many other fingerprints of ``codes`` lie within ``radius`` bits.
 
     Both tables have distinct rows of ``high`` and ``low``. Returns ``high``,
-    ``low`` and ``near``; a query without neighbours has no row. Every front
-    value is spread over several tasks: its fingerprints are split and the
-    queries, being fewer, are repeated.
+    ``low`` and ``near``; a query without neighbours has no row. A front value
+    that very many share is spread over tasks of about ``part_codes``
+    fingerprints and as many queries.
     """
     if radius > RADIUS:
         raise ValueError(f"the block tables find fingerprints within {RADIUS} bits at most")
     tables = list(combinations(range(BLOCKS), 2))
-    fronts = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("number"),
-                 F.shiftleft(_block(a), 16).bitwiseOR(_block(b)).alias("front"))
-        for i, (a, b) in enumerate(tables)])).alias("t")
-    part = F.pmod(F.xxhash64("high", "low"), F.lit(QUERY_SPREAD)).cast("int")
-    dealt = codes.select("high", "low", F.lit(1).alias("kind"), part.alias("part"), fronts).union(
-        queries.select("high", "low", F.lit(0).alias("kind"),
-                       F.explode(F.array(*[F.lit(i) for i in range(QUERY_SPREAD)])).alias("part"),
-                       "high", "low").select("high", "low", "kind", "part", fronts))
+    loads = [_loads(codes, part_codes), _loads(queries, part_codes)]
+    dealt = _deal(codes, False, loads, part_codes).union(_deal(queries, True, loads, part_codes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # rows come sorted by table and front, a front's queries before its fingerprints
         key, asked = None, np.zeros((0, 2), np.int64)
         for batch in batches:
-            rows = np.stack([batch[n].to_numpy() for n in ("number", "front", "part", "kind", "high", "low")],
-                            axis=1).astype(np.int64)
+            rows = np.stack([batch[n].to_numpy() for n in PLACE], axis=1)
             new = np.flatnonzero(np.any(rows[1:, :4] != rows[:-1, :4], axis=1)) + 1
             out, counts = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
             for a, b in zip([0, *new.tolist()], [*new.tolist(), len(rows)]):
@@ -155,8 +193,7 @@ def near_counts(codes: DataFrame, queries: DataFrame, radius: int = RADIUS) -> D
                 [pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.concatenate(counts))],
                 names=["high", "low", "near"])
 
-    flat = dealt.select("t.number", "t.front", "part", "kind", "high", "low")
-    ordered = flat.repartition("number", "front", "part").sortWithinPartitions(
+    ordered = dealt.repartition("number", "front", "part").sortWithinPartitions(
         "number", "front", "part", "kind")
     return ordered.mapInArrow(run, "high long, low long, near long").groupBy("high", "low").agg(
         F.sum("near").alias("near"))

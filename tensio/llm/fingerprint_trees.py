@@ -33,6 +33,8 @@ from tensio.llm.components import components
 from tensio.operators.staging import stage
 
 SEED = 42
+# fingerprints of one tree; a tree of this size takes about 50 MB
+TREE_CODES = 100_000
 
 
 def simhash(text: bytes, width: int) -> int:
@@ -144,34 +146,73 @@ def shard_keys(code: str, radius: int) -> F.Column:
     return F.array(*keys)
 
 
-def links(codes: DataFrame, radius: int) -> DataFrame:
-    """Spanning links ``(u, v)`` between distinct fingerprints (column ``code``) within ``radius``."""
-    dealt = codes.select("code", F.explode(shard_keys("code", radius)).alias("key")).select(
-        F.xxhash64("key.pair", "key.bits").alias("shard"), "key.pair", "key.bits", "code")
+def _grow(dealt: DataFrame, radius: int, limit: int | None) -> DataFrame:
+    """Links within each shard of ``dealt`` (``pair``, ``bits``, ``part``, ``code``).
 
+    Rows are ``u``, ``v`` and ``codes`` = 0. A shard with more than ``limit``
+    fingerprints yields one more row: its ``pair`` and ``bits`` as ``u`` and
+    ``v``, and how many fingerprints it has.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the rows come sorted by shard, so only one tree is alive at a time
-        key, tree = None, Tree(radius)
+        key, tree, seen = None, None, 0
         waiting = None  # the only fingerprint of a shard so far: most shards have no other
         for batch in batches:
-            pairs, bits = batch["pair"].to_pylist(), batch["bits"].to_pylist()
-            found_u, found_v = [], []
-            for pair, part, code in zip(pairs, bits, batch["code"].to_numpy().view(np.uint64).tolist()):
-                if key != (pair, part):
-                    key, tree, waiting = (pair, part), None, code
+            found: list[tuple[int, int]] = []
+            over: list[tuple[int, int, int]] = []
+            keys = zip(*[batch[name].to_pylist() for name in ("pair", "bits", "part")])
+            for shard, code in zip(keys, batch["code"].to_numpy().view(np.uint64).tolist()):
+                if key != shard:
+                    if limit and seen > limit:
+                        over.append((*key[:2], seen))
+                    key, tree, waiting, seen = shard, None, code, 1
+                    continue
+                seen += 1
+                if limit and seen > limit:
+                    tree = None
                     continue
                 if tree is None:
                     tree = Tree(radius)
                     tree.add(waiting)
-                for other in tree.add(code):
-                    found_u.append(code)
-                    found_v.append(other)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (found_u, found_v)],
-                names=["u", "v"])
+                found += [(code, other) for other in tree.add(code)]
+            yield _rows(found, over)
+        if limit and seen > limit:
+            yield _rows([], [(*key[:2], seen)])
+
+    shard = F.xxhash64("pair", "bits", "part")
+    ordered = dealt.withColumn("shard", shard).repartition("shard").sortWithinPartitions(
+        "shard", "pair", "bits", "part", "code")
+    return ordered.drop("shard").mapInArrow(run, "u long, v long, codes long")
+
 
-    sorted_shards = dealt.repartition("shard").sortWithinPartitions("shard", "pair", "bits", "code")
-    return sorted_shards.drop("shard").mapInArrow(run, "u long, v long")
+def _rows(found: list[tuple[int, int]], over: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
+    full = np.array(over, np.int64).reshape(-1, 3)
+    rows = np.concatenate([np.column_stack([pairs, np.zeros(len(pairs), np.int64)]), full])
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(column)) for column in rows.T],
+                                      names=["u", "v", "codes"])
+
+
+def links(codes: DataFrame, radius: int, limit: int = TREE_CODES) -> DataFrame:
+    """Spanning links ``(u, v)`` between distinct fingerprints (column ``code``) within ``radius``.
+
+    No tree holds many more than ``limit`` fingerprints. A larger shard is cut
+    into parts, and every two parts share a tree, so no link is lost.
+    """
+    dealt = codes.select("code", F.explode(shard_keys("code", radius)).alias("key")).select(
+        F.col("key.pair").cast("long").alias("pair"), "key.bits", F.lit(0).cast("long").alias("part"), "code")
+    found, _ = stage(_grow(dealt, radius, limit), "links")
+    near = found.filter("codes = 0").select("u", "v")
+    full = found.filter("codes > 0").select(
+        F.col("u").alias("pair"), F.col("v").alias("bits"), F.ceil(F.col("codes") * 2 / limit).alias("parts"))
+    if full.isEmpty():
+        return near
+    own = F.pmod(F.xxhash64("code"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: other != F.col("own"))
+    cut = dealt.drop("part").join(full, ["pair", "bits"]).withColumn("own", own).withColumn(
+        "other", F.explode(others)).select(
+        "pair", "bits", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"), "code")
+    return near.union(_grow(cut, radius, None).select("u", "v"))
 
 
 def near_groups(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
@@ -190,7 +231,8 @@ def near_groups(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
     roots = components(links(distinct, radius))
     rooted, _ = stage(distinct.join(roots.withColumnRenamed("node", "code"), "code", "left").select(
         "code", "first_id", F.coalesce("root", "code").alias("root")), "roots")
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # written first, so that the join below reads two plain shuffles, of which Spark splits a large group
+    least, _ = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "group-ids")
     groups = rooted.select("code", "root").join(least, "root").select("code", "component_id")
     return coded.join(groups, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")

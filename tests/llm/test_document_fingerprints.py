@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tensio.llm.document_fingerprints import likeness, near_counts, simhashes, with_codes
-from tensio.llm.words import word_hashes
+from tensio.llm.document_fingerprints import _FACTORS, likeness, near_counts, simhashes, with_codes
+from tensio.llm.words import mix, word_hashes
 
 
 def test_words_split_alike_wherever_they_stand():
@@ -38,8 +39,29 @@ def test_search_counts_what_all_pairs_give(spark):
     codes = list({c ^ sum({1 << rng.randrange(128) for _ in range(rng.randint(0, 5))}) for c in centres for _ in range(25)})
     signed = [tuple((part & (1 << 64) - 1) - ((part >> 63 & 1) << 64) for part in (c >> 64, c)) for c in codes]
     table = spark.createDataFrame(signed, "high long, low long")
-    got = {(r.high, r.low): r.near for r in near_counts(table, table.limit(40)).collect()}
-    for code, key in list(zip(codes, signed)):
-        if key in got:
-            assert got[key] == sum(0 < (code ^ c).bit_count() <= 6 for c in codes)
-    assert len(got) > 20
+    asked = spark.createDataFrame(signed[::3], "high long, low long")
+    want = {key: sum(0 < (code ^ c).bit_count() <= 6 for c in codes) for code, key in list(zip(codes, signed))[::3]}
+    assert sum(n > 0 for n in want.values()) > 20
+    for part_codes in (100_000, 4):  # with 4, most fronts are cut into parts
+        got = {(r.high, r.low): r.near for r in near_counts(table, asked, part_codes=part_codes).collect()}
+        assert got == {key: n for key, n in want.items() if n}
+
+
+def test_fingerprint_like_votes_counted_one_by_one():
+    rng = random.Random(3)
+    for text in ["a bb ccc dd e", "one", "", "x x x x", " ".join(rng.choices(["to", "be", "or", "not"], k=200))]:
+        words, lengths, _ = word_hashes(pa.array([text]))
+        run = min(3, len(words))
+        votes, total = [0] * 128, 0
+        for first in range(len(words) - run + 1 if run else 0):
+            term = int(words[first])
+            for k in range(1, run):
+                term = (term * 0x9E3779B97F4A7C15 + int(words[first + k])) % 2**64
+            weight = int(lengths[first:first + run].sum())
+            total += weight
+            for half, factor in enumerate(_FACTORS):
+                digest = int(mix(np.array([term], np.uint64), int(factor))[0])
+                for bit in range(64):
+                    votes[64 * half + bit] += weight * (digest >> bit & 1)
+        want = [sum(1 << bit for bit in range(64) if 2 * votes[64 * half + bit] > total) for half in (0, 1)]
+        assert simhashes(pa.array([text]))[0].tolist() == want

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tensio.llm.components import components
-from tensio.llm.fingerprint_trees import Tree, keep_one, near_groups, simhash
+from tensio.llm.fingerprint_trees import Tree, keep_one, links, near_groups, simhash
 
 SCHEMA = "doc_id long, text string, root string, code long"
 
@@ -76,6 +76,22 @@ def test_tree_joins_the_groups_that_all_pairs_join(spread):
     assert len({tree.group(i) for i in range(len(codes))}) == len(set(want))
 
 
+@pytest.mark.parametrize("limit", [12, 100_000])
+def test_large_shards_are_cut_without_losing_links(spark, limit):
+    rng = random.Random(4)
+    centres = [rng.getrandbits(64) for _ in range(3)]
+    codes = sorted({c ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(0, 6))}) for c in centres for _ in range(50)})
+    signed = [c - (c >> 63 << 64) for c in codes]
+    found = links(spark.createDataFrame([(c,) for c in signed], "code long"), 4, limit).collect()
+    assert all(((r.u ^ r.v) & 2**64 - 1).bit_count() <= 4 for r in found)
+    group = {c: c for c in signed}
+    for r in found:
+        old, new = group[r.u], group[r.v]
+        group = {c: new if g == old else g for c, g in group.items()}
+    want = slow_groups(codes, 4)
+    assert len(set(zip(want, group.values()))) == len(set(want)) == len(set(group.values()))
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     data = [(1, "a b", None, None)] * 3 + [(None, "a b", None, None), (None, "z z y", None, None)]
     got = near_groups(spark.createDataFrame(data, SCHEMA)).collect()
