@@ -544,6 +544,17 @@ def closure_shift(spark, root):
     return flows.closure_shift(t.request_rows, t.site_closures)
 
 
+def closure_settlement(spark, root):
+    """Where the applicants of closed residence-years end up, when full residences send students on."""
+    t = _t(spark, root)
+    return flows.closure_settlement(t.request_rows, t.site_closures, t.allocation_facts)
+
+
+def common_paths(spark, root):
+    """Paths through sectors that many students take over the rounds of a year."""
+    return flows.common_paths(_facts(spark, root))
+
+
 def residence_pressure_forecast(spark, root):
     """Next year's demand and pressure per residence, from the trend of past years."""
     return forecast.residence_pressure_forecast(_facts(spark, root))

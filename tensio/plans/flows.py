@@ -1,11 +1,16 @@
-"""Where students go next: after a round, and when a residence closes."""
+"""Where students go next: from sector to sector over the rounds, and when a residence closes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tensio.functions.nulls import ratio
 from tensio.operators.fill import DEFAULT_CHUNK_ROWS, fill_down
+from tensio.operators.staging import stage
 from tensio.plans.rollups import round_number
 
 
@@ -28,6 +33,33 @@ def round_flow(facts: DataFrame) -> DataFrame:
     return pairs.groupBy("year", "round_no", "sector", "next_round", "next_sector").agg(F.count("*").alias("students"))
 
 
+def common_paths(facts: DataFrame, least_share: float = 0.001, longest: int = 5) -> DataFrame:
+    """Paths through sectors that at least ``least_share`` of the students take within a year.
+
+    ``path`` lists the sectors asked for round after round, several in one round
+    together. A student takes a path who asks for its sectors in this order;
+    rounds and sectors between don't matter. ``longest`` is the most sectors of a
+    path. ``students`` counts each student once a year, ``share`` is of all who
+    asked in a known round.
+    """
+    rounds = facts.select("year", "sector", "student", round_number("round_label").alias("round_no")).dropna().groupBy(
+        "year", "student", "round_no").agg(F.array_sort(F.collect_set("sector")).alias("sectors"))
+    # a student has few rounds in a year
+    taken, _ = stage(rounds.groupBy("year", "student").agg(
+        F.array_sort(F.collect_list(F.struct("round_no", "sectors")))["sectors"].alias("sequence")).select("sequence"), "paths")
+    students = taken.count()
+    if not students:
+        return taken.select(F.col("sequence").alias("path"), F.lit(0).cast("bigint").alias("students"), F.lit(0.0).alias("share"))
+    found = PrefixSpan(minSupport=least_share, maxPatternLength=longest).findFrequentSequentialPatterns(taken)
+    return found.select(F.col("sequence").alias("path"), F.col("freq").alias("students"), (F.col("freq") / students).alias("share"))
+
+
+def _asked(request_rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """Distinct ``residence``, ``year`` and ``student`` of the raw requests, closed residences included."""
+    named = fill_down(request_rows.select("row_no", "residence", "year", "student"), "residence", "row_no", chunk_rows=chunk_rows)
+    return named.select("residence", "year", "student").dropna().distinct()
+
+
 def closure_shift(request_rows: DataFrame, closures: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Where else the applicants of each closed residence-year asked for a room that year.
 
@@ -35,10 +67,8 @@ def closure_shift(request_rows: DataFrame, closures: DataFrame, chunk_rows: int
     asked there, and one with a null ``other_residence`` for those who asked
     nowhere else (0 included).
     """
-    named = fill_down(request_rows.select("row_no", "residence", "year", "student"), "residence", "row_no", chunk_rows=chunk_rows)
-    asked = named.select("residence", "year", "student").where(
-        F.col("residence").isNotNull() & F.col("year").isNotNull() & F.col("student").isNotNull()).distinct()
-    closed = closures.select("residence", "year").where(F.col("residence").isNotNull() & F.col("year").isNotNull()).distinct()
+    asked = _asked(request_rows, chunk_rows)
+    closed = closures.select("residence", "year").dropna().distinct()
     applicants = closed.join(asked, ["residence", "year"], "left")
     others = asked.join(closed, ["residence", "year"], "left_anti").groupBy("year", "student").agg(
         F.collect_list("residence").alias("others"))
@@ -50,3 +80,56 @@ def closure_shift(request_rows: DataFrame, closures: DataFrame, chunk_rows: int
         F.array(F.struct(F.lit(None).cast("string").alias("name"), alone.alias("n"))))
     return found.select("residence", "year", F.explode(entries).alias("entry")).groupBy(
         "residence", "year", F.col("entry.name").alias("other_residence")).agg(F.sum("entry.n").alias("students"))
+
+
+def shared_requests(asked: DataFrame) -> DataFrame:
+    """Students who ask for both of two residences in a year: ``year, residence, other_residence, students``."""
+    # a student asks for few residences, so the pairs of one student stay few
+    lists = asked.groupBy("year", "student").agg(F.collect_set("residence").alias("all")).where(F.size("all") > 1)
+    first = lists.select("year", "all", F.explode("all").alias("residence"))
+    return first.select("year", "residence", F.explode("all").alias("other_residence")).where(
+        "residence <> other_residence").groupBy("year", "residence", "other_residence").agg(F.count("*").alias("students"))
+
+
+def closure_settlement(request_rows: DataFrame, closures: DataFrame, facts: DataFrame, moves: int = 8,
+                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Where the applicants of each closed residence-year end up, when full residences send students on.
+
+    Applicants move to the residences that share most requests with the one they
+    leave, in proportion. A residence keeps the share of arrivals that its places
+    are of its demand (all, if it has places enough; none, if it is closed or has
+    no places), and the others move on, up to ``moves`` times. One row per
+    closure and residence that keeps anyone, with the ``share`` of the closed
+    one's applicants and their number ``students``; the row with a null
+    ``other_residence`` holds those who find no room. Shares sum to 1.
+    """
+    asked, _ = stage(_asked(request_rows, chunk_rows), "asked")
+    closed = closures.select("residence", "year").dropna().distinct()
+    demand = asked.groupBy("year", "residence").agg(F.count("*").alias("demand"))
+    offered = facts.where("year is not null and residence is not null").groupBy("year", "residence").agg(
+        F.max("places_total").alias("places"))
+    kept = demand.join(offered, ["year", "residence"]).join(closed, ["year", "residence"], "left_anti").select(
+        "year", F.col("residence").alias("other_residence"),
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(ratio("places", "demand"), F.lit(0.0)))).alias("kept"))
+    # one row per pair of residences: the window holds the partners of one residence
+    leaving = Window.partitionBy("year", "residence")
+    ways, _ = stage(shared_requests(asked).withColumn("part", F.col("students") / F.sum("students").over(leaving)).join(
+        kept, ["year", "other_residence"], "left").select(
+        "year", F.col("residence").alias("at"), "other_residence", "part", F.coalesce("kept", F.lit(0.0)).alias("kept")), "ways")
+    moving = closed.select("year", "residence", F.col("residence").alias("at"), F.lit(1.0).alias("moving"))
+    arrivals = []
+    for _ in range(moves):
+        arrived, _ = stage(moving.join(ways, ["year", "at"]).groupBy("year", "residence", "other_residence", "kept").agg(
+            F.sum(F.col("moving") * F.col("part")).alias("arrived")), "arrived")
+        arrivals.append(arrived)
+        moving = arrived.select("year", "residence", F.col("other_residence").alias("at"),
+                                (F.col("arrived") * (1 - F.col("kept"))).alias("moving")).where("moving > 0")
+    settled = reduce(DataFrame.union, arrivals).where("kept > 0").groupBy("year", "residence", "other_residence").agg(
+        F.sum(F.col("arrived") * F.col("kept")).alias("share"))
+    placed = settled.groupBy("year", "residence").agg(F.sum("share").alias("placed"))
+    without = closed.join(placed, ["year", "residence"], "left").select(
+        "year", "residence", F.lit(None).cast("string").alias("other_residence"),
+        F.greatest(F.lit(0.0), 1 - F.coalesce("placed", F.lit(0.0))).alias("share"))
+    return settled.union(without).join(demand, ["year", "residence"], "left").select(
+        "residence", "year", "other_residence", F.round("share", 6).alias("share"),
+        F.round(F.col("share") * F.coalesce("demand", F.lit(0)), 3).alias("students"))
