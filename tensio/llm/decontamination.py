@@ -91,15 +91,20 @@ def _bit_table(passages: DataFrame) -> np.ndarray:
     table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
     for row in cells.toLocalIterator():
         table[row.cell] = row.bits
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+    return table
+
+
+def _marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the table's bit is set at each place. The table stays packed: every Python worker holds one."""
+    return (table[places >> np.uint64(5)] >> (places & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
 def _regions(docs: DataFrame, table: np.ndarray, masks: tuple[str, ...]) -> DataFrame:
     """Stretches of documents around windows that the benchmark may have."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = np.unpackbits(shared.value).view(bool)
+        present = shared.value
         for batch in batches:
             for part in slices(batch):
                 words, _, bounds = word_hashes(part["text"])
@@ -107,8 +112,8 @@ def _regions(docs: DataFrame, table: np.ndarray, masks: tuple[str, ...]) -> Data
                 for mask in masks:
                     own = window_hashes(words, mask)
                     one, other = _places(own)
-                    found = np.flatnonzero(present[one])
-                    found = found[present[other[found]]]
+                    found = np.flatnonzero(_marked(present, one))
+                    found = found[_marked(present, other[found])]
                     # a window must end in the document where it starts
                     last = bounds[np.searchsorted(bounds, found, side="right")]
                     found = found[found + len(mask) <= last]
