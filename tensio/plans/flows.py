@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from tensio.operators.fill import DEFAULT_CHUNK_ROWS, fill_down
 from tensio.operators.staging import stage
 from tensio.plans.rollups import round_number
 
+# closed residences of a year that are followed in one array
+LANE = 64
+# the ways of a year are dealt into blocks by where they lead; more than ``BLOCK_WAYS`` of all ways add one
+BLOCKS = 16
+BLOCK_WAYS = 16_000_000
+ARRIVED = pa.schema([("year", pa.int32()), ("lane", pa.int32()), ("at", pa.int32()), ("shares", pa.list_(pa.float64()))])
+
 
 def round_flow(facts: DataFrame) -> DataFrame:
     """Students of each round and sector by the round and sector of their next request.
@@ -91,6 +99,29 @@ def shared_requests(asked: DataFrame) -> DataFrame:
         "residence <> other_residence").groupBy("year", "residence", "other_residence").agg(F.count("*").alias("students"))
 
 
+def _arriving(ways: pa.Table, moving: pa.Table) -> pa.Table:
+    """Shares of the applicants of up to ``LANE`` closed residences that arrive at each residence of ``ways``."""
+    here, shares = moving["at"].to_numpy(), pc.list_flatten(moving["shares"]).to_numpy().reshape(-1, LANE)
+    if not len(here) or not ways.num_rows:
+        return ARRIVED.empty_table()
+    to = ways["to"].to_numpy()
+    order = np.argsort(to, kind="stable")
+    to, at, part = to[order], ways["at"].to_numpy()[order], ways["part"].to_numpy()[order]
+    start = np.zeros((max(at.max(), here.max()) + 1, LANE))
+    np.add.at(start, here, shares)
+    names, place = np.unique(to, return_inverse=True)
+    arrived = np.zeros((len(names), LANE))
+    for i in range(0, len(to), 1 << 14):
+        cut = slice(i, i + (1 << 14))
+        first = np.flatnonzero(np.diff(place[cut], prepend=-1))
+        arrived[place[cut][first]] += np.add.reduceat(start[at[cut]] * part[cut, None], first)
+    some = arrived.any(axis=1)
+    count = int(some.sum())
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * LANE, pa.int32()), pa.array(arrived[some].ravel()))
+    keys = [pa.array(np.full(count, ways[key][0].as_py()), pa.int32()) for key in ("year", "lane")]
+    return pa.table([*keys, pa.array(names[some], pa.int32()), lists], schema=ARRIVED)
+
+
 def closure_settlement(request_rows: DataFrame, closures: DataFrame, facts: DataFrame, moves: int = 8,
                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Where the applicants of each closed residence-year end up, when full residences send students on.
@@ -102,34 +133,53 @@ def closure_settlement(request_rows: DataFrame, closures: DataFrame, facts: Data
     closure and residence that keeps anyone, with the ``share`` of the closed
     one's applicants and their number ``students``; the row with a null
     ``other_residence`` holds those who find no room. Shares sum to 1.
+
+    The closures of a year are followed together, ``LANE`` in one array per
+    residence, so a way between two residences is read once for all of them.
     """
     asked, _ = stage(_asked(request_rows, chunk_rows), "asked")
-    closed = closures.select("residence", "year").dropna().distinct()
     demand = asked.groupBy("year", "residence").agg(F.count("*").alias("demand"))
+    closed = closures.select("residence", "year").dropna().distinct().join(demand, ["year", "residence"], "left")
     offered = facts.where("year is not null and residence is not null").groupBy("year", "residence").agg(
         F.max("places_total").alias("places"))
-    kept = demand.join(offered, ["year", "residence"]).join(closed, ["year", "residence"], "left_anti").select(
-        "year", F.col("residence").alias("other_residence"),
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(ratio("places", "demand"), F.lit(0.0)))).alias("kept"))
+    # windows over one row per residence of a year, and over its closures
+    named = Window.partitionBy("year").orderBy("residence")
+    closed, _ = stage(closed.withColumn("number", F.row_number().over(named) - 1), "closed")
+    kept = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(ratio("places", "demand"), F.lit(0.0))))
+    sites, _ = stage(demand.join(offered, ["year", "residence"], "left").join(
+        closed.select("year", "residence", F.lit(True).alias("closed")), ["year", "residence"], "left").select(
+        "year", "residence", (F.row_number().over(named) - 1).alias("site"),
+        F.when(F.col("closed"), 0.0).otherwise(kept).alias("kept")), "sites")
+
     # one row per pair of residences: the window holds the partners of one residence
     leaving = Window.partitionBy("year", "residence")
-    ways, _ = stage(shared_requests(asked).withColumn("part", F.col("students") / F.sum("students").over(leaving)).join(
-        kept, ["year", "other_residence"], "left").select(
-        "year", F.col("residence").alias("at"), "other_residence", "part", F.coalesce("kept", F.lit(0.0)).alias("kept")), "ways")
-    moving = closed.select("year", "residence", F.col("residence").alias("at"), F.lit(1.0).alias("moving"))
-    arrivals = []
+    left = sites.select("year", "residence", F.col("site").alias("at"), (1 - F.col("kept")).alias("leaves")).where("leaves > 0")
+    reached = sites.select("year", F.col("residence").alias("other_residence"), F.col("site").alias("to"))
+    lanes = closed.select("year", F.expr(f"number div {LANE}").cast("int").alias("lane")).distinct()
+    ways, _ = stage(shared_requests(asked).join(closed.select("year").distinct(), "year", "left_semi").withColumn(
+        "part", F.col("students") / F.sum("students").over(leaving)).join(left, ["year", "residence"]).join(
+        reached, ["year", "other_residence"]).select("year", "at", "to", (F.col("part") * F.col("leaves")).alias("part")), "ways")
+    blocks = BLOCKS + ways.count() // BLOCK_WAYS
+    by_block = ways.join(lanes, "year").withColumn("block", F.pmod("to", F.lit(blocks))).groupBy("year", "lane", "block")
+
+    begin = closed.join(sites, ["year", "residence"]).select(
+        "year", F.expr(f"number div {LANE}").cast("int").alias("lane"), F.col("site").alias("at"),
+        F.transform(F.sequence(F.lit(0), F.lit(LANE - 1)), lambda i: (i == F.col("number") % LANE).cast("double")).alias("shares"))
+    # those who ever arrive within n moves come from the start, or from where they arrived within n - 1
+    moving = begin
     for _ in range(moves):
-        arrived, _ = stage(moving.join(ways, ["year", "at"]).groupBy("year", "residence", "other_residence", "kept").agg(
-            F.sum(F.col("moving") * F.col("part")).alias("arrived")), "arrived")
-        arrivals.append(arrived)
-        moving = arrived.select("year", "residence", F.col("other_residence").alias("at"),
-                                (F.col("arrived") * (1 - F.col("kept"))).alias("moving")).where("moving > 0")
-    settled = reduce(DataFrame.union, arrivals).where("kept > 0").groupBy("year", "residence", "other_residence").agg(
-        F.sum(F.col("arrived") * F.col("kept")).alias("share"))
-    placed = settled.groupBy("year", "residence").agg(F.sum("share").alias("placed"))
-    without = closed.join(placed, ["year", "residence"], "left").select(
-        "year", "residence", F.lit(None).cast("string").alias("other_residence"),
+        everywhere = moving.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("year", "lane", "block")
+        arrived, _ = stage(by_block.cogroup(everywhere).applyInArrow(
+            _arriving, "year int, lane int, at int, shares array<double>"), "arrived")
+        moving = begin.union(arrived)
+
+    settled = arrived.join(sites.where("kept > 0").select("year", F.col("site").alias("at"), "kept", F.col("residence").alias(
+        "other_residence")), ["year", "at"]).select("year", "lane", "other_residence", "kept", F.posexplode("shares")).where("col > 0").select(
+        "year", (F.col("lane") * LANE + F.col("pos")).alias("number"), "other_residence", (F.col("col") * F.col("kept")).alias("share"))
+    placed = settled.groupBy("year", "number").agg(F.sum("share").alias("placed"))
+    without = closed.join(placed, ["year", "number"], "left").select(
+        "year", "number", F.lit(None).cast("string").alias("other_residence"),
         F.greatest(F.lit(0.0), 1 - F.coalesce("placed", F.lit(0.0))).alias("share"))
-    return settled.union(without).join(demand, ["year", "residence"], "left").select(
+    return settled.union(without).join(closed, ["year", "number"]).select(
         "residence", "year", "other_residence", F.round("share", 6).alias("share"),
         F.round(F.col("share") * F.coalesce("demand", F.lit(0)), 3).alias("students"))

@@ -7,6 +7,8 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from tensio.operators.staging import stage
+from tensio.plans import flows
 from tensio.plans.flows import closure_settlement, common_paths
 from tensio.sources.tables import schema_of
 
@@ -76,3 +78,36 @@ def test_settlement_like_the_matrix_solution(spark):
                 assert found.students == pytest.approx(share * len(students[closed]), abs=1e-3)
         assert got.pop((2023, closed, None)).share == pytest.approx(1 - row.sum(), abs=1e-6)
     assert [(key, r.share, r.students) for key, r in got.items()] == [((2021, "R1", None), 1.0, 0.0)]
+
+
+def test_closures_of_a_year_are_followed_together(spark, monkeypatch):
+    chance = random.Random(9)
+    names = [f"R{i:02d}" for i in range(90)]
+    shut = names[:70]
+    requests = [(f"s{n}", site) for n in range(400) for site in chance.sample(names, 3)]
+    asked = table(spark, "request_rows", [{"row_no": i, "residence": site, "year": 2023, "student": who}
+                                          for i, (who, site) in enumerate(requests)])
+    facts = table(spark, "allocation_facts", [{"fact_id": i, "year": 2023, "residence": site, "places_total": 5.0}
+                                              for i, site in enumerate(names)])
+    rows = []
+
+    def counted(df, label, *more):
+        found = stage(df, label, *more)
+        if label == "arrived":
+            rows.append(found[0].count())
+        return found
+
+    monkeypatch.setattr(flows, "stage", counted)
+    got = {(r.residence, r.other_residence): r.share for r in closure_settlement(
+        asked, table(spark, "site_closures", [{"residence": site, "year": 2023} for site in shut]), facts, 3).collect()}
+    assert len(rows) == 3 and max(rows) <= 2 * len(names)
+
+    students = {site: {who for who, other in requests if other == site} for site in names}
+    shared = np.array([[len(students[a] & students[b]) if a != b else 0 for b in names] for a in names], float)
+    step = shared / shared.sum(axis=1, keepdims=True)
+    kept = np.array([0 if site in shut else min(1, 5 / len(students[site])) for site in names])
+    onward = step * (1 - kept)
+    ends = (np.eye(90) + onward + onward @ onward) @ (step * kept)
+    want = {(site, other): share for site, row in zip(shut, ends) for other, share in zip(names, row) if share}
+    want |= {(site, None): 1 - row.sum() for site, row in zip(shut, ends)}
+    assert got == pytest.approx(want, abs=1e-6)
