@@ -16,7 +16,7 @@ from tensio.llm import (decontamination, fingerprint_trees, pair_bounds, pair_me
                         secret_scan, sharding, toxicity, word_lattice)
 from tensio.operators.staging import stage
 
-# labelled documents that a classifier is fitted on at most
+# labelled documents that the quality classifier is fitted on at most
 LABELLED_ROWS = 30_000
 
 
@@ -82,7 +82,9 @@ def _judged(scored: DataFrame, threshold: float) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; rows of the held-out fold take no part in fitting."""
     docs = table(spark, folder, "documents")
-    model = toxicity.fit(labelled(spark, folder, docs, "toxic"))
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
+    words = toxicity.reduced(docs.filter(fold(3) != 1).select("doc_id", "text"))
+    model = toxicity.learn(words.join(labels, "doc_id"))
     return _judged(toxicity.score(docs, model), 0.7)
 
 

@@ -60,13 +60,13 @@ def features(text: bytes, pair) -> tuple[float, ...]:
     return 1.0, 10 * (bad - good) / len(text), (good + bad) / 2 / len(text)
 
 
-def logistic(rows: np.ndarray, wanted: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a ridge-regularised logistic regression, by Newton's method."""
+def logistic(rows: np.ndarray, wanted: np.ndarray, ridge: float = 1.0, times: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weights of a ridge-regularised logistic regression, by Newton's method; each row counts ``times``."""
     weights = np.zeros(rows.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (wanted - chance) - ridge * weights
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + ridge * np.eye(rows.shape[1])
+        slope = rows.T @ (times * (wanted - chance)) - ridge * weights
+        curve = (rows * (times * chance * (1 - chance))[:, None]).T @ rows + ridge * np.eye(rows.shape[1])
         step = np.linalg.solve(curve, slope)
         weights += step
         if np.abs(step).max() < 1e-8:

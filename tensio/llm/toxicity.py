@@ -10,7 +10,7 @@ word has the token's outline. The restored words are then looked up among the wo
 that mark toxic texts, and a logistic curve turns what was found into a
 probability.
 
-Everything is learned from labelled texts: which words tell, the character
+Everything is learned from all labelled texts: which words tell, the character
 model, and the curve.
 """
 
@@ -19,22 +19,23 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tensio.llm.batches import map_slices, slices
 from tensio.llm.quality import logistic
 from tensio.operators.staging import stage
 
-SAMPLE_ROWS = 24000
 TRIGRAMS = 50000
 PREFIXES = (4, 5, 6)
 CACHE = 200_000
+GROUPS = ("clean0", "toxic0", "clean1", "toxic1")
 
 # Letters that a character may stand for
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
@@ -172,100 +173,142 @@ class Reader:
 
     def features(self, text: str) -> tuple[float, float, float]:
         """1, the strongest word's log odds, and how many different tokens tell (log scale)."""
-        text = text.lower()
+        return self.judge(*parts(text))
+
+    def judge(self, tokens: Iterable[str], runs: Iterable[str]) -> tuple[float, float, float]:
+        """The features of a text that has these different tokens and runs of single characters."""
         known = self.known
         found = []
-        for token in set(text.split()):
+        for token in tokens:
             value = known.get(token)
             if value is None:
                 value = self.token(token)
             if value:
                 found.append(value)
-        for run in SPACED.finditer(text):
-            found += self.spaced(run[0])
+        for run in runs:
+            found += self.spaced(run)
         return 1.0, max(found, default=0.0), math.log1p(len(found))
 
 
-def _counts(sample: DataFrame) -> DataFrame:
-    """Texts of each label that hold each feature, and the uses of each letter trigram."""
+def parts(text: str) -> tuple[set[str], list[str]]:
+    """The different tokens of a text in lower case, and its runs of single characters with white space between."""
+    text = text.lower()
+    return set(text.split()), [run[0] for run in SPACED.finditer(text)]
+
+
+def reduced(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``tokens`` and ``runs`` (see ``parts``, separated by spaces) in place of ``text``, which is not null.
+
+    This is all that is learned from, and takes less room than the texts when labels are joined.
+    """
+    others = [name for name in docs.columns if name != "text"]
+
+    def make():
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = [parts(text) for text in batch["text"].to_pylist()]
+            return pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in others), pa.array([" ".join(tokens) for tokens, _ in found], pa.string()),
+                 pa.array([" ".join("".join(run.split()) for run in runs) for _, runs in found], pa.string())],
+                names=[*others, "tokens", "runs"])
+        return work
+
+    fields = [field for field in docs.schema if field.name != "text"]
+    return map_slices(docs.filter(F.col("text").isNotNull()), make,
+                      StructType(fields).add("tokens", "string").add("runs", "string"))
+
+
+def _counts(rows: DataFrame) -> DataFrame:
+    """For each feature, the texts that hold it: ``clean0`` and ``toxic0`` in one half, ``clean1`` and ``toxic1`` in the other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            rows = [(name, *map(seen[name].__getitem__, (0, 1, 2))) for name in seen]
-            columns = list(zip(*rows)) or [(), (), (), ()]
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(
-                pa.array(c, pa.int64()) for c in columns[1:])], names=["name", "clean", "toxic", "uses"])
-
-        seen: dict[str, list[int]] = {}
+        def flush() -> Iterator[pa.RecordBatch]:
+            for group, counter in enumerate(seen):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(counter), pa.string()), pa.array([group] * len(counter), pa.int32()),
+                     pa.array(list(counter.values()), pa.int64())], names=["name", "group", "texts"])
+                counter.clear()
+
+        seen = [Counter() for _ in GROUPS]
         for batch in batches:
             for part in slices(batch):
-                for text, label in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
-                    words = {token.strip(PUNCTUATION) for token in text.lower().split()} - {""}
-                    for name in {name for word in words for name in word_features(word)}:
-                        seen.setdefault(name, [0, 0, 0])[label] += 1
-                    grams = Counter()
-                    for word in words:
-                        if word.isalpha():
-                            edged = f"^^{word}$"
-                            grams.update(edged[i:i + 3] for i in range(len(edged) - 2))
-                    for gram, n in grams.items():
-                        seen.setdefault(f"\x00{gram}", [0, 0, 0])[2] += n
-                if len(seen) > 300_000:
-                    yield flush()
-        yield flush()
-
-    return sample.mapInArrow(run, "name string, clean long, toxic long, uses long").groupBy("name").agg(
-        *[F.sum(c).alias(c) for c in ("clean", "toxic", "uses")])
-
-
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit on columns ``doc_id``, ``text`` and ``toxic`` (0 or 1; other values and null texts are skipped).
-
-    Learns from about ``sample_rows`` texts at most, chosen by the hash of
-    their id: half of them for words and characters, half for the curve. Keeps
-    every telling feature of the sample, in which each is in 4 toxic texts at
-    least, and the ``TRIGRAMS`` commonest trigrams.
-    Without rows of both labels every text scores 0.5.
+                for tokens, half, label in zip(*(part[name].to_pylist() for name in ("tokens", "half", "toxic"))):
+                    words = {token.strip(PUNCTUATION) for token in tokens.split()} - {""}
+                    counter = seen[2 * half + label]
+                    counter.update(words)
+                    for n in PREFIXES:
+                        counter.update({word[:n] + "*" for word in words if len(word) > n})
+                if sum(map(len, seen)) > 300_000:
+                    yield from flush()
+        yield from flush()
+
+    return rows.select("tokens", "half", "toxic").mapInArrow(run, "name string, group int, texts long").groupBy("name").agg(
+        *[F.sum(F.when(F.col("group") == i, F.col("texts")).otherwise(0)).alias(group) for i, group in enumerate(GROUPS)])
+
+
+def _trigrams(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``uses`` of the letter trigrams, from the words that texts hold (``counts``)."""
+    edged = F.concat(F.lit("^^"), "name", F.lit("$"))
+    return counts.filter(F.col("name").rlike(r"^\p{L}+$")).select(
+        sum(F.col(group) for group in GROUPS).alias("texts"), F.explode(F.transform(
+            F.sequence(F.lit(1), F.length("name") + 1), lambda i: F.substring(edged, i, F.lit(3)))).alias("gram")).groupBy(
+        "gram").agg(F.sum("texts").alias("uses"))
+
+
+def _odds(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
+    """Log odds of a telling feature; null if it doesn't tell."""
+    odds = F.log((toxic + 0.2) / (all_toxic + 0.4)) - F.log((clean + 0.2) / (all_clean + 0.4))
+    expected = (toxic + clean) * (all_toxic / max(1, all_toxic + all_clean))
+    return F.when((odds > 2.5) & (toxic > expected + 4 * F.sqrt(expected)) & (toxic >= 4), odds)
+
+
+def fit(labelled: DataFrame) -> Model:
+    """Fit on columns ``doc_id``, ``text`` and ``toxic`` (0 or 1; other values and null texts are skipped); see ``learn``."""
+    return learn(reduced(labelled.select("doc_id", "text", "toxic")))
+
+
+def learn(labelled: DataFrame) -> Model:
+    """Fit on every row of ``reduced`` texts with ``doc_id`` and ``toxic`` (0 or 1; other values are skipped).
+
+    Keeps every telling feature, in 4 toxic texts at least, and the
+    ``TRIGRAMS`` commonest trigrams. For the curve each half of the texts is
+    judged by the words of the other half, so that no text vouches for its own
+    words. Without rows of both labels every text scores 0.5.
     """
-    usable = labelled.filter(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select(
-        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id", F.lit(7)).alias("draw"))
-    rows = usable.agg(F.count("*")).first()[0]
-    share = min(1.0, sample_rows / max(1, rows))
-    sample = usable.filter(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    first_half = F.pmod(F.shiftright("draw", 20), F.lit(2)) == 0
-    totals = dict(sample.filter(first_half).groupBy("toxic").count().collect())
-    if len(totals) < 2:
+    rows, _ = stage(labelled.filter(F.col("toxic").isin(0, 1)).select(
+        "tokens", "runs", F.col("toxic").cast("int").alias("toxic"),
+        F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2)).cast("int").alias("half")), "labelled-words")
+    totals = {(row.half, row.toxic): row["count"] for row in rows.groupBy("half", "toxic").count().collect()}
+    if len({label for _, label in totals}) < 2:
         return Model()
-    counts, _ = stage(_counts(sample.filter(first_half)), "word-labels")
-    clean, toxic = totals[0], totals[1]
-    odds = F.log((F.col("toxic") + 0.2) / (toxic + 0.4)) - F.log((F.col("clean") + 0.2) / (clean + 0.4))
-    expected = (F.col("toxic") + F.col("clean")) * (toxic / (toxic + clean))
-    telling = counts.filter(~F.col("name").startswith("\x00")).withColumn("odds", odds).filter(
-        (F.col("odds") > 2.5) & (F.col("toxic") > expected + 4 * F.sqrt(expected))
-        & (F.col("toxic") >= 4)).orderBy("name")
-    telling = {row.name: row.odds for row in telling.select("name", "odds").collect()}
-    grams = Counter({row.name[1:]: row.uses for row in counts.filter(F.col("name").startswith("\x00")).orderBy(
-        F.desc("uses"), "name").limit(TRIGRAMS).collect()})
-    model = Model(telling, _character_model(grams, telling))
-    shared = sample.sparkSession.sparkContext.broadcast(model)
+    clean0, toxic0, clean1, toxic1 = (totals.get((half, label), 0) for half in (0, 1) for label in (0, 1))
+    counts, _ = stage(_counts(rows), "word-labels")
+    c0, t0, c1, t1 = (F.col(group) for group in GROUPS)
+    telling = counts.select("name", _odds(c0 + c1, t0 + t1, clean0 + clean1, toxic0 + toxic1).alias("all"),
+                            _odds(c0, t0, clean0, toxic0).alias("first"), _odds(c1, t1, clean1, toxic1).alias("second")).filter(
+        "all is not null or first is not null or second is not null").orderBy("name").collect()
+    grams = Counter({row.gram: row.uses for row in _trigrams(counts).orderBy(F.desc("uses"), "gram").limit(TRIGRAMS).collect()})
+
+    def model(which: str) -> Model:
+        words = {row.name: row[which] for row in telling if row[which] is not None}
+        return Model(words, _character_model(grams, words))
+
+    shared = rows.sparkSession.sparkContext.broadcast((model("second"), model("first")))
 
     def make():
-        reader = Reader(shared.value)
+        readers = [Reader(other) for other in shared.value]
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = np.array([reader.features(text) for text in batch["text"].to_pylist()]).reshape(-1, 3)
+            found = np.array([readers[half].judge(tokens.split(), runs.split()) for tokens, runs, half in zip(
+                *(batch[name].to_pylist() for name in ("tokens", "runs", "half")))]).reshape(-1, 3)
             return pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found[:, 1]), pa.array(found[:, 2])],
                                               names=["toxic", "strongest", "number"])
         return work
 
-    seen = map_slices(sample.filter(~first_half).select("text", "toxic"), make,
-                      "toxic int, strongest double, number double").groupBy(
+    seen = map_slices(rows, make, "toxic int, strongest double, number double").groupBy(
         "toxic", F.round("strongest", 2), F.round("number", 2)).count().collect()
-    if len({row[0] for row in seen}) < 2:
-        return Model()
-    rows = np.array([(1.0, row[1], row[2]) for row in seen for _ in range(min(row[3], 20000))])
-    wanted = np.array([float(row[0]) for row in seen for _ in range(min(row[3], 20000))])
-    return Model(telling, model.trigrams, tuple(logistic(rows, wanted).tolist()))
+    seen = np.array(sorted(tuple(map(float, row)) for row in seen))
+    curve = np.column_stack([np.ones(len(seen)), seen[:, 1:3]])
+    found = model("all")
+    return Model(found.telling, found.trigrams, tuple(logistic(curve, seen[:, 0], times=seen[:, 3]).tolist()))
 
 
 def _character_model(grams: Counter, telling: dict[str, float]) -> dict[str, float]:

@@ -102,3 +102,12 @@ def test_word_model_counts(spark):
         want = sum(math.log10((counts[w] + 1) / (tokens + types + 1)) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), tokens)
         assert r.base_score == pytest.approx(want) and r.score < 0
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    # the insults are made up; each is in 4 of 26000 texts, a tenth of them toxic
+    rows = spark.range(26000).selectExpr(
+        "id as doc_id", "concat('river stone ', if(id % 10 = 1, concat('zorgel', char(97 + id div 40 % 26), char(97 + id div 1040)), "
+        "'garden')) as text", "cast(id % 10 = 1 as int) as toxic")
+    telling = toxicity.fit(rows).telling
+    assert sum(len(name) == 8 and name.startswith("zorgel") for name in telling) == 26000 // 40
