@@ -36,6 +36,21 @@ def test_suggestions_equal_a_search_of_every_pair(spark):
     assert got == expected
 
 
+def test_names_with_an_equal_alias_are_compared_with_no_other(spark, monkeypatch):
+    # made-up residences that all share their first words
+    dictionary = spark.createDataFrame([(f"Les Tilleuls {n:04d}", f"Tilleuls {n}", "Cite") for n in range(200)], schema_of("site_aliases"))
+    rows = spark.createDataFrame([(f"LES TILLEULS {n:04d}",) for n in range(200)], "residence string")
+    searched, nearest = [], name_search._nearest
+
+    def counted(names, full, limit):
+        searched.append(names.count())
+        return nearest(names, full, limit)
+
+    monkeypatch.setattr(name_search, "_nearest", counted)
+    assert name_search.suggest(rows, rows, dictionary, 1).where("distance = 0").count() == 200
+    assert searched == [200, 0]
+
+
 def test_places_of_a_sheet_are_attached_or_lost_for_a_reason(spark):
     schema = ("sheet_year int, raw_name string, residence string, tour_21_22 double, reservations1 double, "
               "reservations2 double, reservations3 double, reservations4 double, phase_c double")
