@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tensio.operators.joins import join_ns
 
-DEFAULT_CHUNK_ROWS = 1 << 20
+# small enough that a file of a few million rows keeps every core busy
+DEFAULT_CHUNK_ROWS = 1 << 16
 
 
 def fill_down(df: DataFrame, column: str, order_by: str, within: Sequence[str] = (),

@@ -515,12 +515,8 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
     # distinct keys first, so the requests are joined once
     values = capacity_of_keys(_request_keys(recoded), sheets, t.capacity_rows)
     values = attach_renewals(attach_stock(values, stock), renewals)
-    rows = join_ns(geocode_sectors(recoded, t.sector_ref), values,
-                   ["year", "residence", "round_label"], how="left")
-    # numbering reads the enriched rows twice (copy counts, then ids); staging
-    # them keeps the enrichment joins from running once per read
-    rows, _ = stage(rows, "enriched")
-    rows = with_fact_ids(rows, chunk_rows)
+    rows = geocode_sectors(with_fact_ids(recoded, chunk_rows, values, ["year", "residence", "round_label"]),
+                           t.sector_ref)
 
     extra = capacity_only_rows(stock, recoded, dim)
     extra = geocode_sectors(extra, t.sector_ref)
@@ -539,30 +535,38 @@ def build_facts(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | No
             .unionByName(extra.select(*FACT_COLUMNS)))
 
 
-def with_fact_ids(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Unique, deterministic ``fact_id`` 1, 2, 3 ... for enriched request rows.
+# Order of the copies of one request row
+COPY_ORDER = ["housing_units", "sector", "renewal_requests", "renewals_confirmed", "places_r1", "places_r2",
+              "places_r3", "places_r4", "places_total", "places_compl", "acceptance_pct"]
+
+
+def with_fact_ids(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, values: DataFrame | None = None,
+                  keys: Sequence[str] = ("row_no",)) -> DataFrame:
+    """Request rows with their attached ``values`` and a unique, deterministic ``fact_id`` 1, 2, 3 ...
+
+    ``values`` has one row or more for the ``keys`` of every request row;
+    without it, ``rows`` have their values already and repeat their ``row_no``.
 
     Ids follow the request order (``row_no``); the copies of one request row
     fanned out by several matches (stock, renewal sectors, sheet rows) take
-    consecutive ids in a fixed order of their attached values. Copy numbers
-    come from a window partitioned by ``row_no`` (its size is the fan-out,
-    not the data size); each request row's first id is the number of copies
-    of all earlier rows, a chunked running sum over one row per request row
+    consecutive ids in a fixed order of their attached values. Copies are
+    numbered among the values of a key, before the requests are joined; each
+    request row's first id is the number of copies of all earlier rows, a
+    chunked running sum over one row per request row
     (``tensio.operators.numbering``), so any fan-out is numbered exactly.
     """
-    copies = Window.partitionBy("row_no")
-    order = copies.orderBy(
-        *[F.asc_nulls_last(c) for c in ["housing_units", "sector", "renewal_requests",
-                                        "renewals_confirmed", "places_r1", "places_r2",
-                                        "places_r3", "places_r4", "places_total",
-                                        "places_compl", "acceptance_pct"]])
-    tagged = rows.withColumns({"__copy": F.row_number().over(order),
-                               "__copies": F.count(F.lit(1)).over(copies)})
-    firsts = running_offset(tagged.where(F.col("__copy") == 1).select("row_no", "__copies"),
-                            "row_no", "__copies", "__first", chunk_rows)
-    out = join_ns(tagged, firsts.select("row_no", "__first"), ["row_no"], null_safe=False)
+    if values is None:
+        rows, values = rows.select("row_no").distinct(), rows
+    copies = Window.partitionBy(*keys)
+    order = copies.orderBy(*[F.asc_nulls_last(c) for c in COPY_ORDER if c in values.columns])
+    # staged, as it is read twice and Spark then knows whether it is small enough to broadcast
+    tagged, _ = stage(values.withColumns({"__copy": F.row_number().over(order),
+                                          "__copies": F.count(F.lit(1)).over(copies)}), "request-values")
+    counts = tagged.where(F.col("__copy") == 1).select(*keys, "__copies")
+    firsts = running_offset(join_ns(rows, counts, keys), "row_no", "__copies", "__first", chunk_rows)
+    out = join_ns(firsts.drop("__copies"), tagged.drop("__copies"), keys)
     return (out.withColumn("fact_id", (F.col("__first") + F.col("__copy")).cast("bigint"))
-            .drop("__copy", "__copies", "__first"))
+            .drop("__copy", "__first"))
 
 
 def build_stock(t, chunk_rows: int = DEFAULT_CHUNK_ROWS, recoded: DataFrame | None = None

@@ -49,6 +49,16 @@ def test_fact_ids_number_any_fan_out(spark):
     assert [got[(2, float(k))] for k in range(1500)] == list(range(2, 1502))
 
 
+def test_fact_ids_of_values_attached_by_key(spark):
+    values = [(2022, "Tour 1", 5.0), (2022, "Tour 1", None), (2022, "Tour 1", 3.0), (None, None, 1.0), (2023, "Tour 1", 2.0)]
+    asked = [(10, 2022, "Tour 1"), (20, None, None), (30, 2023, "Tour 1"), (40, 2022, "Tour 1")]
+    requests = spark.createDataFrame(asked, "row_no bigint, year int, round_label string").repartition(3)
+    attached = spark.createDataFrame(values, "year int, round_label string, places_r1 double")
+    found = with_fact_ids(requests, 16, attached, ["year", "round_label"])
+    assert sorted((r.fact_id, r.row_no, r.places_r1) for r in found.collect()) == [
+        (1, 10, 3.0), (2, 10, 5.0), (3, 10, None), (4, 20, 1.0), (5, 30, 2.0), (6, 40, 3.0), (7, 40, 5.0), (8, 40, None)]
+
+
 def test_rows_are_numbered_in_any_order_of_columns(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([None, "a", "b"]), rnd.choice([None, *range(40)])) for _ in range(500)]
