@@ -9,6 +9,8 @@ is better for any student.
 
 One pass is a few aggregations over all years at once. What passes from one to the
 next is a small table with the last admitted request of each full residence.
+Residences go by a number meanwhile: Spark aggregates numbers by hash, but sorts all
+rows first to find the least of a text or struct.
 """
 
 from __future__ import annotations
@@ -29,36 +31,45 @@ STUDENT = ["year", "student"]
 SITE = ["year", "residence"]
 
 
-def _priority() -> Column:
-    """Sorts the requests for a residence: higher tier first, tiers that are no number last, then the earlier request."""
-    tier = F.col("first.tier").try_cast("double")
-    known = tier.isNotNull() & ~F.isnan(tier)
-    return F.struct(F.when(known, -tier).otherwise(F.lit(float("inf"))).alias("tier"), F.col("first.fact_id").alias("fact_id"))
+# sorts the requests for a residence: the better tier first, then the earlier request
+PRIORITY = ["tier_order", "fact_id"]
 
 
-def requests_by_round(facts: DataFrame) -> DataFrame:
+def _tier_order() -> Column:
+    """Higher tiers first, tiers that are no number last."""
+    tier = F.col("tier").try_cast("double")
+    return F.when(tier.isNotNull() & ~F.isnan(tier), -tier).otherwise(F.lit(float("inf")))
+
+
+def numbered_sites(dated: DataFrame) -> DataFrame:
+    """Each residence and year with a number (``site``) and its largest value of each place column."""
+    sites, _ = stage(dated.groupBy(*SITE).agg(*[F.max(c).alias(c) for c in ROUNDS.values()]).withColumn(
+        "site", F.monotonically_increasing_id()), "sites")
+    return sites
+
+
+def requests_by_round(dated: DataFrame, sites: DataFrame) -> DataFrame:
     """Each student's request for each residence and round, with the places offered there.
 
     Of repeated requests only the first counts. ``places`` is the residence's
     largest value of the year, rounded down; null or negative is 0.
     """
-    dated = facts.where(F.col("year").isNotNull())
-    offered = dated.groupBy(*SITE).agg(*[F.max(c).alias(c) for c in ROUNDS.values()]).select(
-        *SITE, F.explode(F.create_map(*[x for label, c in ROUNDS.items() for x in (
-            F.lit(label), F.greatest(F.floor(F.coalesce(c, F.lit(0.0))), F.lit(0)))])).alias("round_label", "places"))
-    asked = dated.where(F.col("student").isNotNull() & F.col("round_label").isin(list(ROUNDS))).groupBy(
-        *STUDENT, "residence", "round_label").agg(F.min(F.struct("fact_id", "tier")).alias("first"))
-    return asked.withColumn("priority", _priority()).join(offered, [*SITE, "round_label"]).select(
-        *STUDENT, "residence", "round_label", F.col("first.fact_id").alias("fact_id"), "priority", "places")
+    offered = sites.select(*SITE, "site", F.explode(F.create_map(*[x for label, c in ROUNDS.items() for x in (
+        F.lit(label), F.greatest(F.floor(F.coalesce(c, F.lit(0.0))), F.lit(0)))])).alias("round_label", "places"))
+    asked = dated.where(F.col("student").isNotNull() & F.col("round_label").isin(list(ROUNDS))).withColumn(
+        "tier_order", _tier_order())
+    return asked.groupBy(*STUDENT, "residence", "round_label").agg(
+        F.min_by("tier_order", "fact_id").alias("tier_order"), F.min("fact_id").alias("fact_id")).join(
+        offered, [*SITE, "round_label"]).select(*STUDENT, "round_label", "site", *PRIORITY, "places")
 
 
 def _choices(requests: DataFrame, refused: DataFrame | None) -> DataFrame:
     """The first request of each student that no residence refuses (``refused``: last admitted priorities)."""
     if refused is not None:
-        requests = requests.join(refused, SITE, "left").where(
-            F.col("last").isNull() | (F.col("priority") <= F.col("last"))).drop("last")
-    return requests.groupBy(*STUDENT).agg(F.min(F.struct("fact_id", "residence", "priority", "places")).alias("own")).select(
-        *STUDENT, "own.*")
+        requests = requests.join(refused, "site", "left").where(
+            F.col("last").isNull() | (F.struct(*PRIORITY) <= F.col("last"))).drop("last")
+    return requests.groupBy(*STUDENT).agg(
+        *[F.min_by(c, "fact_id").alias(c) for c in ("site", "tier_order", "places")], F.min("fact_id").alias("fact_id"))
 
 
 def _last_admitted(choices: DataFrame) -> DataFrame:
@@ -67,26 +78,29 @@ def _last_admitted(choices: DataFrame) -> DataFrame:
     Each part of a residence's askers is cut to its places (and one more) before
     the parts meet, so a residence that most students want fills no task.
     """
-    part = F.pmod(F.xxhash64("student"), F.lit(PARTS))
-    in_part = F.row_number().over(Window.partitionBy(*SITE, part).orderBy("priority"))
-    best = choices.withColumn("number", in_part).where(F.col("number") <= F.col("places") + 1)
-    overall = F.row_number().over(Window.partitionBy(*SITE).orderBy("priority"))
-    return best.withColumn("number", overall).groupBy(*SITE).agg(
-        F.max(F.when(F.col("number") <= F.col("places"), F.col("priority"))).alias("last"),
-        F.max(F.col("number") > F.col("places")).alias("over")).where("over").select(*SITE, "last")
+    part = F.pmod(F.xxhash64("fact_id"), F.lit(PARTS))
+    asked = choices.select("site", *PRIORITY, "places")
+    in_part = F.row_number().over(Window.partitionBy("site", part).orderBy(*PRIORITY))
+    best = asked.withColumn("number", in_part).where(F.col("number") <= F.col("places") + 1)
+    overall = F.row_number().over(Window.partitionBy("site").orderBy(*PRIORITY))
+    return best.withColumn("number", overall).groupBy("site").agg(
+        F.max(F.when(F.col("number") <= F.col("places"), F.struct(*PRIORITY))).alias("last"),
+        F.max(F.col("number") > F.col("places")).alias("over")).where("over").select("site", "last")
 
 
 def match(requests: DataFrame) -> DataFrame:
-    """The successful request of every student that gets a place: ``year, student, fact_id, residence``."""
-    open_requests = requests.where(F.col("places") > 0)
+    """The successful request of every student that gets a place: ``year, student, fact_id, site``.
+
+    Residences without places take no part, so ``requests`` has none for them.
+    """
     refused = path = None
     while True:
-        new, new_path = stage(_last_admitted(_choices(open_requests, refused)), "refused")
+        new, new_path = stage(_last_admitted(_choices(requests, refused)), "refused")
         if new.isEmpty():
             unstage(new, new_path)
-            return _choices(open_requests, refused).select(*STUDENT, "fact_id", "residence")
+            return _choices(requests, refused).select(*STUDENT, "fact_id", "site")
         if refused is not None:
-            both, both_path = stage(refused.union(new).groupBy(*SITE).agg(F.min("last").alias("last")), "refused")
+            both, both_path = stage(refused.union(new).groupBy("site").agg(F.min("last").alias("last")), "refused")
             unstage(new, new_path)
             unstage(refused, path)
             new, new_path = both, both_path
@@ -101,14 +115,15 @@ def allocate_rooms(facts: DataFrame) -> DataFrame:
     then earlier requests. Rows without a year, a student or a known round
     label take no part.
     """
-    requests, _ = stage(requests_by_round(facts), "round-requests", ["round_label"])
+    dated = facts.where(F.col("year").isNotNull())
+    sites = numbered_sites(dated)
+    requests, _ = stage(requests_by_round(dated, sites), "round-requests", ["round_label"])
     placed = []
     for label in ROUNDS:
-        here = requests.where(F.col("round_label") == label)
+        here = requests.where((F.col("round_label") == label) & (F.col("places") > 0))
         if placed:
-            here = here.join(reduce(DataFrame.union, placed), STUDENT, "left_anti")
-        here, _ = stage(here, "open-requests")
+            here, _ = stage(here.join(reduce(DataFrame.union, placed), STUDENT, "left_anti"), "open-requests")
         found, _ = stage(match(here).withColumn("round_label", F.lit(label)), "placed")
         placed.append(found)
-    return requests.select(*STUDENT).distinct().join(reduce(DataFrame.union, placed), STUDENT, "left").select(
-        *STUDENT, "fact_id", "residence", "round_label")
+    return requests.select(*STUDENT).distinct().join(reduce(DataFrame.union, placed), STUDENT, "left").join(
+        sites.select("site", "residence"), "site", "left").select(*STUDENT, "fact_id", "residence", "round_label")

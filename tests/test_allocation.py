@@ -4,7 +4,7 @@ import math
 import random
 from collections import defaultdict
 
-from tensio.plans.allocation import ROUNDS, allocate_rooms
+from tensio.plans.allocation import ROUNDS, _choices, allocate_rooms, numbered_sites, requests_by_round
 from tensio.sources.tables import schema_of
 
 
@@ -70,3 +70,12 @@ def test_like_asking_one_by_one(spark):
 
 def test_without_requests(spark):
     assert allocate_rooms(spark.createDataFrame([], schema_of("allocation_facts"))).count() == 0
+
+
+def test_requests_are_not_sorted_to_find_the_first(spark):
+    row = {"fact_id": 1, "year": 2022, "residence": "R", "student": "s", "round_label": "Tour 1", "places_r1": 1.0}
+    schema = schema_of("allocation_facts")
+    facts = spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema)
+    requests = requests_by_round(facts, numbered_sites(facts))
+    for rows in (requests, _choices(requests, None)):
+        assert "SortAggregate" not in rows._jdf.queryExecution().executedPlan().toString()
