@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
     words = toxicity.reduced(docs.filter(fold(3) != 1).select("doc_id", "text"))
-    model = toxicity.learn(words.join(labels, "doc_id"))
+    model = toxicity.learn(toxicity.with_labels(words, labels))
     return _judged(toxicity.score(docs, model), 0.7)
 
 

@@ -56,7 +56,7 @@ def _outlines() -> dict[int, str | None]:
 
 
 OUTLINES = _outlines()
-REPEATED = re.compile(r"(.)\1+", re.DOTALL)
+REPEATED = re.compile(r"([^\n])\1+")
 
 
 def outline(token: str) -> str:
@@ -116,33 +116,45 @@ class Reader:
 
     def __init__(self, model: Model):
         self.model = model
-        self.known: dict[str, float] = {}
+        self.silent: set[str] = set()
+        self.told: dict[str, float] = {}
         self.whole = {outline(name) for name in model.telling if not name.endswith("*")}
         self.stems = {outline(name[:-1]) for name in model.telling if name.endswith("*")}
         self.begun = {name[:n] for name in self.whole | self.stems for n in range(1, len(name) + 1)}
+        # most words are told from telling ones by how they start
+        self.starts = {name[:min(PREFIXES)] for name in model.telling if name.endswith("*")}
+        self.least = min(map(len, self.stems), default=0)
+        self.stem_starts = {name[:self.least] for name in self.stems}
 
     def word(self, word: str) -> float:
         telling = self.model.telling
+        if word not in telling and word[:min(PREFIXES)] not in self.starts:
+            return 0.0
         return max(telling.get(name, 0.0) for name in word_features(word))
 
-    def token(self, token: str) -> float:
-        value = self.known.get(token)
-        if value is None:
+    def read(self, tokens: list[str]) -> None:
+        """Remember the log odds of new tokens, which hold no white space.
+
+        Their outlines are taken in one go, as a call for each costs more than the work.
+        """
+        hidden, owners = [], []
+        for token in tokens:
             plain = token.strip(PUNCTUATION)
-            value = self.word(plain) if plain else 0.0
-            if not value:
-                value = max(map(self.disguised, {token, plain}))
-            if len(self.known) >= CACHE:
-                self.known.clear()
-            self.known[token] = value
-        return value
-
-    def disguised(self, token: str) -> float:
-        """Log odds of the plain word behind ``token``."""
-        shape = outline(token)
-        if shape in self.whole or any(shape[:n] in self.stems for n in range(1, max(PREFIXES) + 1)):
-            return self.word(restore(token, self.model.trigrams))
-        return 0.0
+            if value := self.word(plain):
+                self.told[token] = value
+                continue
+            hidden.append(token)
+            owners.append(token)
+            if plain != token:
+                hidden.append(plain)
+                owners.append(token)
+        for token, form, shape in zip(owners, hidden, outline("\n".join(hidden)).split("\n")):
+            if shape in self.whole or (shape[:self.least] in self.stem_starts and any(
+                    shape[:n] in self.stems for n in range(1, max(PREFIXES) + 1))):
+                value = self.word(restore(form, self.model.trigrams))
+                if value > self.told.get(token, 0.0):
+                    self.told[token] = value
+        self.silent.update(token for token in tokens if token not in self.told)
 
     def spaced(self, run: str) -> list[float]:
         """Log odds of the telling words that start anywhere in a run of single characters."""
@@ -177,14 +189,13 @@ class Reader:
 
     def judge(self, tokens: Iterable[str], runs: Iterable[str]) -> tuple[float, float, float]:
         """The features of a text that has these different tokens and runs of single characters."""
-        known = self.known
-        found = []
-        for token in tokens:
-            value = known.get(token)
-            if value is None:
-                value = self.token(token)
-            if value:
-                found.append(value)
+        if len(self.silent) + len(self.told) >= CACHE:
+            self.silent.clear()
+            self.told.clear()
+        heard = set(tokens) - self.silent
+        if new := [token for token in heard if token not in self.told]:
+            self.read(new)
+        found = [self.told[token] for token in heard if token in self.told]
         for run in runs:
             found += self.spaced(run)
         return 1.0, max(found, default=0.0), math.log1p(len(found))
@@ -217,6 +228,16 @@ def reduced(docs: DataFrame) -> DataFrame:
                       StructType(fields).add("tokens", "string").add("runs", "string"))
 
 
+def with_labels(words: DataFrame, labels: DataFrame) -> DataFrame:
+    """``words`` of the documents that have a row in ``labels``, which has one row per ``doc_id``.
+
+    Labels grow with the documents, so they are never collected for a broadcast.
+    Only they are held in memory: the words, which are far larger, are neither
+    sorted nor spilled.
+    """
+    return words.join(labels.hint("shuffle_hash"), "doc_id")
+
+
 def _counts(rows: DataFrame) -> DataFrame:
     """For each feature, the texts that hold it: ``clean0`` and ``toxic0`` in one half, ``clean1`` and ``toxic1`` in the other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,3 +111,24 @@ def test_every_labelled_text_is_learned_from(spark):
         "'garden')) as text", "cast(id % 10 = 1 as int) as toxic")
     telling = toxicity.fit(rows).telling
     assert sum(len(name) == 8 and name.startswith("zorgel") for name in telling) == 26000 // 40
+
+
+def test_labels_of_any_number_are_joined_without_a_broadcast(spark):
+    words = spark.createDataFrame([(1, "a b", ""), (2, "c", "")], "doc_id long, tokens string, runs string")
+    labels = spark.createDataFrame([(2, 1), (3, 0)], "doc_id long, toxic int")
+    joined = toxicity.with_labels(words, labels)
+    assert [tuple(row) for row in joined.collect()] == [(2, "c", "", 1)]
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def test_forgetting_tokens_changes_no_score(monkeypatch):
+    # insults and their disguises are made up for the test
+    model = toxicity.Model({"idiot": 4.0, "mora*": 3.0}, {"^^i": -1.0, "^id": -1.0, "idi": -1.0, "dio": -1.0, "iot": -1.0})
+    texts = ["a plain text", "you i-d-1-0-t, moral", "a text, idiot!", "you plain idiot"] * 2
+    reader = toxicity.Reader(model)
+    remembered = [reader.features(text) for text in texts]
+    assert [found[1] for found in remembered[:4]] == [0.0, 4.0, 4.0, 4.0]
+    monkeypatch.setattr(toxicity, "CACHE", 2)
+    reader = toxicity.Reader(model)
+    assert [reader.features(text) for text in texts] == remembered
