@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable
+from copy import copy
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -31,7 +32,7 @@ from tensio.llm.batches import map_slices
 from tensio.llm.words import Numbers, mix
 
 MARK = "▁"
-# outcomes remembered per task process
+# outcomes remembered per task at most
 CACHE = 1_500_000
 # characters of a word for which 64 draws are enough
 SHORT = 21
@@ -316,6 +317,12 @@ class Encoder:
         self.numbers, self.roots = Numbers(), array("i")
         self.outcomes = Outcomes(self.merger, self.dropout > 0)
 
+    def fresh(self) -> Encoder:
+        """An encoder with the same tables that remembers nothing yet."""
+        other = copy(self)
+        other.forget()
+        return other
+
     def _long(self, word: str, key: int, place: int) -> array:
         """Ids of a word whose merges may need more draws than 64: each character adds three at most."""
         word = word.replace(" ", MARK)
@@ -395,7 +402,11 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes, dropout: float, seed: int) -> Encoder:
-    """The encoder of this Python process: later tasks find the words of earlier ones."""
+    """An encoder whose tables serve all tasks of this Python process.
+
+    Tasks work with ``fresh`` copies, so that what they remember goes when they
+    end, and not only with the process, which may run other stages next.
+    """
     return Encoder(Vocabulary(model), dropout, seed)
 
 
@@ -411,7 +422,7 @@ def encode(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder = _encoder(shared.value, dropout, seed)
+        encoder = _encoder(shared.value, dropout, seed).fresh()
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             given = [text or "" for text in batch["text"].to_pylist()]

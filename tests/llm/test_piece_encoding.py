@@ -1,12 +1,14 @@
 """Encoded texts decode to themselves; without dropout the pieces are those of the tokenizer library."""
 
 import os
+import weakref
 
 import numpy as np
 import pytest
 import sentencepiece
 
-from tensio.llm.piece_encoding import Encoder, Merger, Vocabulary, decode, encode, merge_long, merge_short, skip_draws
+from tensio.llm.piece_encoding import (Encoder, Merger, Vocabulary, _encoder, decode, encode, merge_long, merge_short,
+                                       skip_draws)
 
 TEXTS = ["", " ", "  two  spaces ", "tab\tline\n", "日本語 😀", "▁mark▁ ", "a" * 3000, "word " * 4000, None, "Plain text here."]
 
@@ -54,6 +56,19 @@ def test_every_use_of_a_word_is_cut_anew(path):
     assert 100 < repeated.count(whole) < 300 and len(set(repeated)) > 10
 
 
+def test_what_a_task_remembers_ends_with_it(path):
+    with open(path, "rb") as file:
+        kept = _encoder(file.read(), 0.1, 1)
+    task = kept.fresh()
+    assert task.merger is kept.merger
+    ids = task.encode("international words").tolist()
+    assert task.numbers and not kept.numbers and not kept.outcomes.word
+    remembered = weakref.ref(task.outcomes)
+    del task
+    assert remembered() is None
+    assert kept.fresh().encode("international words").tolist() == ids
+
+
 def test_draws_have_the_chance_asked_for():
     for chance in (0.1, 0.5, 0.75):
         bits = np.unpackbits(skip_draws(chance, 7, 0, 20000).view(np.uint8))
