@@ -3,7 +3,8 @@
 A word is a run of characters other than the space and the ASCII control
 whitespace (tab to carriage return); A-Z count as a-z. ``word_hashes`` works
 on the byte buffer of a whole Arrow column, so the cost per word is a few
-vector operations and no Python object is made per word.
+vector operations and no Python object is made per word. The buffer is hashed
+in parts, as sums take many times the memory of the text itself.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# bytes of text hashed at a time, unless a word is longer
+PART_BYTES = 1 << 17
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -26,7 +30,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, 1 << 16), base, dtype=np.uint64)
+        table = np.full(max(size, PART_BYTES), base, dtype=np.uint64)
         table[0] = 1
         table = _powers[base] = np.multiply.accumulate(table)
     return table
@@ -42,6 +46,17 @@ def mix(values: np.ndarray, factor: int = 0xBF58476D1CE4E5B9) -> np.ndarray:
     return out
 
 
+def _sums(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each word of ``raw``, the sum of byte * base^place over its bytes."""
+    running = np.zeros(len(raw) + 1, np.uint64)
+    terms = _LOWER[raw].astype(np.uint64)
+    terms += np.uint64(1)
+    terms *= _power_table(_BASE, len(raw))[:len(raw)]
+    np.cumsum(terms, out=running[1:])
+    # prefix sums count places from the start of ``raw``, so each word's sum is scaled back by its own start
+    return (running[starts + lengths] - running[starts]) * _power_table(_BASE_INVERSE, len(raw))[starts]
+
+
 def word_hashes(column: pa.Array, outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of each text of a string column, in order.
 
@@ -66,12 +81,12 @@ def word_hashes(column: pa.Array, outside: np.ndarray = _SPACE) -> tuple[np.ndar
     ending = inside.copy()
     ending[:-1] &= ~inside[1:] | starting[1:]
     starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
-    # prefix sums of byte * base^position: a word's sum, scaled back by its start
-    running = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(raw))[:len(raw)],
-              out=running[1:])
-    hashes = (running[ends] - running[starts]) * _power_table(_BASE_INVERSE, len(raw))[starts]
-    lengths = ends - starts
+    hashes, lengths = np.empty(len(starts), np.uint64), ends - starts
+    done = 0
+    while done < len(starts):
+        upto = max(done + 1, int(np.searchsorted(ends, starts[done] + PART_BYTES, side="right")))
+        hashes[done:upto] = _sums(raw[starts[done]:ends[upto - 1]], starts[done:upto] - starts[done], lengths[done:upto])
+        done = upto
     return mix(hashes + lengths.astype(np.uint64)), lengths, np.searchsorted(starts, offsets)
 
 

@@ -1,6 +1,7 @@
 """Fingerprints of made-up texts, and the search against comparing all pairs."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,20 @@ def test_words_split_alike_wherever_they_stand():
     assert (word_hashes(pa.array(texts).slice(3))[0] == hashes[2:]).all()
 
 
+def test_hashing_takes_little_more_memory_than_the_text():
+    texts = [f"word{i % 977} " * 100_000 for i in range(8)] + ["x" * 300_000 + " two"]
+    column = pa.array(texts)
+    tracemalloc.start()
+    hashes, lengths, bounds = word_hashes(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * column.nbytes
+    # parts of the text end between words, so each word gets the hash that it has alone
+    alone = word_hashes(pa.array([text.split()[0] for text in texts] + ["two"]))[0]
+    assert (hashes[bounds[:-1]] == alone[:-1]).all() and hashes[-1] == alone[-1]
+    assert all(len(set(hashes[a:b])) == 1 for a, b in zip(bounds[:-2], bounds[1:-1]))
+
+
 def test_likeness_follows_shared_text(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(3000)]
